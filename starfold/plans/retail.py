@@ -73,6 +73,7 @@ ORDER_COLUMNS: tuple[str, ...] = (
 AMOUNT_COLUMNS: tuple[str, ...] = ("gross_amount", "discount_amount", "sales_amount")
 SALES_COLUMNS: tuple[str, ...] = ORDER_COLUMNS + AMOUNT_COLUMNS
 REJECT_COLUMNS: tuple[str, ...] = ORDER_COLUMNS + ("reject_reason",)
+PRODUCT_COLUMNS: tuple[str, ...] = ("product_id", "product_name", "category", "price")
 
 
 # ---------------------------------------------------------------- customers
@@ -120,17 +121,19 @@ def flatten_products(raw_products: DataFrame) -> DataFrame:
 
 
 def product_columns(flat: DataFrame) -> DataFrame:
-    return flat.select(
-        "product_id",
-        "product_name",
-        replace_sentinels(F.col("category_name"), CATEGORY_SENTINELS, UNKNOWN_CATEGORY).alias("category"),
-        parse_grouped_number(F.col("price_text")).alias("price"),
-    )
+    """Defaulted ``category`` and parsed ``price`` in place of the flattened texts."""
+    return flat.withColumns(
+        {
+            "category": replace_sentinels(F.col("category_name"), CATEGORY_SENTINELS, UNKNOWN_CATEGORY),
+            "price": parse_grouped_number(F.col("price_text")),
+        }
+    ).drop("category_name", "price_text")
 
 
 def clean_products(raw_products: DataFrame) -> DataFrame:
     """One cleaned row per product id: defaulted category and parsed list price."""
-    return product_columns(keep_first(flatten_products(raw_products), "product_id", DELIVERY_ORDER))
+    first = keep_first(flatten_products(raw_products), "product_id", DELIVERY_ORDER)
+    return product_columns(first).select(*PRODUCT_COLUMNS)
 
 
 # ---------------------------------------------------------------- orders
@@ -169,11 +172,9 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- routing
 
 
-def tag_reject_reason(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Cleaned orders with ``customer_found``, ``product_found``, ``list_price`` and ``reject_reason``."""
-    marked = mark_presence(orders, customers, "customer_id", "customer_found")
-    marked = mark_presence(marked, products, "product_id", "product_found", carry=[("price", "list_price")])
-    reason = first_failed_rule(
+def reject_reason() -> Column:
+    """The first rule an order fails, from ``valid``, ``status``, ``customer_found``, ``product_found``."""
+    return first_failed_rule(
         [
             ("invalid_order_fields", F.col("valid")),
             ("status_not_paid_or_completed", allowed_values(F.col("status"), ALLOWED_STATUSES)),
@@ -181,7 +182,13 @@ def tag_reject_reason(orders: DataFrame, customers: DataFrame, products: DataFra
             ("unknown_product", F.col("product_found")),
         ]
     )
-    return marked.withColumn("reject_reason", reason)
+
+
+def tag_reject_reason(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Cleaned orders with ``customer_found``, ``product_found``, ``list_price`` and ``reject_reason``."""
+    marked = mark_presence(orders, customers, "customer_id", "customer_found")
+    marked = mark_presence(marked, products, "product_id", "product_found", carry=[("price", "list_price")])
+    return marked.withColumn("reject_reason", reject_reason())
 
 
 def with_amounts(df: DataFrame) -> DataFrame:

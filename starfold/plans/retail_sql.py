@@ -262,10 +262,10 @@ SELECT rule, violations::BIGINT AS violations FROM (
 REJECT_RATE_BY_BATCH_SQL = CLEANED_CTES + """
 SELECT batch_id, count(*)::BIGINT AS orders,
        count_if(reject_reason IS NULL)::BIGINT AS sales,
-       count_if(reject_reason = 'invalid_order_fields')::BIGINT AS invalid_fields,
-       count_if(reject_reason = 'status_not_paid_or_completed')::BIGINT AS bad_status,
-       count_if(reject_reason = 'unknown_customer')::BIGINT AS unknown_customer,
-       count_if(reject_reason = 'unknown_product')::BIGINT AS unknown_product
+       count_if(reject_reason IS NOT DISTINCT FROM 'invalid_order_fields')::BIGINT AS invalid_fields,
+       count_if(reject_reason IS NOT DISTINCT FROM 'status_not_paid_or_completed')::BIGINT AS bad_status,
+       count_if(reject_reason IS NOT DISTINCT FROM 'unknown_customer')::BIGINT AS unknown_customer,
+       count_if(reject_reason IS NOT DISTINCT FROM 'unknown_product')::BIGINT AS unknown_product
 FROM tagged GROUP BY batch_id
 """
 
