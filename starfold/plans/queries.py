@@ -509,18 +509,19 @@ def etl_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     wh = _seeded_warehouse(spark, base_dir, "restart")
     inputs = runs.batch_inputs(*_raw(spark, base_dir))
+    span = max(1, len(inputs.batches) // 4)
     stop_at = inputs.batches[len(inputs.batches) // 2]
 
-    def stop(batch_id: int) -> None:
-        if batch_id == stop_at:
-            raise runs.InterruptedRun(f"stopped after the dimensions of batch {batch_id}")
+    def stop(batches: list[int]) -> None:
+        if stop_at in batches:
+            raise runs.InterruptedRun(f"stopped after the dimensions of batches {batches[0]}..{batches[-1]}")
 
     out = new_work_dir(spark, "restart-out")
     try:
-        runs.run_batches(spark, inputs, wh, out, after_dimensions=stop)
+        runs.run_batches(spark, inputs, wh, out, batches_per_span=span, after_dimensions=stop)
     except runs.InterruptedRun:
         pass
-    runs.run_batches(spark, inputs, wh, out)
+    runs.run_batches(spark, inputs, wh, out, batches_per_span=span)
     return wh.read("fact_sales")
 
 

@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starfold.functions import control_total
+from starfold.functions import control_total, exact_sum, to_cents
+from starfold.functions.amounts import EXACT_MONEY
 from starfold.operators.dedupe import keep_first, keep_latest
 from starfold.operators.reconcile import reconcile
 from starfold.operators.routing import mark_presence
@@ -191,54 +192,152 @@ class InterruptedRun(RuntimeError):
     """Raised by a progress hook to stop a batch replay part way."""
 
 
+def _spans(batches: list[int], size: int | None) -> list[list[int]]:
+    if not size or size >= len(batches):
+        return [batches] if batches else []
+    return [batches[i : i + size] for i in range(0, len(batches), size)]
+
+
 def run_batches(
     spark: SparkSession,
     inputs: BatchInputs,
     wh: Warehouse,
     out_dir: str,
-    after_dimensions: Callable[[int], None] | None = None,
+    batches_per_span: int | None = None,
+    after_dimensions: Callable[[list[int]], None] | None = None,
 ) -> DataFrame:
-    """Run the job once per batch, in order, carrying the warehouse from run to run.
+    """Run the job once per batch, in order, carrying the warehouse from batch to batch.
+
+    Consecutive batches are processed as spans (``batches_per_span``; all
+    remaining batches by default, 1 for strictly one run per batch). A span is
+    applied set-based and gives the same tables and records as running its
+    batches one by one:
+
+    * the reject file of every batch of the span is written in one job, one
+      folder per batch;
+    * each dimension is upserted once, every id taking its row from the last
+      batch of the span that delivered it, which is where a batch-by-batch
+      upsert would leave it;
+    * facts are appended once, every new order id with its row from the earliest
+      batch of the span that routed it to sales, as insert-if-absent would; the
+      load folder holds one sub-folder per batch;
+    * the validation record of every batch is computed from a fresh read of the
+      fact table: rows, duplicates and totals as of the end of each batch are
+      running sums over the batches of the span.
 
     Batches recorded as complete in the warehouse ledger are skipped, so calling
-    this again after a failure resumes at the first incomplete batch; a batch
-    that stopped half way is redone, which changes nothing that was already
-    written because every write is idempotent. ``after_dimensions(batch_id)`` is
-    called between the dimension and fact writes of each batch.
+    this again after a failure resumes at the first incomplete batch. A span that
+    stopped half way is redone, which changes nothing already written because
+    every write is idempotent. ``after_dimensions(span)`` is called between the
+    dimension and fact writes of each span.
 
     Returns the validation records of all batches, read back from their files.
     """
     work = new_work_dir(spark, "batches")
-    tagged = materialize(inputs.tagged, f"{work}/tagged", "batch_id")
-    customers = materialize(inputs.customers, f"{work}/customers", "batch_id")
-    products = materialize(inputs.products, f"{work}/products", "batch_id")
-    with_customers = {int(r.batch_id) for r in customers.select("batch_id").distinct().collect()}
-    with_products = {int(r.batch_id) for r in products.select("batch_id").distinct().collect()}
-
     wh.ensure_tables()
     done = set(wh.done_batches())
-    for b in inputs.batches:
-        if b in done:
-            continue
-        this = tagged.filter(F.col("batch_id") == b)
-        sales, rejects = retail.sales_from_tagged(this), retail.rejects_from_tagged(this)
-        write_rejects_csv(rejects, f"{out_dir}/rejects/batch={b}")
-        if b in with_customers:
-            wh.upsert_dimension("dim_customer", customers.filter(F.col("batch_id") == b).drop("batch_id"))
-        if b in with_products:
-            wh.upsert_dimension("dim_product", products.filter(F.col("batch_id") == b).drop("batch_id"))
-        if after_dimensions is not None:
-            after_dimensions(b)
-        wh.insert_facts(sales, f"batch-{b}")
-        record = reconcile(sales, wh.read("fact_sales")).select(F.lit(b).cast("bigint").alias("batch_id"), "*")
-        write_validation_json(record, f"{out_dir}/validation/batch={b}")
+    todo = [b for b in inputs.batches if b not in done]
+    if todo:
+        tagged = materialize(inputs.tagged.filter(F.col("batch_id").isin(todo)), f"{work}/tagged")
+        for span in _spans(todo, batches_per_span):
+            _run_span(spark, span, tagged, inputs, wh, out_dir, after_dimensions)
+    return read_batch_validations(spark, out_dir)
+
+
+def _run_span(
+    spark: SparkSession,
+    span: list[int],
+    tagged_all: DataFrame,
+    inputs: BatchInputs,
+    wh: Warehouse,
+    out_dir: str,
+    after_dimensions: Callable[[list[int]], None] | None,
+) -> None:
+    name = f"batches-{span[0]}-{span[-1]}"
+    in_span = F.col("batch_id").isin(span)
+    tagged = tagged_all.filter(in_span)
+    rejects = tagged.filter(F.col("reject_reason").isNotNull()).select(*retail.REJECT_COLUMNS, "batch_id")
+    write_rejects_csv(rejects, f"{out_dir}/rejects/{name}", partition_by="batch_id")
+
+    for dim, delta, key in (
+        ("dim_customer", inputs.customers, "customer_id"),
+        ("dim_product", inputs.products, "product_id"),
+    ):
+        last = keep_latest(delta.filter(in_span), key, ["batch_id"]).drop("batch_id")
+        wh.upsert_dimension(dim, last)
+    if after_dimensions is not None:
+        after_dimensions(span)
+
+    sales = retail.with_amounts(tagged.filter(F.col("reject_reason").isNull()))
+    sales = sales.select(*retail.SALES_COLUMNS, "batch_id")
+    earliest = keep_first(sales, "order_id", ["batch_id"])
+    wh.insert_facts(earliest, name, partition_by="batch_id")
+
+    facts = wh.read("fact_sales", with_load=True)
+    records = batch_records(sales, facts, name, span)
+    write_validation_json(records, f"{out_dir}/validation/{name}")
+    for b in span:
         wh.mark_batch_done(b)
-    return read_batch_validations(spark, out_dir, inputs.batches)
 
 
-def read_batch_validations(spark: SparkSession, out_dir: str, batches: list[int]) -> DataFrame:
-    """The newest validation record of every listed batch."""
-    paths = [versions.latest_version(spark, f"{out_dir}/validation/batch={b}") for b in batches]
+def batch_records(sales: DataFrame, facts: DataFrame, load_name: str, span: list[int]) -> DataFrame:
+    """Validation record of every batch of a span, from the fact table as written.
+
+    ``facts`` carries ``_load`` (load folder) and ``_batch`` (batch sub-folder,
+    null outside batch loads). Rows of earlier loads count for every batch; rows
+    of this span's load count from their own batch on. Duplicates as of batch
+    ``b`` are keys whose running row count reaches two by ``b``. Every grouping
+    is by (key, batch) first, so the window per key holds at most one row per
+    batch of the span.
+    """
+    spark = sales.sparkSession
+    first = min(span)
+    at = F.when(F.col("_load") == load_name, F.col("_batch").cast("bigint")).otherwise(F.lit(first - 1))
+    per_key = facts.groupBy("order_id", at.alias("b")).agg(
+        F.count("*").alias("n"), exact_sum(F.col("sales_amount")).alias("t")
+    )
+    w = Window.partitionBy("order_id").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_key = per_key.withColumn("_cum", F.sum("n").over(w))
+    per_key = per_key.withColumn("_dup_here", (F.col("_cum") >= 2) & ((F.col("_cum") - F.col("n")) < 2))
+    per_batch = per_key.groupBy("b").agg(
+        F.sum("n").alias("rows"), F.sum("t").alias("total"), F.count_if("_dup_here").alias("dups")
+    )
+    # Every batch of the span gets a row, also one that loaded nothing.
+    zeros = spark.createDataFrame([(b,) for b in span], "b bigint").select(
+        "b", F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast(EXACT_MONEY).alias("total"),
+        F.lit(0).cast("bigint").alias("dups"),
+    )
+    per_batch = per_batch.unionByName(zeros).groupBy("b").agg(
+        F.sum("rows").alias("rows"), F.sum("total").alias("total"), F.sum("dups").alias("dups")
+    )
+    running = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = per_batch.select(
+        F.col("b").alias("batch_id"),
+        F.sum("rows").over(running).alias("warehouse_rows"),
+        F.sum("total").over(running).alias("warehouse_total"),
+        F.sum("dups").over(running).alias("duplicate_order_ids"),
+    ).filter(F.col("batch_id").isin(span))
+    src = sales.groupBy("batch_id").agg(F.count("*").alias("source_valid_rows"), exact_sum(F.col("sales_amount")).alias("_st"))
+    rec = state.join(src, "batch_id", "left").select(
+        F.col("batch_id").cast("bigint"),
+        F.coalesce(F.col("source_valid_rows"), F.lit(0)).cast("bigint").alias("source_valid_rows"),
+        F.coalesce(F.col("warehouse_rows"), F.lit(0)).cast("bigint").alias("warehouse_rows"),
+        F.coalesce(F.col("duplicate_order_ids"), F.lit(0)).cast("bigint").alias("duplicate_order_ids"),
+        to_cents(F.coalesce(F.col("_st"), F.lit(0))).alias("source_total_sales"),
+        to_cents(F.coalesce(F.col("warehouse_total"), F.lit(0))).alias("warehouse_total_sales"),
+    )
+    ok = (
+        (F.col("source_valid_rows") == F.col("warehouse_rows"))
+        & (F.col("source_total_sales") == F.col("warehouse_total_sales"))
+        & (F.col("duplicate_order_ids") == 0)
+    )
+    return rec.withColumn("status", F.when(ok, F.lit("PASS")).otherwise(F.lit("FAIL")))
+
+
+def read_batch_validations(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest validation record of every batch written under ``out_dir``, one row per batch."""
+    base = f"{out_dir}/validation"
+    paths = [versions.latest_version(spark, f"{base}/{n}") for n in versions.child_names(spark, base, "batches-")]
     paths = [p for p in paths if p]
     schema = "batch_id bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VALIDATION.fields)
     if not paths:

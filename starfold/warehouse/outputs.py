@@ -27,11 +27,17 @@ CSV_OPTIONS: dict[str, str] = {
 }
 
 
-def write_rejects_csv(rejects: DataFrame, path: str) -> str:
-    """Publish ``rejects`` as a new headered CSV snapshot under ``path``; returns its folder."""
-    out = rejects.select(*[F.col(c) for c in rejects.columns]).withColumn("order_date", format_date(F.col("order_date")))
+def write_rejects_csv(rejects: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Publish ``rejects`` as a new headered CSV snapshot under ``path``; returns its folder.
+
+    ``partition_by`` writes one sub-folder per value of that column (a batch id).
+    """
+    out = rejects.withColumn("order_date", format_date(F.col("order_date")))
     target = versions.next_version(rejects.sparkSession, path)
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    writer = out.write.mode("errorifexists").options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(target)
     return target
 
 

@@ -65,8 +65,12 @@ class Warehouse:
             return bool(self._fact_loads())
         return versions.latest_version(self.spark, self.table_dir(name)) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The current contents of a table (empty with its schema when absent)."""
+    def read(self, name: str, with_load: bool = False) -> DataFrame:
+        """The current contents of a table (empty with its schema when absent).
+
+        With ``with_load`` the fact table also carries ``_load`` (the load name)
+        and ``_batch`` (the batch sub-folder of a batch load, else null).
+        """
         schema = TABLE_SCHEMAS[name]
         if name == "fact_sales":
             paths = self._fact_loads()
@@ -74,18 +78,34 @@ class Warehouse:
             latest = versions.latest_version(self.spark, self.table_dir(name))
             paths = [latest] if latest else []
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            df = self.spark.createDataFrame([], schema)
+            if with_load:
+                df = df.withColumns({"_load": F.lit(None).cast("string"), "_batch": F.lit(None).cast("string")})
+            return df
+        df = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+        if with_load:
+            path = F.col("_metadata.file_path")
+            df = df.withColumns(
+                {
+                    "_load": F.regexp_extract(path, r"/load=([^/]+)/", 1),
+                    "_batch": F.nullif(F.regexp_extract(path, r"/batch_id=([^/]+)/", 1), F.lit("")),
+                }
+            )
+        return df
 
     # ------------------------------------------------------------ creation
 
-    def _write_new(self, name: str, df: DataFrame, load_name: str | None = None) -> str:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
+    def _write_new(self, name: str, df: DataFrame, load_name: str | None = None, partition_by: str | None = None) -> str:
+        extra = [partition_by] if partition_by else []
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields], *extra)
         if name == "fact_sales":
             path = f"{self.table_dir(name)}/load={load_name}"
         else:
             path = versions.next_version(self.spark, self.table_dir(name))
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return path
 
     def ensure_tables(self) -> DataFrame:
@@ -126,11 +146,12 @@ class Warehouse:
         merged = upsert_rows(self.read(name), incoming, key)
         return self._write_new(name, merged)
 
-    def insert_facts(self, incoming: DataFrame, load_name: str) -> str:
+    def insert_facts(self, incoming: DataFrame, load_name: str, partition_by: str | None = None) -> str:
         """Append facts whose key is not loaded yet as load ``load_name``; returns its folder.
 
         A load name that is already committed is not applied again, so a
-        restarted batch cannot add its facts twice.
+        restarted batch cannot add its facts twice. ``partition_by`` names a
+        column of ``incoming`` that splits the load into sub-folders (a batch id).
         """
         base = self.table_dir("fact_sales")
         attempts = [n for n in versions.child_names(self.spark, base, f"load={load_name}")
@@ -141,7 +162,7 @@ class Warehouse:
         # An earlier attempt that failed before committing is left as it is and ignored.
         name = load_name if not attempts else f"{load_name}.retry{len(attempts)}"
         fresh = new_facts(self.read("fact_sales"), incoming, broadcast_keys=self.broadcast_keys)
-        return self._write_new("fact_sales", fresh, load_name=name)
+        return self._write_new("fact_sales", fresh, load_name=name, partition_by=partition_by)
 
     # ------------------------------------------------------------ batch ledger
 
