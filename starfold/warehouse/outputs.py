@@ -27,6 +27,11 @@ CSV_OPTIONS: dict[str, str] = {
 }
 
 
+# Stands in, while reading, for a quoted empty field, so it is told apart from
+# an unquoted empty field (null) and restored as an empty string.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def write_rejects_csv(rejects: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Publish ``rejects`` as a new headered CSV snapshot under ``path``; returns its folder.
 
@@ -46,13 +51,16 @@ def read_rejects_csv(spark: SparkSession, path: str) -> DataFrame:
     latest = versions.latest_version(spark, path)
     if latest is None:
         return spark.createDataFrame([], ORDER_REJECTS)
-    return (
+    df = (
         spark.read.schema(ORDER_REJECTS)
         .options(**CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(latest)
     )
+    strings = [f.name for f in ORDER_REJECTS.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in strings})
 
 
 def write_validation_json(record: DataFrame, path: str) -> str:
