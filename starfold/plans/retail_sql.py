@@ -323,3 +323,175 @@ SELECT field, value_raw, count(*)::BIGINT AS rows FROM (
   UNION ALL SELECT 'discount_pct', discount_pct, {_num('discount_pct')} FROM raw_orders WHERE {_na('discount_pct')} IS NOT NULL
 ) WHERE v IS NULL GROUP BY field, value_raw
 """
+
+# The warehouse after one run over the whole extract: dimensions upserted with
+# the cleaned extracts, new sales with both ids inserted into the fact table.
+WAREHOUSE_CTES = CLEANED_CTES.rstrip().rstrip(")") + """),
+after_facts AS (
+  SELECT * FROM wh_sales
+  UNION ALL
+  SELECT * FROM sales s
+  WHERE s.customer_id IS NOT NULL AND s.product_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM wh_sales w WHERE w.order_id IS NOT DISTINCT FROM s.order_id)
+),
+after_customers AS (
+  SELECT * FROM wh_customer w
+  WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_id IS NOT DISTINCT FROM w.customer_id)
+  UNION ALL SELECT * FROM clean_customers
+),
+after_products AS (
+  SELECT * FROM wh_product w
+  WHERE NOT EXISTS (SELECT 1 FROM clean_products p WHERE p.product_id IS NOT DISTINCT FROM w.product_id)
+  UNION ALL SELECT * FROM clean_products
+)
+"""
+
+LOAD_STAR_SCHEMA_SQL = WAREHOUSE_CTES + "SELECT * FROM after_facts"
+
+INSERT_NEW_FACTS_SQL = LOAD_STAR_SCHEMA_SQL
+
+UPSERT_DIM_CUSTOMER_SQL = WAREHOUSE_CTES + "SELECT * FROM after_customers"
+
+UPSERT_DIM_PRODUCT_SQL = WAREHOUSE_CTES + "SELECT * FROM after_products"
+
+WRITE_REJECTS_CSV_SQL = ORDER_REJECTS_SQL
+
+RECONCILE_LOAD_SQL = WAREHOUSE_CTES + f"""
+SELECT s.n::BIGINT AS source_valid_rows, t.n::BIGINT AS warehouse_rows, t.d::BIGINT AS duplicate_order_ids,
+       s.total AS source_total_sales, t.total AS warehouse_total_sales,
+       CASE WHEN s.n = t.n AND s.total = t.total AND t.d = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT count(*) AS n, {_money('sales_amount')} AS total FROM sales) s,
+     (SELECT count(*) AS n, {_money('sales_amount')} AS total,
+             (SELECT count(*) FROM (SELECT order_id FROM after_facts GROUP BY order_id HAVING count(*) > 1)) AS d
+      FROM after_facts) t
+"""
+
+ETL_RUN_SQL = RECONCILE_LOAD_SQL
+
+WRITE_VALIDATION_JSON_SQL = RECONCILE_LOAD_SQL
+
+SALES_BY_PROVINCE_MONTH_SQL = WAREHOUSE_CTES + f"""
+SELECT c.province, strftime(f.order_date, '%Y-%m') AS month, count(*)::BIGINT AS orders, sum(f.qty) AS qty,
+       {_money('f.sales_amount')} AS sales
+FROM after_facts f LEFT JOIN after_customers c ON f.customer_id IS NOT DISTINCT FROM c.customer_id
+GROUP BY 1, 2
+"""
+
+SALES_BY_CATEGORY_DAY_SQL = WAREHOUSE_CTES + f"""
+SELECT p.category, f.order_date, count(*)::BIGINT AS orders, {_money('f.sales_amount')} AS sales
+FROM after_facts f LEFT JOIN after_products p ON f.product_id IS NOT DISTINCT FROM p.product_id
+GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_BY_SALES_SQL = WAREHOUSE_CTES + f"""
+SELECT r.rank::INTEGER AS rank, r.customer_id, c.name, c.province, r.orders, r.sales FROM (
+  SELECT customer_id, orders, sales, row_number() OVER (ORDER BY sales DESC, customer_id ASC NULLS FIRST) AS rank
+  FROM (SELECT customer_id, count(*)::BIGINT AS orders, {_money('sales_amount')} AS sales FROM after_facts GROUP BY 1)
+) r LEFT JOIN after_customers c ON r.customer_id IS NOT DISTINCT FROM c.customer_id
+WHERE r.rank <= 100
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = WAREHOUSE_CTES + f"""
+SELECT customer_id, count(*)::BIGINT AS orders, {_money('sales_amount')} AS sales,
+       min(order_date) AS first_order, max(order_date) AS last_order
+FROM after_facts GROUP BY 1
+"""
+
+PRODUCT_SALES_SUMMARY_SQL = WAREHOUSE_CTES + f"""
+SELECT f.product_id, f.orders, f.qty, f.sales, f.avg_unit_price, p.price AS list_price FROM (
+  SELECT product_id, count(*)::BIGINT AS orders, sum(qty) AS qty, {_money('sales_amount')} AS sales,
+         avg(unit_price) AS avg_unit_price
+  FROM after_facts GROUP BY 1
+) f LEFT JOIN after_products p ON f.product_id IS NOT DISTINCT FROM p.product_id
+"""
+
+WAREHOUSE_ORPHAN_FACTS_SQL = WAREHOUSE_CTES + """
+SELECT order_id, customer_id, product_id,
+       CASE WHEN NOT cf AND NOT pf THEN 'both' WHEN NOT cf THEN 'customer' ELSE 'product' END AS missing
+FROM (
+  SELECT f.*,
+         EXISTS (SELECT 1 FROM after_customers c WHERE c.customer_id IS NOT DISTINCT FROM f.customer_id) AS cf,
+         EXISTS (SELECT 1 FROM after_products p WHERE p.product_id IS NOT DISTINCT FROM f.product_id) AS pf
+  FROM after_facts f
+) WHERE NOT cf OR NOT pf
+"""
+
+STALE_FACT_CORRECTIONS_SQL = WAREHOUSE_CTES + f"""
+, latest AS (
+  SELECT order_id, lower({_strip('status')}) AS status, {_num('qty')} AS qty, {_num('unit_price')} AS unit_price,
+         {_num('discount_pct')} AS discount_pct
+  FROM o_na QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, src_seq DESC) = 1
+)
+SELECT f.order_id, f.status AS fact_status, l.status AS latest_status, f.qty AS fact_qty, l.qty AS latest_qty,
+       f.unit_price AS fact_unit_price, l.unit_price AS latest_unit_price,
+       f.discount_pct AS fact_discount_pct, l.discount_pct AS latest_discount_pct
+FROM after_facts f JOIN latest l ON f.order_id IS NOT DISTINCT FROM l.order_id
+WHERE f.status IS DISTINCT FROM l.status OR f.qty IS DISTINCT FROM l.qty
+   OR f.unit_price IS DISTINCT FROM l.unit_price OR f.discount_pct IS DISTINCT FROM l.discount_pct
+"""
+
+RESEND_CHANGES_SQL = """
+SELECT order_id, count(*)::BIGINT AS deliveries,
+       count(DISTINCT (customer_id, product_id, order_date, qty, unit_price, discount_pct, status))::BIGINT AS versions,
+       list_sort(list_filter([
+         CASE WHEN count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) > 1 THEN 'customer_id' END,
+         CASE WHEN count(DISTINCT discount_pct) + max(CASE WHEN discount_pct IS NULL THEN 1 ELSE 0 END) > 1 THEN 'discount_pct' END,
+         CASE WHEN count(DISTINCT order_date) + max(CASE WHEN order_date IS NULL THEN 1 ELSE 0 END) > 1 THEN 'order_date' END,
+         CASE WHEN count(DISTINCT product_id) + max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) > 1 THEN 'product_id' END,
+         CASE WHEN count(DISTINCT qty) + max(CASE WHEN qty IS NULL THEN 1 ELSE 0 END) > 1 THEN 'qty' END,
+         CASE WHEN count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) > 1 THEN 'status' END,
+         CASE WHEN count(DISTINCT unit_price) + max(CASE WHEN unit_price IS NULL THEN 1 ELSE 0 END) > 1 THEN 'unit_price' END
+       ], lambda x: x IS NOT NULL)) AS changed_fields
+FROM raw_orders GROUP BY order_id HAVING count(*) > 1
+"""
+
+CUSTOMER_CHANGES_SQL = f"""
+WITH c AS (
+  SELECT {_na('customer_id')} AS customer_id, {_na('name')} AS name, {_province(_na('province'))} AS province,
+         {_email(_na('email'))} AS email, ingested_at, src_seq
+  FROM raw_customers
+)
+SELECT customer_id, count(DISTINCT (name, province, email))::BIGINT AS versions,
+       list_sort(list_filter([
+         CASE WHEN count(DISTINCT email) + max(CASE WHEN email IS NULL THEN 1 ELSE 0 END) > 1 THEN 'email' END,
+         CASE WHEN count(DISTINCT name) + max(CASE WHEN name IS NULL THEN 1 ELSE 0 END) > 1 THEN 'name' END,
+         CASE WHEN count(DISTINCT province) + max(CASE WHEN province IS NULL THEN 1 ELSE 0 END) > 1 THEN 'province' END
+       ], lambda x: x IS NOT NULL)) AS changed_fields,
+       arg_min(province, (ingested_at, src_seq)) AS first_province,
+       arg_max(province, (ingested_at, src_seq)) AS latest_province
+FROM c GROUP BY customer_id HAVING count(DISTINCT (name, province, email)) > 1
+"""
+
+PROVINCE_ALIAS_SUGGESTIONS_SQL = f"""
+WITH forms AS (
+  SELECT lower({_strip(_na('province'))}) AS form, count(*)::BIGINT AS rows
+  FROM raw_customers WHERE {_province(_na('province'))} = 'Unknown'
+  GROUP BY 1
+),
+targets(alias, province) AS (VALUES
+  ('bangkok', 'Bangkok'), ('bkk', 'Bangkok'), ('กรุงเทพฯ', 'Bangkok'),
+  ('chanthaburi', 'Chanthaburi'), ('chantaburi', 'Chanthaburi'), ('จันทบุรี', 'Chanthaburi'),
+  ('chonburi', 'Chonburi'), ('chon buri', 'Chonburi'), ('ชลบุรี', 'Chonburi'),
+  ('rayong', 'Rayong'), ('ระยอง', 'Rayong')
+),
+scored AS (
+  SELECT f.form, f.rows, t.province, levenshtein(f.form, t.alias) AS d FROM forms f, targets t
+  WHERE f.form IS NOT NULL AND f.form <> ''
+)
+SELECT form, arg_min(province, (d, province)) AS suggestion, min(d)::INTEGER AS distance, any_value(rows) AS rows
+FROM scored GROUP BY form HAVING min(d) BETWEEN 1 AND 2
+"""
+
+EXTRACT_SOURCES_SQL = """
+SELECT * FROM (VALUES
+  ('orders', (SELECT count(*) FROM raw_orders)), ('customers', (SELECT count(*) FROM raw_customers)),
+  ('products', (SELECT count(*) FROM raw_products)), ('stores', (SELECT count(*) FROM raw_stores))
+) t(source, rows)
+"""
+
+ENSURE_TABLES_SQL = """
+SELECT * FROM (VALUES
+  ('dim_customer', (SELECT count(*) FROM wh_customer)), ('dim_product', (SELECT count(*) FROM wh_product)),
+  ('fact_sales', (SELECT count(*) FROM wh_sales))
+) t(table_name, rows)
+"""

@@ -43,6 +43,23 @@ PAIRS = {
     "province_spelling_profile": sql.PROVINCE_SPELLING_PROFILE_SQL,
     "date_format_profile": sql.DATE_FORMAT_PROFILE_SQL,
     "unparsable_values_profile": sql.UNPARSABLE_VALUES_PROFILE_SQL,
+    "load_star_schema": sql.LOAD_STAR_SCHEMA_SQL,
+    "upsert_dim_customer": sql.UPSERT_DIM_CUSTOMER_SQL,
+    "upsert_dim_product": sql.UPSERT_DIM_PRODUCT_SQL,
+    "write_rejects_csv": sql.WRITE_REJECTS_CSV_SQL,
+    "reconcile_load": sql.RECONCILE_LOAD_SQL,
+    "sales_by_province_month": sql.SALES_BY_PROVINCE_MONTH_SQL,
+    "sales_by_category_day": sql.SALES_BY_CATEGORY_DAY_SQL,
+    "top_customers_by_sales": sql.TOP_CUSTOMERS_BY_SALES_SQL,
+    "customer_order_summary": sql.CUSTOMER_ORDER_SUMMARY_SQL,
+    "product_sales_summary": sql.PRODUCT_SALES_SUMMARY_SQL,
+    "warehouse_orphan_facts": sql.WAREHOUSE_ORPHAN_FACTS_SQL,
+    "stale_fact_corrections": sql.STALE_FACT_CORRECTIONS_SQL,
+    "resend_changes": sql.RESEND_CHANGES_SQL,
+    "customer_changes": sql.CUSTOMER_CHANGES_SQL,
+    "province_alias_suggestions": sql.PROVINCE_ALIAS_SUGGESTIONS_SQL,
+    "extract_sources": sql.EXTRACT_SOURCES_SQL,
+    "ensure_tables": sql.ENSURE_TABLES_SQL,
 }
 
 
