@@ -71,7 +71,7 @@ def warehouse_after_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     """
     run = _run(spark, base_dir)
     facts = read_table(spark, base_dir, "wh_sales")
-    facts = facts.unionByName(new_facts(facts, run.sales))
+    facts = facts.unionByName(new_facts(facts, run.sales, broadcast_keys=None))
     customers = upsert_rows(read_table(spark, base_dir, "wh_customer"), run.customers, "customer_id")
     products = upsert_rows(read_table(spark, base_dir, "wh_product"), run.products, "product_id")
     return facts, customers, products

@@ -61,16 +61,16 @@ def customer_order_summary(facts: DataFrame) -> DataFrame:
 def top_customers_by_sales(facts: DataFrame, customers: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` customers with the highest net sales; ties go to the smaller customer id.
 
-    Totals are ranked after rounding to cents. The ranking window has no
-    partition, but it only ever sees one row per customer, and Spark keeps just
-    the top ``n`` of every partition before that single sort.
+    Totals are ranked after rounding to cents. ``orderBy().limit(n)`` plans as a
+    top-k: each partition keeps its best ``n`` and only those are merged, so no
+    task ever sorts all customers; the rank is numbered on the ``n`` rows left.
     """
     totals = facts.groupBy("customer_id").agg(
         F.count("*").alias("orders"), control_total(F.col("sales_amount")).alias("sales")
     )
-    ranked = totals.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("sales").desc(), F.col("customer_id").asc_nulls_first()))
-    ).filter(F.col("rank") <= n)
+    order = [F.col("sales").desc(), F.col("customer_id").asc_nulls_first()]
+    top = totals.orderBy(*order).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     dim = customers.select("customer_id", "name", "province")
     joined = mark_presence(ranked, dim, "customer_id", "_found", carry=[("name", "name"), ("province", "province")])
     return joined.select(

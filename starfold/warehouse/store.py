@@ -186,7 +186,7 @@ def new_facts(
     incoming: DataFrame,
     key: str = "order_id",
     required: Sequence[str] = FACT_REQUIRED,
-    broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+    broadcast_keys: int | None = DEFAULT_BROADCAST_KEYS,
 ) -> DataFrame:
     """Incoming rows with all ``required`` columns set and a key not present in ``existing``.
 
@@ -194,14 +194,15 @@ def new_facts(
     anti join cannot broadcast its left side. So when the incoming keys are few
     enough (counted, and at most ``broadcast_keys``), the existing table is first
     reduced map-side to the keys that collide with the batch by a broadcast
-    semi join, and only that small set takes part in the anti join. Otherwise
-    both sides are shuffled on the key.
+    semi join, and only that small set takes part in the anti join. Otherwise,
+    or with ``broadcast_keys=None`` (no counting job), both sides are shuffled on
+    the key and adaptive execution picks the join at run time.
     """
     candidates = incoming
     for c in required:
         candidates = candidates.filter(F.col(c).isNotNull())
     keys = candidates.select(F.col(key).alias("_k"))
     loaded = existing.select(F.col(key).alias("_k"))
-    if keys.count() <= broadcast_keys:
+    if broadcast_keys is not None and keys.count() <= broadcast_keys:
         loaded = loaded.join(F.broadcast(keys), loaded["_k"].eqNullSafe(keys["_k"]), "left_semi")
     return candidates.join(loaded, candidates[key].eqNullSafe(loaded["_k"]), "left_anti")
