@@ -16,6 +16,7 @@ from starfold.functions import exact_sum, to_cents
 
 
 def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows of ``df``."""
     return df.agg(F.count("*").alias("rows"))
 
 

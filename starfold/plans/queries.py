@@ -529,31 +529,37 @@ def etl_restart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_by_province_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales and order counts per customer province and order month, after one run's load."""
     facts, customers, _ = warehouse_after_run(spark, base_dir)
     return reports.sales_by_province_month(facts, customers)
 
 
 def sales_by_category_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net sales and order counts per product category and order day, after one run's load."""
     facts, _, products = warehouse_after_run(spark, base_dir)
     return reports.sales_by_category_day(facts, products)
 
 
 def top_customers_by_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 customers with the highest net sales in the loaded facts."""
     facts, customers, _ = warehouse_after_run(spark, base_dir)
     return reports.top_customers_by_sales(facts, customers, 100)
 
 
 def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer in the loaded facts: orders, net sales, first and last order date."""
     facts, _, _ = warehouse_after_run(spark, base_dir)
     return reports.customer_order_summary(facts)
 
 
 def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product in the loaded facts: orders, quantity, net sales, average and list price."""
     facts, _, products = warehouse_after_run(spark, base_dir)
     return reports.product_sales_summary(facts, products)
 
 
 def warehouse_orphan_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded facts whose customer or product has no dimension row."""
     facts, customers, products = warehouse_after_run(spark, base_dir)
     return reports.warehouse_orphan_facts(facts, customers, products)
 

@@ -85,6 +85,7 @@ def null_order_tokens(raw_orders: DataFrame) -> DataFrame:
 
 
 def null_customer_tokens(raw_customers: DataFrame) -> DataFrame:
+    """Raw customers with CSV missing-value tokens read as null in the four text columns."""
     return raw_customers.withColumns({c: null_na_tokens(F.col(c)) for c in CUSTOMER_TEXT_COLUMNS})
 
 
@@ -192,6 +193,7 @@ def tag_reject_reason(orders: DataFrame, customers: DataFrame, products: DataFra
 
 
 def with_amounts(df: DataFrame) -> DataFrame:
+    """Adds gross, discount and net sales amounts from the typed order columns."""
     return df.withColumns(sales_amounts(F.col("qty"), F.col("unit_price"), F.col("discount_pct")))
 
 

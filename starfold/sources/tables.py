@@ -58,6 +58,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -53,11 +53,13 @@ class SnapshotWriter:
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest committed snapshot under ``path`` (empty with ``schema`` when none)."""
     latest = versions.latest_version(spark, path)
     return spark.read.parquet(latest) if latest else spark.createDataFrame([], schema)
 
 
 def start_arrival_profile(orders: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the arrival-profile stream over raw order rows; snapshots go to ``path``."""
     writer = (
         arrivals_by_day(orders)
         .writeStream.outputMode("complete")

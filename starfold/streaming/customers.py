@@ -50,6 +50,7 @@ class DimensionUpserter:
 def start_customer_upsert(
     customers: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Start the stream keeping ``dim_customer`` of ``warehouse`` current from raw customer rows."""
     writer = (
         latest_customers(customers)
         .writeStream.outputMode("update")

@@ -71,6 +71,7 @@ def write_validation_json(record: DataFrame, path: str) -> str:
 
 
 def read_validation_json(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed validation record under ``path``."""
     latest = versions.latest_version(spark, path)
     if latest is None:
         return spark.createDataFrame([], VALIDATION)

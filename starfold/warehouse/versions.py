@@ -22,6 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -47,6 +48,7 @@ def child_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
 
 
 def file_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the files directly in ``path`` starting with ``prefix``."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -54,6 +56,7 @@ def file_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark's commit marker exists in ``folder``."""
     return path_exists(spark, f"{folder}/{SUCCESS}")
 
 
@@ -68,10 +71,12 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the snapshots under ``path`` whose write committed, ascending."""
     return [v for v in _versions(spark, path) if is_committed(spark, version_path(path, v))]
 
 
 def version_path(path: str, version: int) -> str:
+    """Folder of snapshot number ``version`` under ``path``."""
     return f"{path.rstrip('/')}/v={version:08d}"
 
 

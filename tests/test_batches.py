@@ -8,7 +8,6 @@ import pytest
 from starfold.plans import queries as q
 from starfold.plans import runs
 from starfold.session import new_work_dir
-from starfold.warehouse.store import Warehouse
 from tests import brute
 
 

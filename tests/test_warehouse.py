@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from starfold.operators.reconcile import reconcile
 from starfold.plans import queries as q
-from starfold.plans import retail, runs
+from starfold.plans import retail
 from starfold.session import new_work_dir
 from starfold.sources.tables import DIM_CUSTOMER, FACT_SALES, read_table
 from starfold.warehouse import outputs, versions
 from starfold.warehouse.store import Warehouse
-from tests.conftest import assert_same_as_sql, duck, rows_of
+from tests.conftest import rows_of
 
 D = datetime.date(2025, 1, 2)
 
