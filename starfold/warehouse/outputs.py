@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starfold.functions import format_date
 from starfold.sources.tables import ORDER_REJECTS, VALIDATION
-from starfold.warehouse import versions
+from starfold.warehouse import layout, versions
 
 # CSV dialect of the reject file: header, doubled quotes inside quoted fields,
 # empty field for null, values written with their spaces.
@@ -39,6 +39,8 @@ def write_rejects_csv(rejects: DataFrame, path: str, partition_by: str | None =
     """
     out = rejects.withColumn("order_date", format_date(F.col("order_date")))
     target = versions.next_version(rejects.sparkSession, path)
+    if partition_by:
+        out = layout.for_partitioned_write(out, partition_by, "order_id")
     writer = out.write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starfold.sources.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
-from starfold.warehouse import versions
+from starfold.warehouse import layout, versions
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "dim_customer": DIM_CUSTOMER,
@@ -102,6 +102,8 @@ class Warehouse:
             path = f"{self.table_dir(name)}/load={load_name}"
         else:
             path = versions.next_version(self.spark, self.table_dir(name))
+        if partition_by:
+            df = layout.for_partitioned_write(df, partition_by, TABLE_KEYS[name])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
