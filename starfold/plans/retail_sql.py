@@ -495,3 +495,78 @@ SELECT * FROM (VALUES
   ('fact_sales', (SELECT count(*) FROM wh_sales))
 ) t(table_name, rows)
 """
+
+# The weekly replay: batch b routes the orders delivered in b, first delivery per
+# (batch, order id); a customer or product is known to batch b when its id was
+# first delivered in a batch <= b. Each order id is inserted with its sale from
+# the earliest batch that routed it to sales (ids not null, not already loaded).
+BATCH_CTES = f"""
+WITH o_na AS (
+  SELECT {_na('order_id')} AS order_id, {_na('customer_id')} AS customer_id, {_na('product_id')} AS product_id,
+         {_na('order_date')} AS order_date, {_na('qty')} AS qty, {_na('unit_price')} AS unit_price,
+         {_na('discount_pct')} AS discount_pct, {_na('status')} AS status, batch_id, src_seq, ingested_at
+  FROM raw_orders
+),
+o_first AS (
+  SELECT * FROM o_na QUALIFY row_number() OVER (PARTITION BY batch_id, order_id ORDER BY ingested_at, src_seq) = 1
+),
+o_typed AS (
+  SELECT order_id, customer_id, product_id, {_date('order_date')} AS order_date,
+         {_num('qty')} AS qty, {_num('unit_price')} AS unit_price, {_num('discount_pct')} AS discount_pct,
+         lower({_strip('status')}) AS status, batch_id
+  FROM o_first
+),
+c_first AS (SELECT {_na('customer_id')} AS customer_id, min(batch_id) AS fb FROM raw_customers GROUP BY 1),
+p_first AS (SELECT product_id, min(batch_id) AS fb FROM raw_products GROUP BY 1),
+b_sales AS (
+  SELECT o.order_id, o.customer_id, o.product_id, o.order_date, o.qty, o.unit_price, o.discount_pct, o.status,
+         o.qty * o.unit_price AS gross_amount, o.qty * o.unit_price * o.discount_pct / 100 AS discount_amount,
+         o.qty * o.unit_price - o.qty * o.unit_price * o.discount_pct / 100 AS sales_amount, o.batch_id
+  FROM o_typed o
+  LEFT JOIN c_first c ON o.customer_id IS NOT DISTINCT FROM c.customer_id
+  LEFT JOIN p_first p ON o.product_id IS NOT DISTINCT FROM p.product_id
+  WHERE COALESCE(o.qty > 0 AND o.unit_price > 0 AND o.discount_pct BETWEEN 0 AND 100 AND o.order_date IS NOT NULL, false)
+    AND COALESCE(o.status IN ('paid', 'completed'), false)
+    AND COALESCE(c.fb <= o.batch_id, false) AND COALESCE(p.fb <= o.batch_id, false)
+),
+inserted AS (
+  SELECT * FROM b_sales s
+  WHERE s.customer_id IS NOT NULL AND s.product_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM wh_sales w WHERE w.order_id IS NOT DISTINCT FROM s.order_id)
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id) = 1
+),
+batches AS (
+  SELECT batch_id FROM raw_orders UNION SELECT batch_id FROM raw_customers UNION SELECT batch_id FROM raw_products
+)
+"""
+
+ETL_RESTART_SQL = BATCH_CTES + """
+SELECT * FROM wh_sales
+UNION ALL
+SELECT order_id, customer_id, product_id, order_date, qty, unit_price, discount_pct, status,
+       gross_amount, discount_amount, sales_amount FROM inserted
+"""
+
+ETL_RUN_BATCHES_SQL = BATCH_CTES + """
+, per_batch AS (
+  SELECT b.batch_id,
+         (SELECT count(*) FROM b_sales s WHERE s.batch_id = b.batch_id) AS src_n,
+         (SELECT COALESCE(SUM(TRY_CAST(sales_amount AS DECIMAL(38,10))), 0) FROM b_sales s WHERE s.batch_id = b.batch_id) AS src_t,
+         (SELECT count(*) FROM inserted i WHERE i.batch_id = b.batch_id) AS ins_n,
+         (SELECT COALESCE(SUM(TRY_CAST(sales_amount AS DECIMAL(38,10))), 0) FROM inserted i WHERE i.batch_id = b.batch_id) AS ins_t
+  FROM batches b
+),
+running AS (
+  SELECT batch_id, src_n, src_t,
+         (SELECT count(*) FROM wh_sales) + sum(ins_n) OVER (ORDER BY batch_id) AS wh_n,
+         (SELECT COALESCE(SUM(TRY_CAST(sales_amount AS DECIMAL(38,10))), 0) FROM wh_sales)
+           + sum(ins_t) OVER (ORDER BY batch_id) AS wh_t,
+         (SELECT count(*) FROM (SELECT order_id FROM wh_sales GROUP BY order_id HAVING count(*) > 1)) AS d
+  FROM per_batch
+)
+SELECT batch_id::BIGINT AS batch_id, src_n::BIGINT AS source_valid_rows, wh_n::BIGINT AS warehouse_rows,
+       d::BIGINT AS duplicate_order_ids,
+       CAST(ROUND(src_t, 2) AS DOUBLE) AS source_total_sales, CAST(ROUND(wh_t, 2) AS DOUBLE) AS warehouse_total_sales,
+       CASE WHEN src_n = wh_n AND ROUND(src_t, 2) = ROUND(wh_t, 2) AND d = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM running
+"""
