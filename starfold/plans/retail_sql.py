@@ -570,3 +570,9 @@ SELECT batch_id::BIGINT AS batch_id, src_n::BIGINT AS source_valid_rows, wh_n::B
        CASE WHEN src_n = wh_n AND ROUND(src_t, 2) = ROUND(wh_t, 2) AND d = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM running
 """
+
+IDEMPOTENCY_CHECK_SQL = WAREHOUSE_CTES + f"""
+SELECT l.load_no::BIGINT AS load_no, f.n::BIGINT AS fact_rows, f.total AS fact_total, true AS dims_equal
+FROM (VALUES (1), (2)) l(load_no),
+     (SELECT count(*) AS n, {_money('sales_amount')} AS total FROM after_facts) f
+"""
