@@ -46,12 +46,18 @@ def read_csv_extract(
     schema: T.StructType,
     na_tokens: Iterable[str] = NA_TOKENS,
     work_dir: str | None = None,
+    add_delivery: bool = False,
 ) -> CsvExtract:
     """Read CSV files with ``schema`` (no inference); NA tokens in string columns become null.
 
     The parsed extract is written once as Parquet to ``work_dir`` (a fresh
     folder under the checkpoint folder by default) and both results read from
     it, so the text is parsed exactly once and later stages read columns.
+
+    With ``add_delivery`` the rows also get ``batch_id`` (0), ``ingested_at``
+    (the file's modification time) and ``src_seq`` (position in the read; files
+    are read whole, so it follows the lines of each file), for extracts that do
+    not carry their own delivery order.
     """
     read_schema = T.StructType(list(schema.fields) + [T.StructField(MALFORMED, T.StringType(), True)])
     df = (
@@ -68,6 +74,15 @@ def read_csv_extract(
         *[null_na_tokens(F.col(f.name), tokens).alias(f.name) if f.name in strings else F.col(f.name) for f in schema.fields],
         MALFORMED,
         F.col("_metadata.file_path").alias("_file"),
+        *(
+            [
+                F.lit(0).cast("bigint").alias("batch_id"),
+                F.monotonically_increasing_id().alias("src_seq"),
+                F.col("_metadata.file_modification_time").alias("ingested_at"),
+            ]
+            if add_delivery
+            else []
+        ),
     )
     path = work_dir or new_work_dir(spark, "csv-extract")
     cleaned.withColumnRenamed(MALFORMED, "_line").write.mode("errorifexists").parquet(path)
