@@ -15,7 +15,10 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "starfold", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings these jobs rely on (UTC, AQE, no UI)."""
+    """A session with the settings these jobs rely on: UTC, adaptive execution, no UI,
+    and the RocksDB state store, which keeps streaming state on local disk instead
+    of executor memory (the first-arrival state of an order stream never expires).
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -26,6 +29,10 @@ def build_session(app: str = "starfold", master: str | None = None, shuffle_part
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
