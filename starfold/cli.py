@@ -44,11 +44,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     args = parse_args(argv)
     spark = spark or build_session(master=args.master)
     extracts = read_extracts(spark, args.orders, args.customers, args.products, new_work_dir(spark, "extracts"))
-    bad = extracts.malformed.collect() if not args.allow_malformed else []
-    if bad:
-        for r in bad[:20]:
-            print(f"malformed line in {r.file}: {r.line!r}", file=sys.stderr)
-        raise SystemExit(f"{len(bad)} malformed CSV line(s); rerun with --allow-malformed to skip them")
+    if not args.allow_malformed:
+        shown = extracts.malformed.limit(20).collect()
+        if shown:
+            for r in shown:
+                print(f"malformed line in {r.file}: {r.line!r}", file=sys.stderr)
+            total = extracts.malformed.count()
+            raise SystemExit(f"{total} malformed CSV line(s); rerun with --allow-malformed to skip them")
     wh = Warehouse(spark, args.warehouse)
     load_name = args.load_name or f"run-{uuid.uuid4().hex[:12]}"
     result = run_etl(spark, extracts.orders, extracts.customers, extracts.products, wh, args.output, load_name)

@@ -357,13 +357,14 @@ UPSERT_DIM_PRODUCT_SQL = WAREHOUSE_CTES + "SELECT * FROM after_products"
 WRITE_REJECTS_CSV_SQL = ORDER_REJECTS_SQL
 
 RECONCILE_LOAD_SQL = WAREHOUSE_CTES + f"""
-SELECT s.n::BIGINT AS source_valid_rows, t.n::BIGINT AS warehouse_rows, t.d::BIGINT AS duplicate_order_ids,
-       s.total AS source_total_sales, t.total AS warehouse_total_sales,
-       CASE WHEN s.n = t.n AND s.total = t.total AND t.d = 0 THEN 'PASS' ELSE 'FAIL' END AS status
-FROM (SELECT count(*) AS n, {_money('sales_amount')} AS total FROM sales) s,
-     (SELECT count(*) AS n, {_money('sales_amount')} AS total,
-             (SELECT count(*) FROM (SELECT order_id FROM after_facts GROUP BY order_id HAVING count(*) > 1)) AS d
-      FROM after_facts) t
+, s AS (SELECT count(*) AS n, {_money('sales_amount')} AS total FROM sales),
+t AS (SELECT count(*) AS n, {_money('sales_amount')} AS total FROM after_facts),
+d AS (SELECT count(*) AS n FROM (SELECT order_id FROM after_facts GROUP BY order_id HAVING count(*) > 1))
+SELECT (SELECT n FROM s)::BIGINT AS source_valid_rows, (SELECT n FROM t)::BIGINT AS warehouse_rows,
+       (SELECT n FROM d)::BIGINT AS duplicate_order_ids, (SELECT total FROM s) AS source_total_sales,
+       (SELECT total FROM t) AS warehouse_total_sales,
+       CASE WHEN (SELECT n FROM s) = (SELECT n FROM t) AND (SELECT total FROM s) = (SELECT total FROM t)
+                 AND (SELECT n FROM d) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 """
 
 ETL_RUN_SQL = RECONCILE_LOAD_SQL
@@ -468,18 +469,17 @@ WITH forms AS (
   FROM raw_customers WHERE {_province(_na('province'))} = 'Unknown'
   GROUP BY 1
 ),
-targets(alias, province) AS (VALUES
-  ('bangkok', 'Bangkok'), ('bkk', 'Bangkok'), ('กรุงเทพฯ', 'Bangkok'),
-  ('chanthaburi', 'Chanthaburi'), ('chantaburi', 'Chanthaburi'), ('จันทบุรี', 'Chanthaburi'),
-  ('chonburi', 'Chonburi'), ('chon buri', 'Chonburi'), ('ชลบุรี', 'Chonburi'),
-  ('rayong', 'Rayong'), ('ระยอง', 'Rayong')
-),
 scored AS (
-  SELECT f.form, f.rows, t.province, levenshtein(f.form, t.alias) AS d FROM forms f, targets t
-  WHERE f.form IS NOT NULL AND f.form <> ''
+  SELECT form, rows, list_min(list_transform(
+    [('bangkok', 'Bangkok'), ('bkk', 'Bangkok'), ('กรุงเทพฯ', 'Bangkok'),
+     ('chanthaburi', 'Chanthaburi'), ('chantaburi', 'Chanthaburi'), ('จันทบุรี', 'Chanthaburi'),
+     ('chonburi', 'Chonburi'), ('chon buri', 'Chonburi'), ('ชลบุรี', 'Chonburi'),
+     ('rayong', 'Rayong'), ('ระยอง', 'Rayong')],
+    lambda t: (levenshtein(form, t[1]), t[2]))) AS best
+  FROM forms WHERE form IS NOT NULL AND form <> ''
 )
-SELECT form, arg_min(province, (d, province)) AS suggestion, min(d)::INTEGER AS distance, any_value(rows) AS rows
-FROM scored GROUP BY form HAVING min(d) BETWEEN 1 AND 2
+SELECT form, best[2] AS suggestion, best[1]::INTEGER AS distance, rows FROM scored
+WHERE best[1] BETWEEN 1 AND 2
 """
 
 EXTRACT_SOURCES_SQL = """
@@ -572,7 +572,8 @@ FROM running
 """
 
 IDEMPOTENCY_CHECK_SQL = WAREHOUSE_CTES + f"""
-SELECT l.load_no::BIGINT AS load_no, f.n::BIGINT AS fact_rows, f.total AS fact_total, true AS dims_equal
-FROM (VALUES (1), (2)) l(load_no),
-     (SELECT count(*) AS n, {_money('sales_amount')} AS total FROM after_facts) f
+, f AS (SELECT count(*) AS n, {_money('sales_amount')} AS total FROM after_facts)
+SELECT l.load_no::BIGINT AS load_no, (SELECT n FROM f)::BIGINT AS fact_rows, (SELECT total FROM f) AS fact_total,
+       true AS dims_equal
+FROM (VALUES (1), (2)) l(load_no)
 """
