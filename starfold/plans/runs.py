@@ -274,25 +274,25 @@ def _run_span(
     wh.insert_facts(earliest, name, partition_by="batch_id")
 
     facts = wh.read("fact_sales", with_load=True)
-    records = batch_records(sales, facts, name, span)
+    records = batch_records(sales, facts, span)
     write_validation_json(records, f"{out_dir}/validation/{name}")
-    for b in span:
-        wh.mark_batch_done(b)
+    wh.mark_batches_done(span)
 
 
-def batch_records(sales: DataFrame, facts: DataFrame, load_name: str, span: list[int]) -> DataFrame:
+def batch_records(sales: DataFrame, facts: DataFrame, span: list[int]) -> DataFrame:
     """Validation record of every batch of a span, from the fact table as written.
 
-    ``facts`` carries ``_load`` (load folder) and ``_batch`` (batch sub-folder,
-    null outside batch loads). Rows of earlier loads count for every batch; rows
-    of this span's load count from their own batch on. Duplicates as of batch
-    ``b`` are keys whose running row count reaches two by ``b``. Every grouping
-    is by (key, batch) first, so the window per key holds at most one row per
-    batch of the span.
+    ``facts`` carries ``_batch``: the batch sub-folder a row was loaded under,
+    null for loads outside the replay (the earlier warehouse). Rows count from
+    their own batch on, whichever run wrote them, so a resumed replay reports
+    the same records as an uninterrupted one; rows of other loads count for
+    every batch. Duplicates as of batch ``b`` are keys whose running row count
+    reaches two by ``b``. Every grouping is by (key, batch) first, so the
+    window per key holds at most one row per batch.
     """
     spark = sales.sparkSession
     first = min(span)
-    at = F.when(F.col("_load") == load_name, F.col("_batch").cast("bigint")).otherwise(F.lit(first - 1))
+    at = F.coalesce(F.col("_batch").cast("bigint"), F.lit(first - 1))
     per_key = facts.groupBy("order_id", at.alias("b")).agg(
         F.count("*").alias("n"), exact_sum(F.col("sales_amount")).alias("t")
     )
@@ -335,11 +335,18 @@ def batch_records(sales: DataFrame, facts: DataFrame, load_name: str, span: list
 
 
 def read_batch_validations(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest validation record of every batch written under ``out_dir``, one row per batch."""
+    """The newest validation record of every batch written under ``out_dir``, one row per batch.
+
+    A replay resumed with other span boundaries can write a batch's record in
+    two span folders; the most recently written one is the batch's record.
+    """
     base = f"{out_dir}/validation"
     paths = [versions.latest_version(spark, f"{base}/{n}") for n in versions.child_names(spark, base, "batches-")]
     paths = [p for p in paths if p]
     schema = "batch_id bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VALIDATION.fields)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(paths)
+    records = spark.read.schema(schema).json(paths).withColumn(
+        "_written", F.col("_metadata.file_modification_time")
+    )
+    return keep_latest(records, "batch_id", ["_written"]).drop("_written")

@@ -19,6 +19,7 @@ Write rules:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +69,9 @@ class Warehouse:
     def read(self, name: str, with_load: bool = False) -> DataFrame:
         """The current contents of a table (empty with its schema when absent).
 
-        With ``with_load`` the fact table also carries ``_load`` (the load name)
-        and ``_batch`` (the batch sub-folder of a batch load, else null).
+        With ``with_load`` the fact table also carries ``_load`` (the load name,
+        also for a retried write) and ``_batch`` (the batch sub-folder of a batch
+        load, else null).
         """
         schema = TABLE_SCHEMAS[name]
         if name == "fact_sales":
@@ -87,7 +89,7 @@ class Warehouse:
             path = F.col("_metadata.file_path")
             df = df.withColumns(
                 {
-                    "_load": F.regexp_extract(path, r"/load=([^/]+)/", 1),
+                    "_load": F.regexp_replace(F.regexp_extract(path, r"/load=([^/]+)/", 1), r"\.retry[0-9]+$", ""),
                     "_batch": F.nullif(F.regexp_extract(path, r"/batch_id=([^/]+)/", 1), F.lit("")),
                 }
             )
@@ -168,12 +170,34 @@ class Warehouse:
 
     # ------------------------------------------------------------ batch ledger
 
+    def mark_batches_done(self, batch_ids: Sequence[int]) -> None:
+        """Record that the loads of ``batch_ids`` are complete, all or none.
+
+        One marker file lists the batches; it is written under a temporary
+        name and renamed into place, so a reader never sees part of it.
+        """
+        ids = sorted(int(b) for b in batch_ids)
+        if not ids:
+            return
+        ledger = f"{self.root}/_ledger"
+        final = f"{ledger}/batches-{ids[0]}-{ids[-1]}-{len(ids)}.done"
+        if versions.path_exists(self.spark, final):
+            return
+        tmp = f"{ledger}/_writing-{uuid.uuid4().hex}"
+        versions.touch(self.spark, tmp, "\n".join(str(b) for b in ids))
+        versions.rename(self.spark, tmp, final)
+
     def mark_batch_done(self, batch_id: int) -> None:
-        versions.touch(self.spark, f"{self.root}/_ledger/batch={batch_id}.done")
+        self.mark_batches_done([batch_id])
 
     def done_batches(self) -> list[int]:
-        names = versions.file_names(self.spark, f"{self.root}/_ledger", "batch=")
-        return sorted(int(n[len("batch="):-len(".done")]) for n in names if n.endswith(".done"))
+        """Every batch recorded as complete."""
+        ledger = f"{self.root}/_ledger"
+        done: set[int] = set()
+        for name in versions.file_names(self.spark, ledger, "batches-"):
+            if name.endswith(".done"):
+                done.update(int(x) for x in versions.read_text(self.spark, f"{ledger}/{name}").split())
+        return sorted(done)
 
 
 def upsert_rows(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

@@ -38,6 +38,31 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` (a single atomic rename on HDFS and local disk)."""
+    fs, p = _fs(spark, src)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)):
+        raise OSError(f"could not rename {src} to {dst}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Whole content of a small text file (a marker), as UTF-8."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def child_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of the direct sub-folders of ``path`` starting with ``prefix``."""
     fs, p = _fs(spark, path)

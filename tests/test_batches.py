@@ -104,3 +104,33 @@ def test_resume_after_stop_between_dimensions_and_facts(spark, sf_small, replay)
         a, b = wh.read(table), wh_full.read(table)
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert wh.read("fact_sales").groupBy("order_id").count().filter("count > 1").isEmpty()
+
+
+def test_resume_after_crash_between_records_and_ledger(spark, sf_small, replay, monkeypatch, tmp_path):
+    wh_full, inputs, records = replay
+    wh = q._seeded_warehouse(spark, sf_small, "test-crash-ledger")
+    out = new_work_dir(spark, "test-crash-ledger-out")
+    # A fact folder left behind by a write that never committed (made up for the test).
+    first_span = f"batches-{inputs.batches[0]}-{inputs.batches[39]}"
+    leftover = f"{wh.table_dir('fact_sales')}/load={first_span}"
+    spark.createDataFrame([], "order_id string").write.parquet(f"{leftover}/tmp")
+    calls = {"n": 0}
+    real_mark = wh.mark_batches_done
+
+    def crashing_mark(batch_ids):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise runs.InterruptedRun("crash after the second span's records, before its ledger entry")
+        real_mark(batch_ids)
+
+    monkeypatch.setattr(wh, "mark_batches_done", crashing_mark)
+    with pytest.raises(runs.InterruptedRun):
+        runs.run_batches(spark, inputs, wh, out, batches_per_span=40)
+    monkeypatch.setattr(wh, "mark_batches_done", real_mark)
+    assert wh.done_batches() == inputs.batches[:40]
+    got = runs.run_batches(spark, inputs, wh, out, batches_per_span=25)
+    rows = {r.batch_id: tuple(r)[1:] for r in got.collect()}
+    assert got.count() == len(inputs.batches)
+    assert rows == records
+    a, b = wh.read("fact_sales"), wh_full.read("fact_sales")
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
