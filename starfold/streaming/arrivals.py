@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starfold.functions import parse_mixed_dates
 from starfold.functions.text import null_na_tokens
 from starfold.plans import retail
-from starfold.streaming.orders import consume
+from starfold.streaming.orders import consume, epoch_name
 from starfold.warehouse import versions
 
 LATE_AFTER_DAYS = 7
@@ -39,14 +39,14 @@ def arrivals_by_day(orders: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -
 
 
 class SnapshotWriter:
-    """``foreachBatch`` handler publishing each complete result as snapshot ``v=<epoch + 1>``."""
+    """``foreachBatch`` handler publishing each complete result as the snapshot of its micro-batch."""
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        target = versions.version_path(self.path, epoch_id + 1)
-        if versions.is_committed(batch.sparkSession, target):
+        target, done = versions.attempt_folder(batch.sparkSession, self.path, epoch_name(epoch_id))
+        if done:
             consume(batch)
         else:
             batch.coalesce(1).write.mode("errorifexists").parquet(target)
@@ -54,8 +54,8 @@ class SnapshotWriter:
 
 def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The newest committed snapshot under ``path`` (empty with ``schema`` when none)."""
-    latest = versions.latest_version(spark, path)
-    return spark.read.parquet(latest) if latest else spark.createDataFrame([], schema)
+    snapshots = versions.committed_attempts(spark, path, "epoch-")
+    return spark.read.parquet(snapshots[-1][1]) if snapshots else spark.createDataFrame([], schema)
 
 
 def start_arrival_profile(orders: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

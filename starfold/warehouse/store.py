@@ -157,16 +157,12 @@ class Warehouse:
         restarted batch cannot add its facts twice. ``partition_by`` names a
         column of ``incoming`` that splits the load into sub-folders (a batch id).
         """
-        base = self.table_dir("fact_sales")
-        attempts = [n for n in versions.child_names(self.spark, base, f"load={load_name}")
-                    if n == f"load={load_name}" or n.startswith(f"load={load_name}.retry")]
-        for name in attempts:
-            if versions.is_committed(self.spark, f"{base}/{name}"):
-                return f"{base}/{name}"
-        # An earlier attempt that failed before committing is left as it is and ignored.
-        name = load_name if not attempts else f"{load_name}.retry{len(attempts)}"
+        folder, done = versions.attempt_folder(self.spark, self.table_dir("fact_sales"), f"load={load_name}")
+        if done:
+            return folder
         fresh = new_facts(self.read("fact_sales"), incoming, broadcast_keys=self.broadcast_keys)
-        return self._write_new("fact_sales", fresh, load_name=name, partition_by=partition_by)
+        attempt = folder.rsplit("/load=", 1)[1]
+        return self._write_new("fact_sales", fresh, load_name=attempt, partition_by=partition_by)
 
     # ------------------------------------------------------------ batch ledger
 

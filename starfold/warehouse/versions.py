@@ -115,3 +115,29 @@ def next_version(spark: SparkSession, path: str) -> str:
     """Folder for a new snapshot, numbered above every existing one (committed or not)."""
     existing = _versions(spark, path)
     return version_path(path, (existing[-1] + 1) if existing else 1)
+
+
+def attempt_folder(spark: SparkSession, base: str, name: str) -> tuple[str, bool]:
+    """(folder, already committed) for writing ``name`` under ``base`` exactly once.
+
+    A committed attempt is returned as is. Otherwise a fresh folder is named:
+    ``name`` itself, or ``name.retry<n>`` when earlier attempts left folders
+    behind without committing (those are left alone and never read).
+    """
+    attempts = [n for n in child_names(spark, base, name) if n == name or n.startswith(f"{name}.retry")]
+    for n in attempts:
+        if is_committed(spark, f"{base}/{n}"):
+            return f"{base}/{n}", True
+    return f"{base}/{name if not attempts else f'{name}.retry{len(attempts)}'}", False
+
+
+def committed_attempts(spark: SparkSession, base: str, prefix: str) -> list[tuple[str, str]]:
+    """(name, folder) of the committed attempt of every name under ``base`` starting with ``prefix``, sorted."""
+    seen, out = set(), []
+    for n in child_names(spark, base, prefix):
+        name = n.split(".retry")[0]
+        if name in seen or not is_committed(spark, f"{base}/{n}"):
+            continue
+        seen.add(name)
+        out.append((name, f"{base}/{n}"))
+    return sorted(out)
