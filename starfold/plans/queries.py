@@ -183,8 +183,10 @@ def sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders failing a rule, one reason each."""
-    return _run(spark, base_dir).rejects
+    """Orders failing a rule, one reason each, as written to (and read back from) the reject file."""
+    out = new_work_dir(spark, "order-rejects")
+    outputs.write_rejects_csv(_run(spark, base_dir).rejects, out)
+    return outputs.read_rejects_csv(spark, out)
 
 
 def filter_valid_fields(spark: SparkSession, base_dir: str) -> DataFrame:
