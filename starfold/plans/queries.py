@@ -29,7 +29,7 @@ from starfold.operators.dedupe import keep_first, keep_latest
 from starfold.operators.routing import mark_presence, semi_join_known
 from starfold.plans import reports, retail, runs
 from starfold.session import new_work_dir
-from starfold.sources.tables import read_optional, read_table
+from starfold.sources.tables import read_optional, read_table, table_path
 from starfold.warehouse import outputs
 from starfold.warehouse.store import Warehouse, new_facts, upsert_rows
 
@@ -54,13 +54,16 @@ def _typed(df: DataFrame) -> DataFrame:
 
 
 def _seeded_warehouse(spark: SparkSession, base_dir: str, label: str) -> Warehouse:
-    """A warehouse in a fresh work folder, started from the tables of earlier loads."""
-    wh = Warehouse(spark, new_work_dir(spark, label))
-    return wh.seed_all(
-        read_table(spark, base_dir, "wh_customer"),
-        read_table(spark, base_dir, "wh_product"),
-        read_table(spark, base_dir, "wh_sales"),
-    )
+    """A warehouse in a fresh work folder whose first state is the tables of earlier loads.
+
+    Those tables are attached in place (read, never copied or written).
+    """
+    base = {
+        "dim_customer": table_path(base_dir, "wh_customer"),
+        "dim_product": table_path(base_dir, "wh_product"),
+        "fact_sales": table_path(base_dir, "wh_sales"),
+    }
+    return Warehouse(spark, new_work_dir(spark, label), base=base)
 
 
 def warehouse_after_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

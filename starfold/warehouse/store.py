@@ -5,7 +5,11 @@ Layout under the warehouse root::
     dim_customer/v=00000001/ ...   one full snapshot per upsert; newest committed wins
     dim_product/v=00000001/ ...
     fact_sales/load=<name>/ ...    one folder per append; the table is every committed load
-    _ledger/batch=<id>.done        marker written after a batch's whole load succeeded
+    _ledger/batches-<ids>.done     marker written after a span of batches fully loaded
+
+Existing tables can be attached in place as the warehouse's base (``base``):
+they are read as the first state of their table and never written, so a
+warehouse can take over tables left by earlier loads without copying them.
 
 Write rules:
 
@@ -46,10 +50,17 @@ DEFAULT_BROADCAST_KEYS = 2_000_000
 class Warehouse:
     """Dimensions and facts of one warehouse root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, broadcast_keys: int = DEFAULT_BROADCAST_KEYS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+        base: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.broadcast_keys = broadcast_keys
+        self.base = dict(base or {})
 
     # ------------------------------------------------------------ layout
 
@@ -62,6 +73,9 @@ class Warehouse:
         return [f for f in folders if versions.is_committed(self.spark, f)]
 
     def exists(self, name: str) -> bool:
+        """Whether the table has rows or a declared empty state (attached, created or loaded)."""
+        if name in self.base:
+            return True
         if name == "fact_sales":
             return bool(self._fact_loads())
         return versions.latest_version(self.spark, self.table_dir(name)) is not None
@@ -74,11 +88,12 @@ class Warehouse:
         load, else null).
         """
         schema = TABLE_SCHEMAS[name]
+        attached = [self.base[name]] if name in self.base else []
         if name == "fact_sales":
-            paths = self._fact_loads()
+            paths = attached + self._fact_loads()
         else:
             latest = versions.latest_version(self.spark, self.table_dir(name))
-            paths = [latest] if latest else []
+            paths = [latest] if latest else attached
         if not paths:
             df = self.spark.createDataFrame([], schema)
             if with_load:

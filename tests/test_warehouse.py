@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,19 @@ def test_sales_and_rejects_account_for_every_raw_row(spark, sf_odd):
     sales, rejects = run.sales, run.rejects
     assert raw == (raw - distinct) + sales.count() + rejects.count()
     assert sales.join(rejects, "order_id").isEmpty()
+
+
+def test_attached_tables_are_read_but_never_written(spark, tmp_path):
+    base_c, base_f = str(tmp_path / "customers"), str(tmp_path / "facts")
+    spark.createDataFrame([("C1", "old", "Rayong", "a@x"), ("C2", "keep", "Bangkok", "b@x")], DIM_CUSTOMER).write.parquet(base_c)
+    spark.createDataFrame([fact("O1")], FACT_SALES).write.parquet(base_f)
+    before = {p: sorted(os.listdir(p)) for p in (base_c, base_f)}
+    wh = Warehouse(spark, new_work_dir(spark, "t-attach"), base={"dim_customer": base_c, "fact_sales": base_f})
+    counts = {r.table_name: r.rows for r in wh.ensure_tables().collect()}
+    assert counts == {"dim_customer": 2, "dim_product": 0, "fact_sales": 1}
+    wh.upsert_dimension("dim_customer", spark.createDataFrame([("C1", "new", "Rayong", "a@x")], DIM_CUSTOMER))
+    wh.insert_facts(spark.createDataFrame([fact("O1", 1.0), fact("O2")], FACT_SALES), "a")
+    assert sorted(tuple(r)[:2] for r in wh.read("dim_customer").collect()) == [("C1", "new"), ("C2", "keep")]
+    assert sorted((r.order_id, r.sales_amount) for r in wh.read("fact_sales").collect()) == [("O1", 90.0), ("O2", 90.0)]
+    assert {p: sorted(os.listdir(p)) for p in (base_c, base_f)} == before
+    assert spark.read.parquet(base_c).count() == 2 and spark.read.parquet(base_f).count() == 1
