@@ -10,6 +10,8 @@ Layout under the warehouse root::
 Existing tables can be attached in place as the warehouse's base (``base``):
 they are read as the first state of their table and never written, so a
 warehouse can take over tables left by earlier loads without copying them.
+An attached table must hold every column in its files (a Parquet file or a
+folder of them); values kept only in partition folder names are not read.
 
 Write rules:
 
