@@ -307,6 +307,33 @@ def quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.count_rules(t, rules).select("rule", F.col("violations").cast("bigint"))
 
 
+# A plausible e-mail address: one "@", no spaces, a dot in the domain.
+EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+
+
+def customer_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Faults of the customer master data, counted per rule over one row per customer id.
+
+    The first delivery of each id is checked before cleaning fills defaults:
+    a missing or blank e-mail (replaced by the placeholder), an e-mail that is
+    not address-shaped or not lower-case, a missing province, a province
+    spelling the alias list does not know, and a missing name.
+    """
+    first = keep_first(retail.null_customer_tokens(read_table(spark, base_dir, "raw_customers")), "customer_id",
+                       retail.DELIVERY_ORDER)
+    email = strip_edges(F.col("email"))
+    province = F.col("province")
+    rules = [
+        ("email_defaulted", email.isNull() | (email == "")),
+        ("email_malformed", (email != "") & ~email.rlike(EMAIL_SHAPE)),
+        ("email_not_lowercase", (email != "") & (email != F.lower(email))),
+        ("province_missing", province.isNull() | (strip_edges(province) == "")),
+        ("province_unmapped", (strip_edges(province) != "") & (_province(province) == retail.UNKNOWN_PROVINCE)),
+        ("name_missing", F.col("name").isNull()),
+    ]
+    return profiles.count_rules(first, rules).select("rule", F.col("violations").cast("bigint"))
+
+
 def reject_rate_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per weekly extract (of each order's kept row): orders, sales and rejects per reason."""
     t = _run(spark, base_dir).tagged

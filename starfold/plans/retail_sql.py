@@ -577,3 +577,23 @@ SELECT l.load_no::BIGINT AS load_no, (SELECT n FROM f)::BIGINT AS fact_rows, (SE
        true AS dims_equal
 FROM (VALUES (1), (2)) l(load_no)
 """
+
+CUSTOMER_QUALITY_PROFILE_SQL = f"""
+WITH f AS (
+  SELECT {_na('customer_id')} AS customer_id, {_na('name')} AS name, {_na('province')} AS province,
+         {_strip(_na('email'))} AS email
+  FROM raw_customers
+  QUALIFY row_number() OVER (PARTITION BY {_na('customer_id')} ORDER BY ingested_at, src_seq) = 1
+)
+SELECT rule, violations::BIGINT AS violations FROM (
+  SELECT
+    count_if(email IS NULL OR email = '') AS email_defaulted,
+    count_if(COALESCE(email <> '' AND NOT regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+'), false)) AS email_malformed,
+    count_if(COALESCE(email <> '' AND email <> lower(email), false)) AS email_not_lowercase,
+    count_if(province IS NULL OR {_strip('province')} = '') AS province_missing,
+    count_if(COALESCE({_strip('province')} <> '' AND {_province('province')} = 'Unknown', false)) AS province_unmapped,
+    count_if(name IS NULL) AS name_missing
+  FROM f
+) UNPIVOT (violations FOR rule IN (email_defaulted, email_malformed, email_not_lowercase, province_missing,
+                                    province_unmapped, name_missing))
+"""

@@ -43,6 +43,7 @@ PAIRS = {
     "province_spelling_profile": sql.PROVINCE_SPELLING_PROFILE_SQL,
     "date_format_profile": sql.DATE_FORMAT_PROFILE_SQL,
     "unparsable_values_profile": sql.UNPARSABLE_VALUES_PROFILE_SQL,
+    "customer_quality_profile": sql.CUSTOMER_QUALITY_PROFILE_SQL,
     "load_star_schema": sql.LOAD_STAR_SCHEMA_SQL,
     "upsert_dim_customer": sql.UPSERT_DIM_CUSTOMER_SQL,
     "upsert_dim_product": sql.UPSERT_DIM_PRODUCT_SQL,
