@@ -44,9 +44,10 @@ TABLE_KEYS: dict[str, str] = {"dim_customer": "customer_id", "dim_product": "pro
 FACT_REQUIRED: tuple[str, ...] = ("customer_id", "product_id")
 DIMENSIONS: tuple[str, ...] = ("dim_customer", "dim_product")
 
-# Largest number of incoming keys shipped to every task when checking which of
-# them are already loaded; above it the check is a shuffle join instead.
-DEFAULT_BROADCAST_KEYS = 2_000_000
+# Largest number of incoming keys shipped to every executor when checking which
+# of them are already loaded (about 30-40 MB of hashed order ids); above it the
+# check is a shuffle join instead.
+DEFAULT_BROADCAST_KEYS = 500_000
 
 
 class Warehouse:
