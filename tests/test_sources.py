@@ -40,3 +40,24 @@ def test_declared_schema_prunes_columns(spark, sf_small):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<order_id:string>" in text
     assert "PushedFilters" in text and "GreaterThan(order_id" in text
+
+
+def test_extract_files_in_every_supported_form(spark, sf_small, tmp_path):
+    from starfold.sources.extracts import read_extracts
+    from starfold.sources.json import write_json_lines
+
+    orders = read_table(spark, sf_small, "raw_orders")
+    customers = read_table(spark, sf_small, "raw_customers")
+    products = read_table(spark, sf_small, "raw_products")
+    orders.write.parquet(str(tmp_path / "orders.parquet"))
+    customers.write.parquet(str(tmp_path / "customers.parquet"))
+    write_json_lines(products.drop("batch_id", "src_seq", "ingested_at"), str(tmp_path / "products.jsonl"))
+    got = read_extracts(spark, str(tmp_path / "orders.parquet"), str(tmp_path / "customers.parquet"),
+                        str(tmp_path / "products.jsonl"))
+    assert got.orders.exceptAll(orders).isEmpty() and orders.exceptAll(got.orders).isEmpty()
+    assert got.customers.count() == customers.count()
+    assert got.malformed.isEmpty()
+    # JSON Lines records get delivery columns from the files; the product rows themselves are unchanged
+    cols = ["product_id", "product_name", "category", "pricing"]
+    assert got.products.select(*cols).exceptAll(products.select(*cols)).isEmpty()
+    assert got.products.filter(F.col("ingested_at").isNull() | F.col("src_seq").isNull()).isEmpty()
