@@ -53,7 +53,7 @@ def _typed(df: DataFrame) -> DataFrame:
     return df.select(*retail.ORDER_COLUMNS)
 
 
-def _seeded_warehouse(spark: SparkSession, base_dir: str, label: str) -> Warehouse:
+def _existing_warehouse(spark: SparkSession, base_dir: str, label: str) -> Warehouse:
     """A warehouse in a fresh work folder whose first state is the tables of earlier loads.
 
     Those tables are attached in place (read, never copied or written).
@@ -442,14 +442,14 @@ def extract_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ensure_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create absent warehouse tables (existing ones untouched); row counts after two calls."""
-    wh = _seeded_warehouse(spark, base_dir, "ensure")
+    wh = _existing_warehouse(spark, base_dir, "ensure")
     wh.ensure_tables()
     return wh.ensure_tables()
 
 
 def upsert_dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer dimension after merging this run's cleaned customers (applied twice)."""
-    wh = _seeded_warehouse(spark, base_dir, "upsert-customer")
+    wh = _existing_warehouse(spark, base_dir, "upsert-customer")
     incoming = retail.clean_customers(read_table(spark, base_dir, "raw_customers"))
     wh.upsert_dimension("dim_customer", incoming)
     wh.upsert_dimension("dim_customer", incoming)
@@ -458,7 +458,7 @@ def upsert_dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product dimension after merging this run's cleaned products (applied twice)."""
-    wh = _seeded_warehouse(spark, base_dir, "upsert-product")
+    wh = _existing_warehouse(spark, base_dir, "upsert-product")
     incoming = retail.clean_products(read_table(spark, base_dir, "raw_products"))
     wh.upsert_dimension("dim_product", incoming)
     wh.upsert_dimension("dim_product", incoming)
@@ -467,7 +467,7 @@ def upsert_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def insert_new_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table after appending this run's new sales (inserted twice, the second adds nothing)."""
-    wh = _seeded_warehouse(spark, base_dir, "insert-facts")
+    wh = _existing_warehouse(spark, base_dir, "insert-facts")
     sales = runs.materialize(_run(spark, base_dir).sales, new_work_dir(spark, "sales"))
     wh.insert_facts(sales, "run-1")
     wh.insert_facts(sales, "run-2")
@@ -476,7 +476,7 @@ def insert_new_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_star_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact table after loading this run onto the existing warehouse (loaded twice)."""
-    wh = _seeded_warehouse(spark, base_dir, "load")
+    wh = _existing_warehouse(spark, base_dir, "load")
     run = _run(spark, base_dir)
     sales = runs.materialize(run.sales, new_work_dir(spark, "sales"))
     runs.load_star_schema(wh, run.customers, run.products, sales, "run-1")
@@ -495,7 +495,7 @@ def write_rejects_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """This run's sales against the whole fact table after the load: PASS or FAIL."""
-    wh = _seeded_warehouse(spark, base_dir, "reconcile")
+    wh = _existing_warehouse(spark, base_dir, "reconcile")
     run = _run(spark, base_dir)
     sales = runs.materialize(run.sales, new_work_dir(spark, "sales"))
     runs.load_star_schema(wh, run.customers, run.products, sales, "run-1")
@@ -513,7 +513,7 @@ def write_validation_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """One whole run onto the existing warehouse; the validation record it wrote."""
-    wh = _seeded_warehouse(spark, base_dir, "etl")
+    wh = _existing_warehouse(spark, base_dir, "etl")
     read_optional(spark, base_dir, "raw_stores")
     o, c, p = _raw(spark, base_dir)
     return runs.run_etl(spark, o, c, p, wh, new_work_dir(spark, "etl-out"), "run-1").validation
@@ -521,7 +521,7 @@ def etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def idempotency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same run loaded twice: fact count and total after each load, and whether dims changed."""
-    wh = _seeded_warehouse(spark, base_dir, "idempotency")
+    wh = _existing_warehouse(spark, base_dir, "idempotency")
     run = _run(spark, base_dir)
     sales = runs.materialize(run.sales, new_work_dir(spark, "sales"))
     return runs.idempotency_check(spark, run.customers, run.products, sales, wh)
@@ -529,7 +529,7 @@ def idempotency_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def etl_run_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job run once per weekly extract, in order; one validation record per batch."""
-    wh = _seeded_warehouse(spark, base_dir, "batches")
+    wh = _existing_warehouse(spark, base_dir, "batches")
     inputs = runs.batch_inputs(*_raw(spark, base_dir))
     return runs.run_batches(spark, inputs, wh, new_work_dir(spark, "batches-out"))
 
@@ -539,7 +539,7 @@ def etl_restart(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns the final fact table of the resumed run.
     """
-    wh = _seeded_warehouse(spark, base_dir, "restart")
+    wh = _existing_warehouse(spark, base_dir, "restart")
     inputs = runs.batch_inputs(*_raw(spark, base_dir))
     span = max(1, len(inputs.batches) // 4)
     stop_at = inputs.batches[len(inputs.batches) // 2]

@@ -58,7 +58,7 @@ def _brute_replay(base: str):
 
 @pytest.fixture(scope="module")
 def replay(spark, sf_small):
-    wh = q._seeded_warehouse(spark, sf_small, "test-replay")
+    wh = q._existing_warehouse(spark, sf_small, "test-replay")
     inputs = runs.batch_inputs(*q._raw(spark, sf_small))
     records = runs.run_batches(spark, inputs, wh, new_work_dir(spark, "test-replay-out"))
     return wh, inputs, {r.batch_id: tuple(r)[1:] for r in records.collect()}
@@ -79,7 +79,7 @@ def test_replay_matches_batch_by_batch_loop(replay, sf_small):
 
 def test_one_batch_per_span_gives_the_same_records(spark, sf_small, replay):
     _, inputs, records = replay
-    wh = q._seeded_warehouse(spark, sf_small, "test-replay-single")
+    wh = q._existing_warehouse(spark, sf_small, "test-replay-single")
     few = runs.BatchInputs(inputs.tagged, inputs.customers, inputs.products, inputs.batches[:6])
     got = runs.run_batches(spark, few, wh, new_work_dir(spark, "test-single-out"), batches_per_span=1)
     assert {r.batch_id: tuple(r)[1:] for r in got.collect()} == {b: records[b] for b in inputs.batches[:6]}
@@ -87,7 +87,7 @@ def test_one_batch_per_span_gives_the_same_records(spark, sf_small, replay):
 
 def test_resume_after_stop_between_dimensions_and_facts(spark, sf_small, replay):
     wh_full, inputs, _ = replay
-    wh = q._seeded_warehouse(spark, sf_small, "test-restart")
+    wh = q._existing_warehouse(spark, sf_small, "test-restart")
     out = new_work_dir(spark, "test-restart-out")
     stop_at = inputs.batches[len(inputs.batches) // 2]
 
@@ -108,7 +108,7 @@ def test_resume_after_stop_between_dimensions_and_facts(spark, sf_small, replay)
 
 def test_resume_after_crash_between_records_and_ledger(spark, sf_small, replay, monkeypatch, tmp_path):
     wh_full, inputs, records = replay
-    wh = q._seeded_warehouse(spark, sf_small, "test-crash-ledger")
+    wh = q._existing_warehouse(spark, sf_small, "test-crash-ledger")
     out = new_work_dir(spark, "test-crash-ledger-out")
     # A fact folder left behind by a write that never committed (made up for the test).
     first_span = f"batches-{inputs.batches[0]}-{inputs.batches[39]}"
