@@ -6,7 +6,9 @@ as they are. Text extracts without delivery columns get them from the files:
 ``ingested_at`` is the file's modification time and ``src_seq`` the position in
 the read. CSV and JSON-array files are read whole (one task per file), so
 positions follow the lines of each file: "first" means the earliest file, then
-the earliest line.
+the earliest line. JSON Lines files may be split between tasks, and positions
+then follow the lines only within each split; deliver repeated product ids as
+JSON arrays, or with their own delivery columns, when "first" must hold.
 """
 
 from __future__ import annotations
