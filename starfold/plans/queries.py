@@ -236,7 +236,12 @@ def orphan_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows at each stage of a run, from raw input to sales and rejects."""
+    """Rows at each stage of a run, from raw input to sales and rejects.
+
+    The tagged orders are aggregated once for all three order stages; all
+    counts then meet in one row (a pivot of one-row aggregates), where
+    ``duplicates_dropped`` is derived, and are turned back into one row per stage.
+    """
     o, c, p = _raw(spark, base_dir)
     run = retail.transform(o, c, p)
     tagged = run.tagged.agg(
