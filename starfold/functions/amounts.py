@@ -38,3 +38,13 @@ def to_cents(total: Column) -> Column:
 def control_total(c: Column) -> Column:
     """Aggregate: exact sum of ``c`` rounded half-up to cents, as a double."""
     return to_cents(exact_sum(c))
+
+
+def exact_double_sum(c: Column) -> Column:
+    """Aggregate: the exact decimal sum of ``c`` as a double (null when no value), independent of row order."""
+    return F.sum(c.try_cast(EXACT_MONEY)).cast("double")
+
+
+def exact_mean(c: Column) -> Column:
+    """Aggregate: exact decimal sum of ``c`` as a double, divided by the number of non-null values."""
+    return exact_double_sum(c) / F.count(c)

@@ -3,7 +3,8 @@
 Each report takes the warehouse tables as DataFrames (``facts``, and the
 dimensions it needs), so it runs the same on a live warehouse
 (``Warehouse.read(...)``) or on any other snapshot. Money totals are exact
-decimal sums rounded half-up to cents. Facts are aggregated before they meet
+decimal sums rounded half-up to cents; quantity sums and mean prices are exact
+decimal sums converted once to double, so no result depends on row order. Facts are aggregated before they meet
 a dimension wherever the grouping allows, so the join sees one row per key
 instead of one row per fact.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions import control_total, exact_sum, to_cents
+from starfold.functions.amounts import EXACT_MONEY, exact_double_sum, exact_mean
 from starfold.operators.routing import mark_presence
 
 
@@ -25,7 +27,9 @@ def sales_by_province_month(facts: DataFrame, customers: DataFrame) -> DataFrame
     customer missing from the dimension.
     """
     per_customer = facts.groupBy("customer_id", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
-        F.count("*").alias("orders"), F.sum("qty").alias("qty"), exact_sum(F.col("sales_amount")).alias("sales")
+        F.count("*").alias("orders"),
+        F.sum(F.col("qty").try_cast(EXACT_MONEY)).alias("qty"),
+        exact_sum(F.col("sales_amount")).alias("sales"),
     )
     dim = customers.select("customer_id", "province")
     joined = mark_presence(per_customer, dim, "customer_id", "_found", carry=[("province", "province")])
@@ -83,9 +87,9 @@ def product_sales_summary(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: orders, quantity, net sales, average charged unit price and the list price."""
     per_product = facts.groupBy("product_id").agg(
         F.count("*").alias("orders"),
-        F.sum("qty").alias("qty"),
+        exact_double_sum(F.col("qty")).alias("qty"),
         control_total(F.col("sales_amount")).alias("sales"),
-        F.avg("unit_price").alias("avg_unit_price"),
+        exact_mean(F.col("unit_price")).alias("avg_unit_price"),
     )
     dim = products.select("product_id", "price")
     joined = mark_presence(per_product, dim, "product_id", "_found", carry=[("price", "list_price")])

@@ -372,7 +372,8 @@ ETL_RUN_SQL = RECONCILE_LOAD_SQL
 WRITE_VALIDATION_JSON_SQL = RECONCILE_LOAD_SQL
 
 SALES_BY_PROVINCE_MONTH_SQL = WAREHOUSE_CTES + f"""
-SELECT c.province, strftime(f.order_date, '%Y-%m') AS month, count(*)::BIGINT AS orders, sum(f.qty) AS qty,
+SELECT c.province, strftime(f.order_date, '%Y-%m') AS month, count(*)::BIGINT AS orders,
+       CAST(SUM(TRY_CAST(f.qty AS DECIMAL(38,10))) AS DOUBLE) AS qty,
        {_money('f.sales_amount')} AS sales
 FROM after_facts f LEFT JOIN after_customers c ON f.customer_id IS NOT DISTINCT FROM c.customer_id
 GROUP BY 1, 2
@@ -400,8 +401,9 @@ FROM after_facts GROUP BY 1
 
 PRODUCT_SALES_SUMMARY_SQL = WAREHOUSE_CTES + f"""
 SELECT f.product_id, f.orders, f.qty, f.sales, f.avg_unit_price, p.price AS list_price FROM (
-  SELECT product_id, count(*)::BIGINT AS orders, sum(qty) AS qty, {_money('sales_amount')} AS sales,
-         avg(unit_price) AS avg_unit_price
+  SELECT product_id, count(*)::BIGINT AS orders, CAST(SUM(TRY_CAST(qty AS DECIMAL(38,10))) AS DOUBLE) AS qty,
+         {_money('sales_amount')} AS sales,
+         CAST(SUM(TRY_CAST(unit_price AS DECIMAL(38,10))) AS DOUBLE) / count(unit_price) AS avg_unit_price
   FROM after_facts GROUP BY 1
 ) f LEFT JOIN after_products p ON f.product_id IS NOT DISTINCT FROM p.product_id
 """
