@@ -5,8 +5,8 @@ pair: the smallest rank is searched, its boundary deleted, and the two neighbour
 refreshed. For the short words of natural text this beats a priority queue; words longer than
 ``SHORT`` symbols use one, with the same result.
 
-Each distinct word is encoded once per task and remembered. White space separates words and
-is dropped by these tokenizers, so a text's ids are its words' ids in order.
+A word is encoded once and remembered. White space separates words and is dropped by these
+tokenizers, so a text's ids are its words' ids in order.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ import hashlib
 import heapq
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -26,8 +28,11 @@ from starfold.llm.words import slices
 
 #: Longest word, in symbols, whose ranks are searched one by one.
 SHORT = 256
-#: Words remembered per task before starting anew, which bounds memory.
-REMEMBERED = 400_000
+#: Pieces, and words, remembered per process before starting anew, which bounds memory.
+REMEMBERED = 700_000
+
+#: Characters below this one are composed already and have lower-case forms of their own.
+PLAIN = "\u0180"
 
 _NONE = 1 << 60
 
@@ -94,18 +99,19 @@ class WordBpe:
                     heapq.heappush(queue, (self.ranks[pair], a, *pair))
         return [p for p in parts if p]
 
-    def encode_piece(self, piece: str) -> list[int]:
-        """Ids of a text, or of any part of it that is cut at white space."""
-        out: list[int] = []
-        for i, part in enumerate(self.between.split(piece)):
+    def encode_word(self, word: str) -> list[int]:
+        """Ids of one word, as the tokenizer's split pattern finds it."""
+        symbols = [self.symbols[b] for b in word.encode()]
+        symbols[-1] += self.end
+        return [self.ids[p] for p in self.merge(symbols)]
+
+    def split(self, piece: str) -> Iterator[str | int]:
+        """Normalized words of a text, or of any part of it cut at white space, and the ids of special tokens."""
+        for i, part in enumerate(self.between.split(piece) if "<" in piece else (piece,)):
             if i % 2:
-                out.append(self.special[part])
-                continue
-            for word in self.words.findall(self.normalize(part)) if part else ():
-                symbols = [self.symbols[b] for b in word.encode()]
-                symbols[-1] += self.end
-                out += [self.ids[p] for p in self.merge(symbols)]
-        return out
+                yield self.special[part]
+            elif part:
+                yield from self.words.findall(part.lower() if max(part) < PLAIN else self.normalize(part))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens of ``ids`` with a space between them, special tokens included."""
@@ -113,23 +119,34 @@ class WordBpe:
 
 
 class Remembered:
-    """Whole texts through a table of the pieces seen so far; ids are kept as decimal text."""
+    """Whole texts through tables of the pieces and words seen so far; ids are kept as decimal text."""
 
     def __init__(self, bpe: WordBpe) -> None:
         self.bpe = bpe
         self.ids: dict[str, str] = {}
+        self.words: dict[str | int, str] = {}
         self.texts: dict[str, str] = {}
 
+    def _piece(self, piece: str) -> str:
+        out = []
+        for word in self.bpe.split(piece):
+            ids = self.words.get(word)
+            if ids is None:
+                ids = self.words[word] = str(word) if isinstance(word, int) else " ".join(map(str, self.bpe.encode_word(word)))
+            out.append(ids)
+        return " ".join(out)
+
     def encode(self, text: str) -> list[str]:
         """Per piece that has tokens, its ids joined by spaces."""
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
+        for table in (self.ids, self.words):
+            if len(table) > REMEMBERED:
+                table.clear()
         known = self.ids
         out = []
         for piece in text.replace("\n", " ").split(" "):
             ids = known.get(piece)
             if ids is None:
-                ids = known[piece] = " ".join(map(str, self.bpe.encode_piece(piece)))
+                ids = known[piece] = self._piece(piece)
             if ids:
                 out.append(ids)
         return out
@@ -148,6 +165,12 @@ class Remembered:
         return " ".join(out)
 
 
+@lru_cache(maxsize=1)
+def remembered(definition: str) -> Remembered:
+    """The tables of this process for a tokenizer; later tasks of the same process go on with them."""
+    return Remembered(WordBpe(definition))
+
+
 def _definition(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
@@ -157,7 +180,7 @@ def _run(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, make,
     shared = docs.sparkSession.sparkContext.broadcast(_definition(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = Remembered(WordBpe(shared.value))
+        memory = remembered(shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = [make(memory, text or "") for text in part.column("text").to_pylist()]
@@ -177,7 +200,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def make(memory: Remembered, text: str) -> tuple:
         pieces = memory.encode(text)
-        return [int(i) for ids in pieces for i in ids.split(" ")], memory.decode(pieces)
+        return np.fromstring(" ".join(pieces), np.int32, sep=" "), memory.decode(pieces)
 
     return _run(docs, tokenizer_file, id_col, text_col, make, [("ids", pa.list_(pa.int32())), ("decoded", pa.string())], "ids array<int>, decoded string")
 
