@@ -25,9 +25,15 @@ def sales_amounts(qty: Column, unit_price: Column, discount_pct: Column) -> dict
     }
 
 
+def exact(c: Column) -> Column:
+    """``c`` as an exact decimal; an amount that does not fit stops the query instead of being left out."""
+    problem = F.raise_error(F.concat(F.lit(f"an amount does not fit {EXACT_MONEY}: "), c.cast("string")))
+    return F.coalesce(c.try_cast(EXACT_MONEY), F.when(c.isNotNull(), problem).cast(EXACT_MONEY))
+
+
 def exact_sum(c: Column) -> Column:
-    """Aggregate: decimal sum of ``c``; nulls (and non-finite values) skipped; 0 when empty."""
-    return F.coalesce(F.sum(c.try_cast(EXACT_MONEY)), F.lit(0).cast(EXACT_MONEY))
+    """Aggregate: exact decimal sum of ``c``; nulls are skipped; 0 when empty."""
+    return F.coalesce(F.sum(exact(c)), F.lit(0).cast(EXACT_MONEY))
 
 
 def to_cents(total: Column) -> Column:
@@ -42,7 +48,7 @@ def control_total(c: Column) -> Column:
 
 def exact_double_sum(c: Column) -> Column:
     """Aggregate: the exact decimal sum of ``c`` as a double (null when no value), independent of row order."""
-    return F.sum(c.try_cast(EXACT_MONEY)).cast("double")
+    return F.sum(exact(c)).cast("double")
 
 
 def exact_mean(c: Column) -> Column:

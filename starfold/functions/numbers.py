@@ -25,3 +25,16 @@ def coerce_numeric(c: Column) -> Column:
 def parse_grouped_number(c: Column, separator: str = ",") -> Column:
     """Remove every grouping ``separator`` from the text, then apply :func:`coerce_numeric`."""
     return coerce_numeric(F.replace(c.cast("string"), F.lit(separator), F.lit("")))
+
+
+def decimal_text(c: Column) -> Column:
+    """A double as plain decimal text without an exponent; it reads back as the same double."""
+    text = c.cast("string")
+    part = lambda k: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", k)
+    power = part(4).try_cast("int")
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(part(1), whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~text.contains("E"), text).when(power > 0, large).otherwise(small)

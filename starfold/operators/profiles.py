@@ -32,8 +32,3 @@ def reject_summary(tagged: DataFrame, reasons: Sequence[str], reason: str = "rej
         F.col("rejects").cast("bigint").alias("rejects"),
         (F.col("rejects") / F.col("_n")).cast("double").alias("share"),
     )
-
-
-def value_counts(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
-    """Distinct values of ``column`` (null is one value) with their row counts."""
-    return df.groupBy(F.col(column).alias(alias or column)).agg(F.count("*").alias("rows"))

@@ -39,12 +39,6 @@ def semi_join_known(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return df.join(right, df[key].eqNullSafe(right["_k"]), "left_semi")
 
 
-def anti_join_orphans(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` does not exist in ``dim`` (null-safe)."""
-    right = dim.select(F.col(key).alias("_k"))
-    return df.join(right, df[key].eqNullSafe(right["_k"]), "left_anti")
-
-
 def holds(rule: Column) -> Column:
     """Two-valued rule: a rule that evaluates to null counts as broken."""
     return F.coalesce(rule, F.lit(False))
@@ -61,8 +55,3 @@ def first_failed_rule(rules: Sequence[tuple[str, Column]]) -> Column:
 def allowed_values(c: Column, allowed: Iterable[str]) -> Column:
     """True when ``c`` is one of ``allowed``; null ``c`` gives false."""
     return holds(c.isin(list(allowed)))
-
-
-def split_by_reason(tagged: DataFrame, reason: str = "reject_reason") -> tuple[DataFrame, DataFrame]:
-    """(kept rows, rejected rows) of a tagged DataFrame: two filters on the reason column."""
-    return tagged.filter(F.col(reason).isNull()), tagged.filter(F.col(reason).isNotNull())

@@ -74,7 +74,7 @@ def warehouse_after_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     """
     run = _run(spark, base_dir)
     facts = read_table(spark, base_dir, "wh_sales")
-    facts = facts.unionByName(new_facts(facts, run.sales, broadcast_keys=None))
+    facts = facts.unionByName(new_facts(facts, run.sales))
     customers = upsert_rows(read_table(spark, base_dir, "wh_customer"), run.customers, "customer_id")
     products = upsert_rows(read_table(spark, base_dir, "wh_product"), run.products, "product_id")
     return facts, customers, products
@@ -219,14 +219,12 @@ def orders_known_refs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct orders whose customer or product does not exist, and which reference is missing."""
+    """Distinct orders whose customer or product does not exist, and which reference is missing; a null id always is."""
     run = _run(spark, base_dir)
     m = run.tagged
-    missing = (
-        F.when(~F.col("customer_found") & ~F.col("product_found"), F.lit("both"))
-        .when(~F.col("customer_found"), F.lit("customer"))
-        .when(~F.col("product_found"), F.lit("product"))
-    )
+    no_customer = ~F.col("customer_found") | F.col("customer_id").isNull()
+    no_product = ~F.col("product_found") | F.col("product_id").isNull()
+    missing = F.when(no_customer & no_product, F.lit("both")).when(no_customer, F.lit("customer")).when(no_product, F.lit("product"))
     return m.withColumn("missing", missing).filter(F.col("missing").isNotNull()).select(
         "order_id", "customer_id", "product_id", "missing"
     )
@@ -519,9 +517,9 @@ def write_validation_json(spark: SparkSession, base_dir: str) -> DataFrame:
 def etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """One whole run onto the existing warehouse; the validation record it wrote."""
     wh = _existing_warehouse(spark, base_dir, "etl")
-    read_optional(spark, base_dir, "raw_stores")
     o, c, p = _raw(spark, base_dir)
-    return runs.run_etl(spark, o, c, p, wh, new_work_dir(spark, "etl-out"), "run-1").validation
+    stores = read_optional(spark, base_dir, "raw_stores")
+    return runs.run_etl(spark, o, c, p, wh, new_work_dir(spark, "etl-out"), "run-1", stores).validation
 
 
 def idempotency_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -539,6 +537,24 @@ def etl_run_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.run_batches(spark, inputs, wh, new_work_dir(spark, "batches-out"))
 
 
+def weekly_batch_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reject files of all weekly batches, read back; fails if they differ from the batches' routed orders."""
+    wh = _existing_warehouse(spark, base_dir, "batch-rejects")
+    inputs = runs.batch_inputs(*_raw(spark, base_dir))
+    out = new_work_dir(spark, "batch-rejects-out")
+    runs.run_batches(spark, inputs, wh, out)
+    written = runs.read_batch_rejects(spark, out)
+    expected = inputs.tagged.filter(F.col("reject_reason").isNotNull()).select(*written.columns)
+    if not runs.same_rows(written, expected):
+        raise ValueError("a batch's reject file differs from its routed orders")
+    return written
+
+
+def stores_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The store list with canonical provinces, by the rule for customers."""
+    return retail.clean_stores(read_table(spark, base_dir, "raw_stores"))
+
+
 def etl_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The batch job stopped between a batch's dimension and fact writes, then resumed.
 

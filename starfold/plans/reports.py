@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.functions import control_total, exact_sum, to_cents
-from starfold.functions.amounts import EXACT_MONEY, exact_double_sum, exact_mean
+from starfold.functions.amounts import EXACT_MONEY, exact, exact_double_sum, exact_mean
 from starfold.operators.routing import mark_presence
 
 
@@ -28,7 +28,7 @@ def sales_by_province_month(facts: DataFrame, customers: DataFrame) -> DataFrame
     """
     per_customer = facts.groupBy("customer_id", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
         F.count("*").alias("orders"),
-        F.sum(F.col("qty").try_cast(EXACT_MONEY)).alias("qty"),
+        F.sum(exact(F.col("qty"))).alias("qty"),
         exact_sum(F.col("sales_amount")).alias("sales"),
     )
     dim = customers.select("customer_id", "province")

@@ -105,6 +105,11 @@ def clean_customers(raw_customers: DataFrame) -> DataFrame:
     return customer_columns(first).select(*CUSTOMER_TEXT_COLUMNS)
 
 
+def clean_stores(raw_stores: DataFrame) -> DataFrame:
+    """Every store row with its canonical province; the other columns are unchanged."""
+    return raw_stores.withColumn("province", canonicalize_values(F.col("province"), PROVINCE_ALIASES, UNKNOWN_PROVINCE))
+
+
 # ---------------------------------------------------------------- products
 
 

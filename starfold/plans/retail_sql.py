@@ -178,12 +178,16 @@ SELECT order_id, customer_id, product_id,
        CASE WHEN NOT cf AND NOT pf THEN 'both' WHEN NOT cf THEN 'customer' ELSE 'product' END AS missing
 FROM (
   SELECT o.*,
-         EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_id IS NOT DISTINCT FROM o.customer_id) AS cf,
-         EXISTS (SELECT 1 FROM clean_products p WHERE p.product_id IS NOT DISTINCT FROM o.product_id) AS pf
+         EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_id = o.customer_id) AS cf,
+         EXISTS (SELECT 1 FROM clean_products p WHERE p.product_id = o.product_id) AS pf
   FROM clean_orders_v o
 ) WHERE NOT cf OR NOT pf
 """
 
+STORES_BY_PROVINCE_SQL = f"""
+SELECT store_id, store_code, store_name, {_province('province')} AS province, opened_on FROM raw_stores
+"""
+
 NORMALIZE_STATUS_SQL = f"""
 SELECT order_id, src_seq, lower({_strip(_na('status'))}) AS status_norm FROM raw_orders
 """

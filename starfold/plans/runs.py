@@ -26,10 +26,10 @@ from starfold.operators.reconcile import reconcile
 from starfold.operators.routing import mark_presence
 from starfold.plans import retail
 from starfold.session import new_work_dir
-from starfold.sources.tables import VALIDATION
+from starfold.sources.tables import ORDER_REJECTS, VALIDATION
 from starfold.warehouse import versions
-from starfold.warehouse.outputs import read_validation_json, write_rejects_csv, write_validation_json
-from starfold.warehouse.store import DIMENSIONS, Warehouse
+from starfold.warehouse.outputs import read_rejects_csv, read_validation_json, write_rejects_csv, write_validation_json
+from starfold.warehouse.store import DIMENSIONS, FACT_REQUIRED, Warehouse
 
 
 def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -69,8 +69,14 @@ def run_etl(
     wh: Warehouse,
     out_dir: str,
     load_name: str,
+    raw_stores: DataFrame | None = None,
 ) -> RunResult:
-    """One whole run over one extract; returns the validation record as read back from its file."""
+    """One whole run over one extract; returns the validation record as read back from its file.
+
+    Stores, when delivered, are cleaned and written to ``out_dir/stores``; no other table refers to them.
+    """
+    if raw_stores is not None:
+        retail.clean_stores(raw_stores).write.mode("errorifexists").parquet(versions.next_version(spark, f"{out_dir}/stores"))
     run = retail.transform(raw_orders, raw_customers, raw_products)
     tagged = materialize(run.tagged, new_work_dir(spark, "tagged"))
     sales, rejects = retail.sales_from_tagged(tagged), retail.rejects_from_tagged(tagged)
@@ -270,7 +276,7 @@ def _run_span(
 
     sales = retail.with_amounts(tagged.filter(F.col("reject_reason").isNull()))
     sales = sales.select(*retail.SALES_COLUMNS, "batch_id")
-    earliest = keep_first(sales, "order_id", ["batch_id"])
+    earliest = keep_first(sales.dropna(subset=list(FACT_REQUIRED)), "order_id", ["batch_id"])
     wh.insert_facts(earliest, name, partition_by="batch_id")
 
     facts = wh.read("fact_sales", with_load=True)
@@ -334,6 +340,15 @@ def batch_records(sales: DataFrame, facts: DataFrame, span: list[int]) -> DataFr
     return rec.withColumn("status", F.when(ok, F.lit("PASS")).otherwise(F.lit("FAIL")))
 
 
+def read_batch_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every order rejected by a batch, with its ``batch_id``, from the reject files under ``out_dir``."""
+    base = f"{out_dir}/rejects"
+    rows = spark.createDataFrame([], ORDER_REJECTS).select(F.lit(0).cast("bigint").alias("batch_id"), "*")
+    for name in versions.child_names(spark, base, "batches-"):
+        rows = rows.unionByName(read_rejects_csv(spark, f"{base}/{name}").withColumn("batch_id", F.col("batch_id").cast("bigint")))
+    return rows
+
+
 def read_batch_validations(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest validation record of every batch written under ``out_dir``, one row per batch.
 

@@ -40,6 +40,19 @@ class CsvExtract:
     malformed: DataFrame
 
 
+def header_fields(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> list[T.StructField]:
+    """The fields of ``schema`` in the order of the files' header; other columns of the files are text.
+
+    The order is taken from one file; reading stops at any file whose header differs from it.
+    """
+    names = spark.read.options(**CSV_DIALECT).csv(list(paths) if not isinstance(paths, str) else paths).columns
+    missing = [f.name for f in schema.fields if f.name not in names]
+    if missing:
+        raise ValueError(f"the header lacks {', '.join(missing)}; it has {', '.join(names)}")
+    known = {f.name: f for f in schema.fields}
+    return [known.get(n, T.StructField(n, T.StringType())) for n in names]
+
+
 def read_csv_extract(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -50,6 +63,8 @@ def read_csv_extract(
 ) -> CsvExtract:
     """Read CSV files with ``schema`` (no inference); NA tokens in string columns become null.
 
+    Columns are matched by the names in the header, which all files must share.
+
     The parsed extract is written once as Parquet to ``work_dir`` (a fresh
     folder under the checkpoint folder by default) and both results read from
     it, so the text is parsed exactly once and later stages read columns.
@@ -59,12 +74,13 @@ def read_csv_extract(
     are read whole, so it follows the lines of each file), for extracts that do
     not carry their own delivery order.
     """
-    read_schema = T.StructType(list(schema.fields) + [T.StructField(MALFORMED, T.StringType(), True)])
+    read_schema = T.StructType([*header_fields(spark, paths, schema), T.StructField(MALFORMED, T.StringType(), True)])
     df = (
         spark.read.schema(read_schema)
         .options(**CSV_DIALECT)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", "false")
         .option("columnNameOfCorruptRecord", MALFORMED)
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
@@ -92,6 +108,6 @@ def read_csv_extract(
     return CsvExtract(rows, malformed)
 
 
-def write_csv_extract(df: DataFrame, path: str, files: int) -> None:
-    """Write ``df`` as ``files`` headered CSV files in the extract dialect (null as an empty field)."""
-    df.repartition(files).write.mode("errorifexists").options(**CSV_DIALECT).option("nullValue", "").csv(path)
+def write_csv_extract(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headered CSV files in the extract dialect (null as an empty field), one per partition."""
+    df.write.mode("errorifexists").options(**CSV_DIALECT).option("nullValue", "").csv(path)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starfold.functions import parse_grouped_number
+
 # Timestamps keep their microseconds (Spark's default JSON format stops at milliseconds).
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -51,6 +53,13 @@ def flatten_struct(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*[_field(p).alias(sep.join(p)) for p in _leaves(df.schema)])
 
 
+def flat_products(records: DataFrame) -> DataFrame:
+    """Product records as read from JSON, flattened, with the list price parsed whether it came as number or text."""
+    flat = flatten_struct(records, "_")
+    price = parse_grouped_number(F.col("pricing_price"))
+    return flat.select("product_id", "product_name", "category_name", price.alias("price"), "src_seq")
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON Lines files (nested objects kept, null fields omitted)."""
     df.write.mode("errorifexists").option("timestampFormat", TIMESTAMP_FORMAT).json(path)

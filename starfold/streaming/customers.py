@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starfold.plans import retail
-from starfold.streaming.orders import consume
+from starfold.streaming.orders import consume, stream_identity
 from starfold.sources.tables import CUSTOMER_TEXT_COLUMNS
 from starfold.warehouse import versions
 from starfold.warehouse.store import Warehouse
@@ -34,12 +34,13 @@ def latest_customers(customers: DataFrame) -> DataFrame:
 class DimensionUpserter:
     """``foreachBatch`` handler upserting each micro-batch's latest rows into a dimension."""
 
-    def __init__(self, warehouse: Warehouse, table: str = "dim_customer"):
+    def __init__(self, warehouse: Warehouse, table: str = "dim_customer", stream_id: str = ""):
         self.warehouse = warehouse
+        self.stream_id = stream_id
         self.table = table
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        marker = f"{self.warehouse.root}/_stream/{self.table}-epoch={epoch_id:012d}.done"
+        marker = f"{self.warehouse.root}/_stream/{self.table}-epoch={self.stream_id}{epoch_id:012d}.done"
         if versions.path_exists(batch.sparkSession, marker):
             consume(batch)
             return
@@ -54,7 +55,7 @@ def start_customer_upsert(
     writer = (
         latest_customers(customers)
         .writeStream.outputMode("update")
-        .foreachBatch(DimensionUpserter(warehouse))
+        .foreachBatch(DimensionUpserter(warehouse, stream_id=stream_identity(customers.sparkSession, checkpoint)))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

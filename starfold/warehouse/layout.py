@@ -1,21 +1,16 @@
 """Row layout for writes partitioned by a column (one folder per value).
 
-A partitioned write makes every task write one file for every value it holds,
-so without a layout the file count grows as tasks times values. Shuffling on
-(value, hash bucket of a key) first places each value in ``files_per_value``
-buckets spread over as many tasks: no task holds a whole value, and each value
-ends up in a bounded number of files.
+A partitioned write makes every task write one file for every value it holds, so without a
+layout the file count grows as tasks times values. Rebalancing on the column brings each
+value's rows together first; adaptive execution then splits large values over more tasks and
+joins small ones, so the number of files follows the amount of data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-FILES_PER_VALUE = 4
 
-
-def for_partitioned_write(df: DataFrame, column: str, key: str, files_per_value: int = FILES_PER_VALUE) -> DataFrame:
-    """``df`` shuffled on (``column``, bucket of ``key``), ready for ``partitionBy(column)``."""
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(files_per_value))
-    return df.repartition(F.col(column), bucket)
+def for_partitioned_write(df: DataFrame, column: str) -> DataFrame:
+    """``df`` rebalanced on ``column``, ready for ``partitionBy(column)``."""
+    return df.hint("rebalance", column)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.functions import format_date
+from starfold.functions.numbers import decimal_text
 from starfold.sources.tables import ORDER_REJECTS, VALIDATION
 from starfold.warehouse import layout, versions
 
@@ -37,10 +38,11 @@ def write_rejects_csv(rejects: DataFrame, path: str, partition_by: str | None =
 
     ``partition_by`` writes one sub-folder per value of that column (a batch id).
     """
-    out = rejects.withColumn("order_date", format_date(F.col("order_date")))
+    numbers = [f.name for f in rejects.schema.fields if f.dataType.simpleString() == "double"]
+    out = rejects.withColumns({"order_date": format_date(F.col("order_date"))} | {c: decimal_text(F.col(c)) for c in numbers})
     target = versions.next_version(rejects.sparkSession, path)
     if partition_by:
-        out = layout.for_partitioned_write(out, partition_by, "order_id")
+        out = layout.for_partitioned_write(out, partition_by)
     writer = out.write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -44,12 +44,6 @@ TABLE_KEYS: dict[str, str] = {"dim_customer": "customer_id", "dim_product": "pro
 FACT_REQUIRED: tuple[str, ...] = ("customer_id", "product_id")
 DIMENSIONS: tuple[str, ...] = ("dim_customer", "dim_product")
 
-# Largest number of incoming keys shipped to every executor when checking which
-# of them are already loaded (about 30-40 MB of hashed order ids); above it the
-# check is a shuffle join instead.
-DEFAULT_BROADCAST_KEYS = 500_000
-
-
 class Warehouse:
     """Dimensions and facts of one warehouse root folder."""
 
@@ -57,12 +51,10 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
         base: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.broadcast_keys = broadcast_keys
         self.base = dict(base or {})
 
     # ------------------------------------------------------------ layout
@@ -123,7 +115,7 @@ class Warehouse:
         else:
             path = versions.next_version(self.spark, self.table_dir(name))
         if partition_by:
-            df = layout.for_partitioned_write(df, partition_by, TABLE_KEYS[name])
+            df = layout.for_partitioned_write(df, partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -145,12 +137,6 @@ class Warehouse:
         if not self.exists(name):
             self._write_new(name, df, load_name="0-seed")
 
-    def seed_all(self, customers: DataFrame, products: DataFrame, facts: DataFrame) -> "Warehouse":
-        self.seed("dim_customer", customers)
-        self.seed("dim_product", products)
-        self.seed("fact_sales", facts)
-        return self
-
     def row_counts(self) -> DataFrame:
         parts = [self.read(n).select(F.lit(n).alias("table_name")) for n in TABLE_SCHEMAS]
         union = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -169,18 +155,16 @@ class Warehouse:
         return self._write_new(name, merged)
 
     def insert_facts(self, incoming: DataFrame, load_name: str, partition_by: str | None = None) -> str:
-        """Append facts whose key is not loaded yet as load ``load_name``; returns its folder.
+        """Append facts whose key is not loaded yet; returns the folder written.
 
-        A load name that is already committed is not applied again, so a
-        restarted batch cannot add its facts twice. ``partition_by`` names a
-        column of ``incoming`` that splits the load into sub-folders (a batch id).
+        The folder is named after ``load_name``. A name used before gets a folder of its own:
+        only the keys decide what is new, so repeating a load adds nothing and a load under a
+        reused name loses nothing. ``partition_by`` names a column of ``incoming`` that
+        splits the load into sub-folders (a batch id).
         """
-        folder, done = versions.attempt_folder(self.spark, self.table_dir("fact_sales"), f"load={load_name}")
-        if done:
-            return folder
-        fresh = new_facts(self.read("fact_sales"), incoming, broadcast_keys=self.broadcast_keys)
-        attempt = folder.rsplit("/load=", 1)[1]
-        return self._write_new("fact_sales", fresh, load_name=attempt, partition_by=partition_by)
+        fresh = new_facts(self.read("fact_sales"), incoming)
+        folder = versions.fresh_folder(self.spark, self.table_dir("fact_sales"), f"load={load_name}")
+        return self._write_new("fact_sales", fresh, load_name=folder.rsplit("/load=", 1)[1], partition_by=partition_by)
 
     # ------------------------------------------------------------ batch ledger
 
@@ -201,9 +185,6 @@ class Warehouse:
         versions.touch(self.spark, tmp, "\n".join(str(b) for b in ids))
         versions.rename(self.spark, tmp, final)
 
-    def mark_batch_done(self, batch_id: int) -> None:
-        self.mark_batches_done([batch_id])
-
     def done_batches(self) -> list[int]:
         """Every batch recorded as complete."""
         ledger = f"{self.root}/_ledger"
@@ -222,27 +203,16 @@ def upsert_rows(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def new_facts(
-    existing: DataFrame,
-    incoming: DataFrame,
-    key: str = "order_id",
-    required: Sequence[str] = FACT_REQUIRED,
-    broadcast_keys: int | None = DEFAULT_BROADCAST_KEYS,
+    existing: DataFrame, incoming: DataFrame, key: str = "order_id", required: Sequence[str] = FACT_REQUIRED
 ) -> DataFrame:
     """Incoming rows with all ``required`` columns set and a key not present in ``existing``.
 
-    The existing fact table can be far larger than a run's facts, and a left
-    anti join cannot broadcast its left side. So when the incoming keys are few
-    enough (counted, and at most ``broadcast_keys``), the existing table is first
-    reduced map-side to the keys that collide with the batch by a broadcast
-    semi join, and only that small set takes part in the anti join. Otherwise,
-    or with ``broadcast_keys=None`` (no counting job), both sides are shuffled on
-    the key and adaptive execution picks the join at run time.
+    The existing table is first reduced to the keys that are incoming, a join in which Spark
+    can broadcast the incoming keys when they are small; a left anti join alone would always
+    shuffle the whole fact table's keys.
     """
-    candidates = incoming
-    for c in required:
-        candidates = candidates.filter(F.col(c).isNotNull())
+    candidates = incoming.dropna(subset=list(required))
     keys = candidates.select(F.col(key).alias("_k"))
     loaded = existing.select(F.col(key).alias("_k"))
-    if broadcast_keys is not None and keys.count() <= broadcast_keys:
-        loaded = loaded.join(F.broadcast(keys), loaded["_k"].eqNullSafe(keys["_k"]), "left_semi")
+    loaded = loaded.join(keys, loaded["_k"].eqNullSafe(keys["_k"]), "left_semi")
     return candidates.join(loaded, candidates[key].eqNullSafe(loaded["_k"]), "left_anti")

@@ -131,6 +131,12 @@ def attempt_folder(spark: SparkSession, base: str, name: str) -> tuple[str, bool
     return f"{base}/{name if not attempts else f'{name}.retry{len(attempts)}'}", False
 
 
+def fresh_folder(spark: SparkSession, base: str, name: str) -> str:
+    """A folder for ``name`` under ``base`` that no earlier write has used, committed or not."""
+    used = [n for n in child_names(spark, base, name) if n == name or n.startswith(f"{name}.retry")]
+    return f"{base}/{name if not used else f'{name}.retry{len(used)}'}"
+
+
 def committed_attempts(spark: SparkSession, base: str, prefix: str) -> list[tuple[str, str]]:
     """(name, folder) of the committed attempt of every name under ``base`` starting with ``prefix``, sorted."""
     seen, out = set(), []

@@ -62,7 +62,7 @@ def test_insert_if_absent(spark):
 
 
 def test_insert_without_broadcast_gives_the_same_rows(spark):
-    wh = Warehouse(spark, new_work_dir(spark, "t-insert-shuffle"), broadcast_keys=0)
+    wh = Warehouse(spark, new_work_dir(spark, "t-insert-shuffle"))
     wh.seed("fact_sales", spark.createDataFrame([fact("O1")], FACT_SALES))
     wh.insert_facts(spark.createDataFrame([fact("O1", 5.0), fact("O2")], FACT_SALES), "a")
     assert sorted(r.order_id for r in wh.read("fact_sales").collect()) == ["O1", "O2"]
