@@ -210,7 +210,7 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if re.match(r"[a-z0-9+]+:", uri) else f"file://{uri}")
 
 
-def _written(folder: str):
+def _written(folder: str, package_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = file_system(folder)
         names, counts = [], []
@@ -223,7 +223,7 @@ def _written(folder: str):
                 page_id, url, payload, refers_to = page
                 package.add(str(page_id), record(page_id, url, (payload or "").encode("utf-8", "surrogatepass"), refers_to))
                 n += 1
-                if package.at >= PACKAGE_BYTES:
+                if package.at >= package_bytes:
                     package.close()
                     counts.append(n)
                     package = None
@@ -247,7 +247,8 @@ def first_copies(pages: DataFrame, id_col: str, html_col: str, least_bytes: int
 
 
 def write_archive(
-    pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_bytes: int = 0
+    pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_bytes: int = 0,
+    package_bytes: int = PACKAGE_BYTES,
 ) -> DataFrame:
     """Write every row of ``pages`` as a WARC record into packages under ``folder``; (package, records) written.
 
@@ -263,7 +264,7 @@ def write_archive(
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     same = (F.col("id") == F.col("page")) & (F.sha1(F.col("payload").cast("binary")) == F.col("digest"))
     records = rows.join(copies, same, "left").select("id", "url", "payload", "refers_to")
-    return records.mapInArrow(_written(folder), "package string, records long").checkpoint()
+    return records.mapInArrow(_written(folder, package_bytes), "package string, records long").checkpoint()
 
 
 def _read_back(folder: str, id_type: pa.DataType):
