@@ -22,6 +22,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from starfold.session import checkpoint_root, new_work_dir
 
 MAGIC = b"RPTK"
 #: Ids after which a task closes its shard; a longer document is not cut.
-SHARD_IDS = 4_000_000
+SHARD_IDS = 2_000_000
 #: Pairs replaced in one round, rounds at most, and the part a round must save to go on.
 ROUND_PAIRS = 1024
 ROUNDS = 8
@@ -46,6 +47,9 @@ SYMBOLS = 1 << 16
 #: Pieces of text remembered per process before starting anew, which bounds memory.
 REMEMBERED = 700_000
 
+#: Pieces given to the library at once; its results take far more memory than their ids.
+LEARNT_AT_ONCE = 10_000
+
 _BUCKET_BITS = 20
 #: A space inside or at the end of a run of white space, where a text cannot be cut.
 _WIDE = re.compile(r"\s (?:\s|\Z)")
@@ -69,7 +73,9 @@ class IdEncoder:
         self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16)
 
     def _learn(self, pieces: list[str]) -> None:
-        new = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        new: list[list[int]] = []
+        for i in range(0, len(pieces), LEARNT_AT_ONCE):
+            new += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[i : i + LEARNT_AT_ONCE], add_special_tokens=False)]
         sizes = np.fromiter(map(len, new), np.int64, len(new))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
@@ -86,9 +92,11 @@ class IdEncoder:
             own = [text] if _WIDE.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
             pieces += own
             counts.append(len(own))
-        if missing := [p for p in dict.fromkeys(pieces) if p not in self.known]:
-            self._learn(missing)
-        codes = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        codes = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        if len(new := np.flatnonzero(codes < 0)):
+            missing = [pieces[i] for i in new.tolist()]
+            self._learn(list(dict.fromkeys(missing)))
+            codes[new] = [self.known[p] for p in missing]
         sizes = self.sizes[codes]
         ends = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(counts)]]
         return self.ids[ragged(self.starts[codes], sizes)], np.diff(ends)
@@ -110,9 +118,8 @@ def frequent_pairs(seq: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     keys = (left << np.uint32(16)) | right
     bucket = (keys * np.uint32(2654435769)) >> np.uint32(32 - _BUCKET_BITS)
     counts = np.bincount(bucket, minlength=1 << _BUCKET_BITS)
-    full = np.zeros(1 << _BUCKET_BITS, bool)
-    top = np.argpartition(counts, -2 * most)[-2 * most :]
-    full[top[counts[top] > 3]] = True
+    levels = np.bincount(np.minimum(counts, 1 << 16))[::-1].cumsum()[::-1]
+    full = counts >= max(4, int(np.argmax(np.r_[levels, 0] <= 2 * most)))
     at = np.flatnonzero(full[bucket])
     pairs, number, n = np.unique(keys[at], return_inverse=True, return_counts=True)
     side = np.zeros(SYMBOLS, np.int8)
