@@ -23,15 +23,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.llm.simhash import join_roots
 from starfold.llm.words import WordTable, mixed, slices, sums, window_hashes, word_table
 
 #: Bounds on the labelled documents, and on the bytes of their texts, that the field is fitted on.
-SAMPLE_ROWS = 20_000
-SAMPLE_BYTES = 32 << 20
+SAMPLE_ROWS = 5_000
+SAMPLE_BYTES = 12 << 20
 #: Of the documents with a marked stem, at least this share is toxic, and their number is above
 #: what chance gives by at least so many standard deviations.
 LEAST_SHARE = 0.5
@@ -284,10 +284,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     """
     marks = labelled.where(F.col("toxic").isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max("toxic").cast("int").alias("_toxic"))
     known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).join(marks, "_id")
-    picked = known.orderBy(F.xxhash64("_id"), "_id").select("_text", "_toxic", F.octet_length("_text").alias("_size")).limit(SAMPLE_ROWS)
-    sample = picked.toArrow().combine_chunks()
-    within = np.cumsum(sample.column("_size").fill_null(0).to_numpy().astype(np.int64)) <= SAMPLE_BYTES
-    sample = sample.filter(pa.array(within))
+    order = [F.xxhash64("_id"), F.col("_id")]
+    picked = known.orderBy(*order).limit(SAMPLE_ROWS)
+    read = F.sum(F.coalesce(F.octet_length("_text"), F.lit(0)).cast("long")).over(Window.orderBy(*order))
+    sample = picked.withColumn("_read", read).where(F.col("_read") <= SAMPLE_BYTES).select("_text", "_toxic").toArrow().combine_chunks()
     field = fit_field(sample.column("_text").combine_chunks(), sample.column("_toxic").to_numpy().astype(np.int64)) if sample.num_rows else ChainField({}, -20.0, np.zeros((2, 2)), np.array([-9.0, 0.0, 0.0]))
     kind = docs.schema[id_col].dataType.simpleString()
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
