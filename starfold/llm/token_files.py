@@ -45,7 +45,7 @@ LEAST_GAIN = 0.03
 #: Symbols are 16-bit numbers.
 SYMBOLS = 1 << 16
 #: Pieces of text remembered per process before starting anew, which bounds memory.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 
 #: Pieces given to the library at once; its results take far more memory than their ids.
 LEARNT_AT_ONCE = 10_000

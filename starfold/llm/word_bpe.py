@@ -29,7 +29,7 @@ from starfold.llm.words import slices
 #: Longest word, in symbols, whose ranks are searched one by one.
 SHORT = 256
 #: Pieces, and words, remembered per process before starting anew, which bounds memory.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 
 #: Characters below this one are composed already and have lower-case forms of their own.
 PLAIN = "\u0180"
