@@ -16,9 +16,11 @@ are written side by side. Only files that a finished task reports are read.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -26,12 +28,14 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starfold.llm.web_archive import file_system
+from starfold.llm.word_bpe import byte_symbols
 from starfold.llm.words import slices
 from starfold.session import checkpoint_root, new_work_dir
 
@@ -44,15 +48,21 @@ ROUNDS = 8
 LEAST_GAIN = 0.03
 #: Symbols are 16-bit numbers.
 SYMBOLS = 1 << 16
-#: Pieces of text remembered per process before starting anew, which bounds memory.
-REMEMBERED = 300_000
+#: Words remembered per process before starting anew, which bounds memory.
+REMEMBERED = 400_000
 
-#: Pieces given to the library at once; its results take far more memory than their ids.
-LEARNT_AT_ONCE = 10_000
+
+def word_pattern(letters: str, digits: str, spaces: str) -> str:
+    """How byte-level tokenizers split a text into words; no token spans two of them."""
+    return rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+
+
+WORDS = regex.compile(word_pattern(r"\p{L}", r"\p{N}", r"\p{White_Space}"))
+#: The same for texts without characters from U+0250 on, which the standard library splits faster.
+LATIN_WORDS = re.compile(word_pattern(r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"))
+_BEYOND_LATIN = re.compile(r"[^\0-\u024f]")
 
 _BUCKET_BITS = 20
-#: A space inside or at the end of a run of white space, where a text cannot be cut.
-_WIDE = re.compile(r"\s (?:\s|\Z)")
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -62,34 +72,61 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class IdEncoder:
-    """Encodes texts with the tokenizers library, each distinct space-led word once."""
+    """Encodes texts with the tokenizers library, whose model sees each distinct word once.
+
+    The library's whole-text calls spend most of their time on splitting and on offsets, so
+    texts are split here and only new words go to its model.
+    """
 
     def __init__(self, definition: str) -> None:
+        spec = json.loads(definition)
+        split = spec["pre_tokenizer"] or {}
+        if spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
+            raise ValueError("this tokenizer file is not a plain byte-level one")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.added = [t["content"] for t in spec["added_tokens"]]
+        self.symbols = dict(enumerate(byte_symbols()))
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16)
 
+    def _has_added(self, text: str) -> bool:
+        return any(token in text for token in self.added)
+
+    def _split(self, text: str) -> list[str]:
+        """The words of a text; a text that holds an added token stays whole."""
+        if self._has_added(text):
+            return [text]
+        return (WORDS if _BEYOND_LATIN.search(text) else LATIN_WORDS).findall(text)
+
+    def _new_ids(self, piece: str) -> list[int]:
+        if self._has_added(piece):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))]
+
     def _learn(self, pieces: list[str]) -> None:
-        new: list[list[int]] = []
-        for i in range(0, len(pieces), LEARNT_AT_ONCE):
-            new += [e.ids for e in self.tokenizer.encode_batch_fast(pieces[i : i + LEARNT_AT_ONCE], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
+        ids, sizes = array("H"), array("q")
+        for piece in pieces:
+            new = self._new_ids(piece)
+            ids.extend(new)
+            sizes.append(len(new))
+        sizes = np.frombuffer(sizes, np.int64)
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
         self.sizes = np.r_[self.sizes, sizes]
-        self.ids = np.r_[self.ids, np.fromiter((i for ids in new for i in ids), np.uint16, int(sizes.sum()))]
+        self.ids = np.r_[self.ids, np.frombuffer(ids, np.uint16)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts, ids per text). A text is cut before single spaces, where no token spans the cut."""
+        """(ids of all texts, ids per text)."""
         if len(self.known) > REMEMBERED:
             self._forget()
         pieces: list[str] = []
         counts = []
         for text in texts:
-            own = [text] if _WIDE.search(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+            own = self._split(text)
             pieces += own
             counts.append(len(own))
         codes = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
