@@ -1,6 +1,6 @@
 """Change detection across repeated deliveries of the same key.
 
-Both functions aggregate in two grouped steps, (key, values) then key, so the
+The summaries aggregate in two grouped steps, (key, values) then key, so the
 number of rows per key never has to fit in one task: the first step collapses
 exact repeats map-side, and the second only sees one row per distinct version.
 A field "changed" when it takes more than one value among a key's rows, where
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,21 @@ def resend_changes(raw: DataFrame, key: str, fields: Sequence[str], order: Seque
     return summary.filter(F.col("deliveries") > 1).select(
         key, F.col("deliveries").cast("bigint"), F.col("versions").cast("bigint"), "changed_fields"
     )
+
+
+def value_periods(df: DataFrame, key: str, fields: Sequence[str], time: str, seq: str) -> DataFrame:
+    """One row per period in which a key's ``fields`` stayed the same, with ``valid_from`` and ``valid_to``.
+
+    Of a key's rows with one ``time``, the one with the largest ``seq`` counts. A return to
+    earlier values is a new period; nulls equal each other, and all null keys are one key. The
+    last period has no ``valid_to``. Rows are reduced to one per key and time before the shuffle,
+    so a key's window holds as many rows as it has delivery times.
+    """
+    latest = df.groupBy(key, time).agg(F.max(F.struct(seq, *fields)).alias("_row"))
+    values = F.struct(*[F.col(f"_row.{f}").alias(f) for f in fields])
+    rows = latest.select(key, F.col(time).alias("valid_from"), values.alias("_values"))
+    in_order = Window.partitionBy(key).orderBy("valid_from")
+    starts = rows.withColumn("_before", F.lag("_values").over(in_order)).filter(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_values"))
+    )
+    return starts.select(key, "_values.*", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))

@@ -550,6 +550,32 @@ def weekly_batch_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return written
 
 
+def recycle_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts added after the weekly runs from rejects whose customer or product arrived in a later extract."""
+    wh = _existing_warehouse(spark, base_dir, "recycle")
+    orders, customers, products = _raw(spark, base_dir)
+    out = new_work_dir(spark, "recycle-out")
+    runs.run_batches(spark, runs.batch_inputs(orders, customers, products), wh, out)
+    return runs.recycle_rejects(runs.read_batch_rejects(spark, out), customers, products, wh, "recycled")
+
+
+def correct_loaded_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table after one run's load, rewritten to follow the latest delivery of every order."""
+    wh = _existing_warehouse(spark, base_dir, "correct")
+    run = _run(spark, base_dir)
+    sales = runs.materialize(run.sales, new_work_dir(spark, "sales"))
+    runs.load_star_schema(wh, run.customers, run.products, sales, "run-1")
+    raw_orders = read_table(spark, base_dir, "raw_orders")
+    wh.rewrite_facts(runs.corrected_facts(wh.read("fact_sales"), raw_orders, run.customers, run.products))
+    return wh.read("fact_sales")
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's names, provinces and emails over time, which the overwriting dimension loses."""
+    cleaned = retail.customer_columns(retail.null_customer_tokens(read_table(spark, base_dir, "raw_customers")))
+    return changes.value_periods(cleaned, "customer_id", ["name", "province", "email"], "ingested_at", "src_seq")
+
+
 def stores_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
     """The store list with canonical provinces, by the rule for customers."""
     return retail.clean_stores(read_table(spark, base_dir, "raw_stores"))
@@ -605,6 +631,12 @@ def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_order_summary(facts)
 
 
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, after one run's load."""
+    facts, _, _ = warehouse_after_run(spark, base_dir)
+    return reports.customer_retention(facts)
+
+
 def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product in the loaded facts: orders, quantity, net sales, average and list price."""
     facts, _, products = warehouse_after_run(spark, base_dir)

@@ -108,3 +108,23 @@ def warehouse_orphan_facts(facts: DataFrame, customers: DataFrame, products: Dat
     return marked.withColumn("missing", missing).filter(F.col("missing").isNotNull()).select(
         "order_id", "customer_id", "product_id", "missing"
     )
+
+
+def customer_retention(facts: DataFrame) -> DataFrame:
+    """Buying customers, orders and net sales per month of first purchase and months since then.
+
+    ``cohort`` is the month (``yyyy-MM``) of a customer's earliest order and ``months_since``
+    counts calendar months. Facts are first reduced to one row per customer and month. Undated
+    facts count under a null ``months_since``.
+    """
+    month = F.trunc("order_date", "month")
+    monthly = facts.groupBy("customer_id", month.alias("month")).agg(
+        F.count("*").alias("orders"), exact_sum(F.col("sales_amount")).alias("sales")
+    )
+    first = monthly.withColumn("first", F.min("month").over(Window.partitionBy("customer_id")))
+    since = (F.year("month") - F.year("first")) * 12 + F.month("month") - F.month("first")
+    return first.groupBy(F.date_format("first", "yyyy-MM").alias("cohort"), since.alias("months_since")).agg(
+        F.count("*").alias("customers"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("sales").cast("double").alias("sales"),
+    )

@@ -23,13 +23,13 @@ from starfold.functions import control_total, exact_sum, to_cents
 from starfold.functions.amounts import EXACT_MONEY
 from starfold.operators.dedupe import keep_first, keep_latest
 from starfold.operators.reconcile import reconcile
-from starfold.operators.routing import mark_presence
+from starfold.operators.routing import mark_presence, semi_join_known
 from starfold.plans import retail
 from starfold.session import new_work_dir
 from starfold.sources.tables import ORDER_REJECTS, VALIDATION
 from starfold.warehouse import versions
 from starfold.warehouse.outputs import read_rejects_csv, read_validation_json, write_rejects_csv, write_validation_json
-from starfold.warehouse.store import DIMENSIONS, FACT_REQUIRED, Warehouse
+from starfold.warehouse.store import DIMENSIONS, FACT_REQUIRED, Warehouse, new_facts
 
 
 def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -365,3 +365,44 @@ def read_batch_validations(spark: SparkSession, out_dir: str) -> DataFrame:
         "_written", F.col("_metadata.file_modification_time")
     )
     return keep_latest(records, "batch_id", ["_written"]).drop("_written")
+
+
+# ---------------------------------------------------------------- repairs after a load
+
+
+def corrected_facts(facts: DataFrame, raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact table brought in line with the latest delivery of each order.
+
+    A latest row that passes every rule and names its customer and product replaces the fact; one
+    whose known status is no longer a sale removes it. Any other failing row is a faulty
+    delivery and changes nothing, and no order is added.
+    """
+    latest = keep_latest(retail.null_order_tokens(raw_orders), "order_id", retail.DELIVERY_ORDER)
+    typed = retail.order_columns(latest).withColumn("valid", retail.fields_valid())
+    tagged = retail.with_amounts(retail.tag_reject_reason(typed, customers, products))
+    sale = F.col("reject_reason").isNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+    withdrawn = F.col("reject_reason").eqNullSafe("status_not_paid_or_completed") & F.col("status").isNotNull()
+    news = tagged.filter(sale | withdrawn).select(
+        F.col("order_id").alias("_id"), sale.alias("_sale"), F.struct(*facts.columns).alias("_new")
+    )
+    joined = facts.join(news, facts["order_id"].eqNullSafe(news["_id"]), "left")
+    return joined.filter(F.coalesce("_sale", F.lit(True))).select(
+        *[F.when(F.col("_sale"), F.col(f"_new.{c}")).otherwise(facts[c]).alias(c) for c in facts.columns]
+    )
+
+
+def recycle_rejects(rejects: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, wh: Warehouse, load_name: str) -> DataFrame:
+    """Load rejected orders whose missing customer or product has been delivered since; returns the facts added.
+
+    ``rejects`` carries the ``batch_id`` that rejected each order. Only unknown references are
+    retried; of an order's loadable rejects the one of the earliest batch counts.
+    """
+    waiting = rejects.filter(F.col("reject_reason").isin("unknown_customer", "unknown_product"))
+    found = waiting.dropna(subset=["customer_id", "product_id"])
+    found = semi_join_known(found, retail.null_customer_tokens(raw_customers), "customer_id")
+    found = semi_join_known(found, raw_products, "product_id")
+    first = retail.with_amounts(keep_first(found, "order_id", ["batch_id"]))
+    fresh = new_facts(wh.read("fact_sales"), first).select("batch_id", "reject_reason", *retail.SALES_COLUMNS)
+    added = materialize(fresh, new_work_dir(wh.spark, "recycled"))
+    wh.insert_facts(added, load_name)
+    return added

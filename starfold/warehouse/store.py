@@ -5,6 +5,7 @@ Layout under the warehouse root::
     dim_customer/v=00000001/ ...   one full snapshot per upsert; newest committed wins
     dim_product/v=00000001/ ...
     fact_sales/load=<name>/ ...    one folder per append; the table is every committed load
+    fact_sales/v=00000001/load=... a rewritten table and its later appends; newest committed wins
     _ledger/batches-<ids>.done     marker written after a span of batches fully loaded
 
 Existing tables can be attached in place as the warehouse's base (``base``):
@@ -19,8 +20,10 @@ Write rules:
   (nulls included), other rows stay. The new table is written as a new
   snapshot, so a failed write leaves the old one readable and nothing is lost.
 * Facts are insert-if-absent: incoming rows are appended when their key is
-  not yet loaded and their required columns are not null; loaded facts are
-  never changed or deleted. Keys compare null-safely, so reruns add nothing.
+  not yet loaded and their required columns are not null; loads never change
+  or delete facts. Keys compare null-safely, so reruns add nothing.
+* Corrections rewrite the fact table as a new version beside the old one,
+  which stays the current one until the new version is complete.
 """
 
 from __future__ import annotations
@@ -43,6 +46,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 TABLE_KEYS: dict[str, str] = {"dim_customer": "customer_id", "dim_product": "product_id", "fact_sales": "order_id"}
 FACT_REQUIRED: tuple[str, ...] = ("customer_id", "product_id")
 DIMENSIONS: tuple[str, ...] = ("dim_customer", "dim_product")
+#: Load name of the rows that a rewrite of the fact table starts with.
+REWRITTEN = "0-rewritten"
+
 
 class Warehouse:
     """Dimensions and facts of one warehouse root folder."""
@@ -62,8 +68,14 @@ class Warehouse:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _fact_loads(self) -> list[str]:
+    def _facts_dir(self) -> str:
+        """The folder of the current fact loads: that of the newest complete rewrite, if any."""
         base = self.table_dir("fact_sales")
+        rewritten = [f"{base}/{n}" for n in sorted(versions.child_names(self.spark, base, "v="), reverse=True)]
+        return next((v for v in rewritten if versions.is_committed(self.spark, f"{v}/load={REWRITTEN}")), base)
+
+    def _fact_loads(self) -> list[str]:
+        base = self._facts_dir()
         folders = [f"{base}/{n}" for n in versions.child_names(self.spark, base, "load=")]
         return [f for f in folders if versions.is_committed(self.spark, f)]
 
@@ -85,7 +97,8 @@ class Warehouse:
         schema = TABLE_SCHEMAS[name]
         attached = [self.base[name]] if name in self.base else []
         if name == "fact_sales":
-            paths = attached + self._fact_loads()
+            rewritten = self._facts_dir() != self.table_dir(name)
+            paths = ([] if rewritten else attached) + self._fact_loads()
         else:
             latest = versions.latest_version(self.spark, self.table_dir(name))
             paths = [latest] if latest else attached
@@ -111,7 +124,7 @@ class Warehouse:
         extra = [partition_by] if partition_by else []
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields], *extra)
         if name == "fact_sales":
-            path = f"{self.table_dir(name)}/load={load_name}"
+            path = f"{self._facts_dir()}/load={load_name}"
         else:
             path = versions.next_version(self.spark, self.table_dir(name))
         if partition_by:
@@ -163,9 +176,16 @@ class Warehouse:
         splits the load into sub-folders (a batch id).
         """
         fresh = new_facts(self.read("fact_sales"), incoming)
-        folder = versions.fresh_folder(self.spark, self.table_dir("fact_sales"), f"load={load_name}")
+        folder = versions.fresh_folder(self.spark, self._facts_dir(), f"load={load_name}")
         return self._write_new("fact_sales", fresh, load_name=folder.rsplit("/load=", 1)[1], partition_by=partition_by)
 
+    def rewrite_facts(self, facts: DataFrame) -> str:
+        """Replace the whole fact table; until the write is complete, readers see the old one."""
+        schema = TABLE_SCHEMAS["fact_sales"]
+        path = f"{versions.next_version(self.spark, self.table_dir('fact_sales'))}/load={REWRITTEN}"
+        facts.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(path)
+        return path
+
     # ------------------------------------------------------------ batch ledger
 
     def mark_batches_done(self, batch_ids: Sequence[int]) -> None:
