@@ -275,6 +275,21 @@ def test_token_files_round_trip(spark, many_partitions):
     assert token_files.digest_token_files(token_files.write_token_files(empty(docs(spark, ["a"])), folder, path, 2), folder).isEmpty()
 
 
+def test_id_encoder_equals_the_library():
+    path, library = tokenizer("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files.IdEncoder(f.read())
+    parts = [" ", "  ", "\n", "\t", "\x85", "\x1c", "\xa0", "\u3000", "'s", "'", "a", "the", "\u00e9", "\u00d7", "\u024f", "\u6f22", "\u0301", "12", "\u00bd", ".", "_", "\0", "<|endoftext|>", " x"]
+    rng = np.random.default_rng(3)
+    for low_only in (True, False):
+        usable = [p for p in parts if not low_only or max(p) < "\u0250"]
+        texts = ["".join(rng.choice(usable, rng.integers(0, 14))) for _ in range(5000)]
+        ids, counts = encoder.encode(texts)
+        expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert counts.tolist() == list(map(len, expected))
+        assert ids.tolist() == [i for row in expected for i in row]
+
+
 def test_any_document_is_read_alone():
     ids = np.random.default_rng(1).choice([5, 6, 7, 8, 9000], 5000, p=[0.4, 0.3, 0.2, 0.05, 0.05]).astype(np.uint16)
     shard = token_files.Shard(token_files.shard_bytes([1, None, 3], np.array([1, 2999, 2000]), ids, 9001))
