@@ -603,3 +603,28 @@ SELECT rule, violations::BIGINT AS violations FROM (
 ) UNPIVOT (violations FOR rule IN (email_defaulted, email_malformed, email_not_lowercase, province_missing,
                                     province_unmapped, name_missing))
 """
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT {_na('customer_id')} AS customer_id, {_na('name')} AS name, {_province(_na('province'))} AS province,
+         {_email(_na('email'))} AS email, ingested_at, src_seq
+  FROM raw_customers
+), per_time AS (
+  SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY customer_id, ingested_at ORDER BY src_seq DESC) = 1
+), marked AS (
+  SELECT *, lag((name, province, email)) OVER w IS NOT DISTINCT FROM (name, province, email)
+            AND row_number() OVER w > 1 AS same
+  FROM per_time WINDOW w AS (PARTITION BY customer_id ORDER BY ingested_at)
+)
+SELECT customer_id, name, province, email, ingested_at AS valid_from,
+       lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY ingested_at) AS valid_to
+FROM marked WHERE NOT same
+"""
+
+CUSTOMER_RETENTION_SQL = WAREHOUSE_CTES + """
+SELECT strftime(first_order, '%Y-%m') AS cohort, date_diff('month', first_order, order_date)::INTEGER AS months_since,
+       count(DISTINCT customer_id)::BIGINT AS customers, count(*)::BIGINT AS orders,
+       CAST(SUM(CAST(sales_amount AS DECIMAL(38,10))) AS DOUBLE) AS sales
+FROM (SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_order FROM after_facts)
+GROUP BY 1, 2
+"""

@@ -58,6 +58,8 @@ PAIRS = {
     "stale_fact_corrections": sql.STALE_FACT_CORRECTIONS_SQL,
     "resend_changes": sql.RESEND_CHANGES_SQL,
     "customer_changes": sql.CUSTOMER_CHANGES_SQL,
+    "customer_history": sql.CUSTOMER_HISTORY_SQL,
+    "customer_retention": sql.CUSTOMER_RETENTION_SQL,
     "province_alias_suggestions": sql.PROVINCE_ALIAS_SUGGESTIONS_SQL,
     "extract_sources": sql.EXTRACT_SOURCES_SQL,
     "ensure_tables": sql.ENSURE_TABLES_SQL,
