@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: Characters of a word in URLs and rules; words are compared in lower case.
 WORD = re.compile(r"[^\W_]+")
+#: The letters of a word with digits in it, such as ``casino777``.
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
@@ -42,19 +44,75 @@ def site_rule(verdict: str, host: str, path: str) -> Rule:
     return Rule(name, verdict, rf"(?s)\A(?:[^/]*\.)?{re.escape(host.lower())}{re.escape(path)}", whole, (1, len(name)))
 
 
-def word_rule(verdict: str, *words: str) -> Rule:
-    """Fits hosts and paths holding these words one after another, with any one separator between them."""
-    body = r"[\W_]".join(map(re.escape, words))
-    return Rule("-".join(words), verdict, rf"(?i)(?<![^\W_]){body}(?![^\W_])", tuple(w.lower() for w in words))
-
+def word_rule(verdict: str, *words: str, host_only: bool = False) -> Rule:
+    """Fits hosts and paths holding these words one after another, with any one separator between them.
 
-#: Words of hosts and paths whose pages are not wanted: spam, pharmacy offers, gambling, adult pages.
+    Digits may adjoin words of letters alone. ``host_only`` leaves paths out.
+    """
+    body = r"[\W_]".join(map(re.escape, words))
+    part = r"[^\W\d_]" if all(map(LETTERS.fullmatch, words)) else r"[^\W_]"
+    start = r"\A[^/]*" if host_only else ""
+    return Rule("-".join(words), verdict, rf"(?i){start}(?<!{part}){body}(?!{part})", tuple(w.lower() for w in words))
+
+
+#: Phrases of hosts and paths whose pages are not wanted, by kind. Plurals and joined spellings are added.
+PHRASES = {
+    "gambling": """casino, casino online, kasino, poker, slots, slot machine, slot online, jackpot, roulette, blackjack, baccarat, betting,
+        sportsbook, sports bet, free bet, free spin, best odds, betting odds, bookmaker, bookie, gambling, gambler, igaming, lotto,
+        online lottery, online bingo, bingo bonus, no deposit bonus, deposit bonus, video poker, live dealer, togel, judi, sbobet, betway,
+        betfair, bwin, unibet, ladbrokes, xbet, apuestas, apuestas deportivas, tragaperras, casa de apuestas, paris sportifs, pari sportif,
+        machine a sous, jeux de casino, sportwetten, glücksspiel, gluecksspiel, spielautomat, spielautomaten, spielbank, казино, ставки""",
+    "adult": """porn, porno, pornstar, pornography, pornographic, pornografia, pornhub, xvideos, xnxx, xhamster, youporn, redtube, xxx, nsfw,
+        escorts, escort girl, escort service, hentai, milf, camgirl, cam girl, live cam girl, sex cam, sexcam, webcam sex, sex chat, sex video, sex tape,
+        sex shop, sex toy, free sex, live sex, hot sex, sex dating, adult video, adult movie, adult film, adult dating, adult chat, adult content,
+        adult toy, adult webcam, adult site, adult entertainment, nude girl, nude pic, naked girl, hot girl, erotica, erotic, erotik, erotico, blowjob,
+        bdsm, fetish, onlyfans, stripper, strip club, striptease, playboy, putas, chicas desnudas, femme nue, sexe gratuit, порно, секс""",
+    "advertising": """adserver, ad server, ad serving, adservice, ad service, adsystem, ad system, ad network, ad exchange, ad tracker, ad tracking,
+        ad click, adclick, ads track, ad track, banner ad, popup ad, pop under, popunder, popads, click tracker, click tracking, clicktrack, clicktracker,
+        conversion tracking, tracking pixel, pixel tracking, web beacon, web bug, affiliate link, affiliate tracking, doubleclick, googlesyndication,
+        googleadservices, googletagmanager, googletagservices, adsense, adnxs, adroll, adform, admob, adcolony, taboola, outbrain, criteo, pubmatic,
+        rubiconproject, openx, moatads, scorecardresearch, quantserve, bluekai, demdex, propellerads, exoclick, trafficjunky, zedo, werbebanner""",
+    "pharmacy": """cheap pill, diet pill, weight loss pill, sex pill, buy pill, pills online, online pharmacy, pharmacy online, cheap pharmacy, canadian pharmacy,
+        canada pharmacy, discount pharmacy, internet pharmacy, no prescription, without prescription, cheap med, cheap drug, buy drugs online,
+        viagra, cialis, levitra, sildenafil kaufen, generic viagra, kamagra, tadalafil, vardenafil, buy sildenafil, buy xanax, buy valium, buy tramadol,
+        buy ambien, buy adderall, buy oxycontin, buy oxycodone, buy steroids, cheap xanax, phentermine, male enhancement, penis enlargement,
+        potenzmittel, farmacia barata, pharmacie sans ordonnance, ohne rezept, sin receta""",
+    "spam": """spam farm, link farm, link exchange, link building service, buy backlinks, cheap backlinks, buy followers, buy likes, buy traffic,
+        free traffic, free money, easy money, fast cash, quick cash, easy cash, earn money fast, make money fast, make money online, get rich, get rich quick,
+        work from home job, payday loan, payday advance, cash advance, bad credit loan, instant loan, no credit check, free gift card, free iphone,
+        free prize, claim prize, claim your prize, you won, congratulations winner, miracle cure, lose weight fast, replica watch, replica watches,
+        replica bag, replica handbag, replica rolex, fake rolex, fake id, fake diploma, fake passport, buy diploma, essay writing service, buy essay,
+        doorway page, crypto giveaway, bitcoin giveaway, double your bitcoin, binary options, dinero facil, argent facile, schnelles geld""",
+    "malware": """malware download, spyware download, trojan download, keylogger download, exploit kit, drive by download,
+        warez, torrents, torrent download, crackz, serialz, keygen, key generator, serial key, license crack, crack download, cracked software, cracked game,
+        full crack, nulled, nulled script, free full version, hack tool, cheat engine download, account hack, password stealer, fake antivirus,
+        virus alert, your computer is infected, flash player update, update flash player, codec download, verify your account, account suspended""",
+}
+#: Phrases that are harmless in paths (adult education, news about malware) but tell what a host is for.
+HOST_PHRASES = {
+    "gambling": "bet, better bets, wager, lottery, bingo, wetten",
+    "adult": "adult, sex, sexy, sexe, sexo, nude, naked, sexcams, swinger",
+    "advertising": "ads, adv, advert, advertising, advertisement, adtech, adclicks, tracker, banners",
+    "pharmacy": "pill, meds, steroid",
+    "spam": "spam, spammer, payday, replica, backlink, giveaway, clickbait, freebie",
+    "malware": "malware, spyware, adware, ransomware, botnet, phishing, torrent, cracks",
+}
+
+
+def phrase_rules(verdict: str, phrases: str, host_only: bool = False) -> list[Rule]:
+    """Word rules for comma-separated phrases, each also in the plural and with its words joined."""
+    spellings: dict[tuple[str, ...], None] = {}
+    for phrase in phrases.split(","):
+        *first, last = phrase.split()
+        for end in (last,) if last.endswith("s") else (last, f"{last}s"):
+            spellings |= {(*first, end): None, ("".join((*first, end)),): None}
+    return [word_rule(verdict, *words, host_only=host_only) for words in spellings]
+
+
+#: Rules against gambling, adult pages, advertising and tracking, pharmacy offers, spam and malware.
 UNWANTED = [
-    word_rule("block", *phrase.split())
-    for phrase in (
-        "spam farm", "link farm", "cheap pills", "online pharmacy", "viagra", "cialis", "casino", "poker", "slots",
-        "betting", "payday loans", "free money", "porn", "xxx", "escorts", "replica watches", "warez", "torrents",
-    )
+    *(rule for phrases in PHRASES.values() for rule in phrase_rules("block", phrases)),
+    *(rule for phrases in HOST_PHRASES.values() for rule in phrase_rules("block", phrases, host_only=True)),
 ]
 
 
@@ -70,7 +128,8 @@ def split_url(url: str | None) -> tuple[str, str]:
 
 
 def url_words(host: str, path: str) -> set[str]:
-    return set(WORD.findall((host + path).lower()))
+    name = (host + path).lower()
+    return {*WORD.findall(name), *LETTERS.findall(name)}
 
 
 class RuleIndex:

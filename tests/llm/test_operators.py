@@ -207,6 +207,26 @@ def test_indexed_rules_match_trying_every_rule(spark):
     assert url_rules.judge_urls(empty(pages), rules).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "url, blocked",
+    [
+        ("free-bets.example.com/1", True),
+        ("m.ads-track.example.com/", True),
+        ("adult-x.example.net", True),
+        ("casino777.example.com", True),
+        ("x.example.com/canadian-pharmacies/canadianpharmacy", True),
+        ("x.example.com/get/Keygens", True),
+        ("spam-farm.example.com", True),
+        ("school.example.com/adult-education", False),
+        ("essex.example.com/alphabet/soundtrack", False),
+        ("news.example.com/better-roads", False),
+    ],
+)
+def test_unwanted_hosts_and_paths(url, blocked):
+    index = url_rules.RuleIndex(url_rules.UNWANTED, {})
+    assert (index.match(*url_rules.split_url(f"http://{url}")) is not None) == blocked
+
+
 # ---------------------------------------------------------------- web archives
 
 
