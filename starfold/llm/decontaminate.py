@@ -35,10 +35,13 @@ BLOCK_BITS = 8
 #: Words of benchmark items sent to the executors at once; a larger benchmark takes more passes.
 BLOCK_WORDS = 2_000_000
 
+#: Separators beyond ASCII: typographic quotes and dashes, ellipses, special spaces, symbols.
+_OTHER_MARKS = r"[^\x00-\x7F\pL\pM\pN]+"
+
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(word hashes, offsets of the texts): runs of letters and digits in lower case; ASCII marks only separate."""
-    return hashed_words(*text_bytes(pc.utf8_lower(texts)), MARKS)
+    """(word hashes, offsets of the texts): runs of letters, combining marks and digits in lower case."""
+    return hashed_words(*text_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_MARKS, " ")), MARKS)
 
 
 def shingles(hashes: np.ndarray) -> np.ndarray:
@@ -176,7 +179,7 @@ def find_leaks(
 ) -> DataFrame:
     """(``id_col``, item_id, similarity, start_word): every benchmark item that occurs in a document.
 
-    Words are runs of letters and digits, compared in lower case; a document counts
+    Words are runs of letters, combining marks and digits, compared in lower case; a document counts
     when some window of the item's length has a similarity of at least 0.8. ``start_word`` is
     the window's first word. Null and blank texts, of documents or items, match nothing; an
     empty benchmark gives an empty result. Repeated items and rows are each reported.

@@ -161,6 +161,14 @@ def test_leaks_match_brute_force(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in want}
 
 
+def test_typographic_marks_separate_words(spark):
+    item = "it's a \"plain\" passage - with 12 marks... and one more word, isn't it? " + text(7, 12)
+    copy = item.replace("'", "\u2019").replace(' "', " \u201c").replace('"', "\u201d").replace(" - ", "\u2014").replace("...", "\u2026").replace("12 ", "12\u00a0")
+    benchmark = spark.createDataFrame([(0, item), (1, copy)], "item_id int, text string")
+    found = decontaminate.find_leaks(docs(spark, [copy, item]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(0, 0, 1.0), (0, 1, 1.0), (1, 0, 1.0), (1, 1, 1.0)]
+
+
 # ---------------------------------------------------------------- surrogates
 
 
