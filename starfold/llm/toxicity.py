@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.simhash import join_roots
@@ -32,6 +32,8 @@ from starfold.llm.words import WordTable, mixed, slices, sums, window_hashes, wo
 #: Bounds on the labelled documents, and on the bytes of their texts, that the field is fitted on.
 SAMPLE_ROWS = 5_000
 SAMPLE_BYTES = 12 << 20
+#: Texts longer than this are learnt from only where shorter ones leave room.
+LONG_TEXT = SAMPLE_BYTES // 64
 #: Of the documents with a marked stem, at least this share is toxic, and their number is above
 #: what chance gives by at least so many standard deviations.
 LEAST_SHARE = 0.5
@@ -274,6 +276,32 @@ def _tagged(field: ChainField):
     return run
 
 
+def fitting(sizes: np.ndarray, most: int) -> np.ndarray:
+    """Places of the texts taken one after another up to ``most`` bytes; one that does not fit is passed over."""
+    taken, room = [], most
+    for i, size in enumerate(sizes.tolist()):
+        if size <= room:
+            taken.append(i)
+            room -= size
+    return np.array(taken, np.int64)
+
+
+def labelled_sample(known: DataFrame, marks: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """(texts, whether each is toxic) to learn from, in an order that depends on ids and texts alone.
+
+    ``known`` has ``_id`` and ``_text``, ``marks`` has ``_id`` and ``_toxic``. The choice is made from
+    checksums and byte lengths; only chosen texts are fetched. Repeated rows count once.
+    """
+    key, size = F.xxhash64("_id", "_text").alias("_key"), F.coalesce(F.octet_length("_text"), F.lit(0)).alias("_size")
+    sizes = known.select("_id", key, size).where(F.col("_size") <= SAMPLE_BYTES).join(marks, "_id").groupBy("_key").agg(F.max("_size").alias("_size"), F.max("_toxic").alias("_toxic"))
+    listed = sizes.orderBy(F.col("_size") > LONG_TEXT, "_key").limit(SAMPLE_ROWS).toArrow()
+    chosen = listed.take(pa.array(fitting(listed.column("_size").to_numpy(), SAMPLE_BYTES))).select(["_key", "_toxic"])
+    wanted = F.broadcast(known.sparkSession.createDataFrame(chosen))
+    texts = known.select(key, "_text").join(wanted, "_key").groupBy("_key").agg(F.first("_text").alias("_text"), F.first("_toxic").alias("_toxic"))
+    sample = texts.toArrow().sort_by("_key").combine_chunks()
+    return pa.concat_arrays(sample.column("_text").chunks or [pa.array([], pa.string())]), sample.column("_toxic").to_numpy().astype(np.int64)
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id_col``, score, spans) of every row of ``docs``.
 
@@ -283,12 +311,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     further columns are not read.
     """
     marks = labelled.where(F.col("toxic").isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max("toxic").cast("int").alias("_toxic"))
-    known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).join(marks, "_id")
-    order = [F.xxhash64("_id"), F.col("_id")]
-    picked = known.orderBy(*order).limit(SAMPLE_ROWS)
-    read = F.sum(F.coalesce(F.octet_length("_text"), F.lit(0)).cast("long")).over(Window.orderBy(*order))
-    sample = picked.withColumn("_read", read).where(F.col("_read") <= SAMPLE_BYTES).select("_text", "_toxic").toArrow().combine_chunks()
-    field = fit_field(sample.column("_text").combine_chunks(), sample.column("_toxic").to_numpy().astype(np.int64)) if sample.num_rows else ChainField({}, -20.0, np.zeros((2, 2)), np.array([-9.0, 0.0, 0.0]))
+    texts, toxic = labelled_sample(docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")), marks)
+    field = fit_field(texts, toxic) if len(texts) else ChainField({}, -20.0, np.zeros((2, 2)), np.array([-9.0, 0.0, 0.0]))
     kind = docs.schema[id_col].dataType.simpleString()
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return read.mapInArrow(

@@ -348,6 +348,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.score_toxicity(docs(spark, texts[:5]), empty(labels)).where("score >= 0.5").isEmpty()
 
 
+def test_long_texts_do_not_end_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 20_000)
+    monkeypatch.setattr(toxicity, "LONG_TEXT", 1_000)
+    texts = [text(i, 20) for i in range(50)] + ["long " * 5_000, "half " * 2_500, None]
+    known = docs(spark, texts).selectExpr("doc_id _id", "text _text")
+    marks = spark.createDataFrame([(i, i % 2) for i in range(53)], "_id long, _toxic int")
+    got = toxicity.labelled_sample(known.union(known), marks)
+    assert sorted(zip(got[0].to_pylist(), got[1].tolist()), key=str) == sorted(((t, i % 2) for i, t in enumerate(texts) if i != 50), key=str)
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(2)
     score, links = rng.normal(size=6), rng.normal(size=(2, 2))
