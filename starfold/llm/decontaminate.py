@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.simhash import majority_bits
+from starfold.llm.verdicts import matching, row_key
 from starfold.llm.words import MARKS, hashed_words, slices, text_bytes, window_hashes
 
 SHINGLE_WORDS = 5
@@ -196,6 +197,10 @@ def find_leaks(
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item, columns unchanged; rows without an id stay."""
-    leaked = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_leaked_id")).distinct()
-    return docs.join(leaked, F.col(id_col) == F.col("_leaked_id"), "left_anti")
+    """``docs`` without the documents that hold a benchmark item, columns unchanged.
+
+    Each row is judged by its own text, also where ids are missing or repeated.
+    """
+    keyed = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    leaked = find_leaks(keyed, benchmark, "key", "text").select("key").distinct()
+    return matching(docs, leaked, "left_anti", id_col, text_col)

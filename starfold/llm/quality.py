@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfold.llm.verdicts import matching, row_key
 from starfold.llm.words import BLANKS, hashed_words, mixed, slices, sums, text_bytes, window_hashes
 from starfold.session import checkpoint_root
 
@@ -201,10 +202,11 @@ def _threshold(labelled: DataFrame) -> float:
     return float(counts["step"][gain.idxmax()] + 1) / 1000 if gain.max() > 0 else 0.0
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str | None = None) -> DataFrame:
     """(``id_col``, the numbers of ``COUNTS``, base_failed, path_length, kept) of every row of ``docs``.
 
-    ``labels`` has ``id_col`` and ``quality`` (1 good, 0 bad, null ignored). ``base_failed``
+    ``labels`` has ``id_col`` and ``quality`` (1 good, 0 bad, null ignored); where ``id_col`` of
+    ``docs`` is a struct, ``label_col`` names its field that labels refer to and their column. ``base_failed``
     marks texts with too few words or too many repeated ones; they are never kept. Null and
     empty texts have no words and fail. Without good and bad labelled documents only the base
     rules decide. Repeated rows are judged alike; further columns are not read.
@@ -214,9 +216,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     numbers = ", ".join(f"{c} long" for c in (*COUNTS, *EXTRA))
     measured = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(_measure, f"id {kind}, {numbers}").checkpoint()
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    marks = labels.where(F.col("quality").isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min("quality").cast("long").alias("quality"))
-    labelled = measured.where(~failed).join(marks, "id")
-    sample = labelled.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()
+    marks = labels.where(F.col("quality").isNotNull()).groupBy(F.col(label_col or id_col).alias("_label")).agg(F.min("quality").cast("long").alias("quality"))
+    own = F.col("id")[label_col] if label_col else F.col("id")
+    labelled = measured.where(~failed).join(marks, own == F.col("_label")).drop("_label")
+    sample = labelled.orderBy(F.xxhash64(own), "id").limit(SAMPLE_ROWS).toArrow()
     is_good = sample.column("quality").to_numpy() == 1
     if is_good.any():
         x = features(sample)
@@ -238,8 +241,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rejected documents, columns unchanged.
 
-    Of rows that share an id, all stay if one is kept, as a verdict belongs to an id.
-    Rows without an id cannot be matched to a verdict and go.
+    Each row is judged by its own text, also where ids are missing or repeated.
     """
-    kept = judge_quality(docs, labels, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id"))
-    return docs.join(kept, F.col(id_col) == F.col("_kept_id"), "left_semi")
+    keyed = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    kept = judge_quality(keyed, labels.withColumnRenamed(id_col, "id"), "key", "text", "id").where("kept")
+    return matching(docs, kept, "left_semi", id_col, text_col)

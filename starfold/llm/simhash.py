@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.components import connected_components
+from starfold.llm.verdicts import matching, row_key
 from starfold.llm.words import slices
 from starfold.session import checkpoint_root
 
@@ -244,6 +245,12 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` fingerprints with ``root``, the fingerprint that names their group."""
+    roots = connected_components(near_links(distinct, max_bits), "a", "b").withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -258,10 +265,9 @@ def near_duplicate_groups(
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text", shingle_words).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
-    roots = connected_components(near_links(distinct, max_bits), "a", "b").withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(least, "root").select("fingerprint", "component_id")
+    members = rooted(distinct, max_bits)
+    least = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = members.join(least, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -270,14 +276,18 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that share an id, one stays. Rows without an id cannot be told apart and all stay.
-    Columns are unchanged.
+    Rows are compared by their texts alone, also where ids are missing or repeated; a row
+    without an id stays only if no other of its group has one. Columns are unchanged.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    firsts = groups.where(F.col(id_col) == F.col("component_id")).groupBy(F.col(id_col).alias("_kept_id")).count().checkpoint()
-    match = F.col(id_col) == F.col("_kept_id")
-    kept = docs.join(firsts.where("count = 1"), match, "left_semi").unionByName(docs.where(F.col(id_col).isNull()))
-    repeated = firsts.where("count > 1")
+    checkpoint_root(docs.sparkSession)
+    keyed = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    rows = fingerprints(keyed, "key", "text", shingle_words).groupBy("fingerprint", "key").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("key.id").isNull().alias("no_id"), "key", "n")).alias("first")
+    distinct = rows.groupBy("fingerprint").agg(first).checkpoint()
+    kept = rooted(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.key", "first.n").checkpoint()
+    single = matching(docs, kept.where("n = 1"), "left_semi", id_col, text_col)
+    repeated = kept.where("n > 1")
     if repeated.isEmpty():
-        return kept
-    return kept.unionByName(docs.join(repeated, match, "left_semi").dropDuplicates([id_col]))
+        return single
+    copies = matching(docs, repeated, "left_semi", id_col, text_col).withColumn("_text_hash", F.xxhash64(F.col(text_col).cast("string")))
+    return single.unionByName(copies.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash"))

@@ -120,6 +120,23 @@ def test_forest_separates_junk_from_good_documents(spark):
     assert quality.judge_quality(empty(table), labels).isEmpty()
 
 
+# ---------------------------------------------------------------- missing and repeated ids
+
+
+def test_every_row_is_judged_by_its_own_text(spark):
+    good, item = [text(s, 80) for s in range(6)], text(50, 30)
+    rows = [(None, good[0]), (None, good[1]), (7, good[2]), (7, good[3]), (8, good[4]), (None, good[4]), (9, good[5]), (9, good[5])]
+    bad = [(None, "too short"), (7, "too short"), (None, None)]
+    spoilt = [(None, f"{text(60, 40)} {item}"), (7, f"{text(61, 40)} {item}")]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = lambda df: sorted(map(tuple, df.collect()), key=str)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([(0, item)], "item_id int, text string")
+    assert found(quality.keep_good(table(rows + bad), labels)) == sorted(rows, key=str)
+    assert found(simhash.keep_one_per_group(table(rows))) == sorted([*rows[:5], rows[6]], key=str)
+    assert found(decontaminate.drop_leaks(table(rows + spoilt), benchmark)) == sorted(rows, key=str)
+
+
 # ---------------------------------------------------------------- shards
 
 
