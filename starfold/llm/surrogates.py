@@ -1,14 +1,14 @@
 """Surrogates for personal data: keyed replacements of the same type and format.
 
-E-mail and network addresses, phone and card numbers, access keys and titled names are found
+E-mail and network addresses, phone, card and bank account numbers, access keys and titled names are found
 by one regular expression and replaced. A replacement depends on the secret key and the
 entity alone, so an entity gets the same one wherever it occurs (coreference), however it is
 punctuated. Digits stay digits with their separators, network addresses stay valid, upper case
 stays upper case, and a name keeps its title, script, length and ending, which carry gender.
 
 Number, address and name replacements are one-to-one by construction: halves of a number are
-shifted by keyed hashes of each other, letters are exchanged by keyed alphabets. E-mail
-addresses and access keys are replaced by hashes; a check over all entities of a corpus
+shifted by keyed hashes of each other, letters are exchanged by keyed alphabets. E-mail and
+IPv6 addresses, bank accounts and access keys are replaced by hashes; a check over all entities of a corpus
 looks for two that share a replacement and moves on to the next key schedule if it finds any.
 
 Everything is built from Spark SQL functions; a text never leaves the JVM, and no text is
@@ -30,14 +30,35 @@ EMAIL = rf"{_LOCAL}(?:\.{_LOCAL})*+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z
 SECRET = r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<!\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])"
+_GROUP = "[0-9A-Fa-f]{1,4}"
+#: Eight groups, or fewer around a double colon; addresses of hosts start with a group of four digits.
+IPV6 = rf"(?:(?:{_GROUP}:){{7}}{_GROUP}|[0-9A-Fa-f]{{4}}(?::{_GROUP}){{0,5}}::(?:{_GROUP}(?::{_GROUP}){{0,5}})?)(?![\p{{L}}\p{{N}}:])"
+#: Lengths of bank account numbers (IBAN) by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNTS = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:[ \\-]?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+IBAN = rf"(?:{_ACCOUNTS})(?![\p{{L}}\p{{N}}])"
+#: Numbers with a country code whose last eight digits are written in pairs.
+PAIRED_PHONE = r"\+[0-9]{1,3}[ .\-]?(?:\(0\) ?)?[0-9]{1,3}(?:[ .\-][0-9]{2}){4}(?![0-9])"
 PHONE = r"\+[0-9]{1,3}[ .\-]?(?:\([0-9]{1,4}\)[ .\-]?)?[0-9]{2,4}(?:[ .\-]?[0-9]{2,4}){1,3}(?![0-9])"
-LOCAL_PHONE = r"\([0-9]{3}\) ?[0-9]{3}[.\-][0-9]{4}(?![0-9])"
-CARD = r"(?<![.\-])(?:[0-9]{4}([ \-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{13,15}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\p{L}0-9\-])"
+#: National numbers: three, three and four digits, or a leading zero and the usual groups after it.
+_THREE_THREE_FOUR = r"(?:1[ .\-])?(?:\([0-9]{3}\)[ \-]?|[0-9]{3}[ .\-/])[0-9]{3}[ .\-][0-9]{4}"
+_AFTER_ZERO = r"(?:[0-9]{3,4}[ .\-][0-9]{3,4}|[0-9]{3}[ .\-][0-9]{2}[ .\-][0-9]{2}|[0-9]{2}(?:[ .\-][0-9]{2}){3}|[0-9]{6,8})"
+_LEADING_ZERO = rf"(?:\(0[1-9][0-9]{{0,3}}\) ?|0[1-9][0-9]{{0,3}}[ .\-/]){_AFTER_ZERO}|0[1-9][0-9]{{8,9}}"
+LOCAL_PHONE = rf"(?<![0-9][.\-/])(?:{_THREE_THREE_FOUR}|{_LEADING_ZERO})(?![.\-]?[0-9]|\p{{L}})"
+CARD = r"(?<![.\-])(?:[0-9]{4}([ \-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}[ \-][0-9]{6}[ \-][0-9]{4,5}|[0-9]{13,15}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\p{L}0-9\-])"
 TITLES = "Mr Mrs Ms Miss Sir Madam Herr Frau Monsieur Madame Mademoiselle Señor Señora Señorita Господин Госпожа Κύριος Κυρία".split()
-NAME = rf"(?:{'|'.join(TITLES)})\.? \p{{Lu}}\p{{L}}+(?:[ \-]\p{{Lu}}\p{{L}}+){{0,2}}"
+TITLES += "Mx Dr Prof Rev Doctor Professor Reverend Lord Lady Dame Captain Doktor Professorin Docteur Professeur Maître Mme Mlle".split()
+TITLES += "Sr Sra Srta Don Doña Dra Doctora Profesor Profesora Доктор Профессор".split()
+_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
+NAME = rf"{_TITLE} (?:{_TITLE} )*\p{{Lu}}\p{{L}}+(?:[ \-]\p{{Lu}}\p{{L}}+){{0,2}}"
 
 #: Alternatives in order; the first that fits decides. Entities start only where no word or number goes on.
-ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join((EMAIL, SECRET, ADDRESS, PHONE, LOCAL_PHONE, CARD, NAME))})"
+ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join((EMAIL, SECRET, IPV6, ADDRESS, IBAN, PAIRED_PHONE, PHONE, CARD, LOCAL_PHONE, NAME))})"
 
 #: Letters exchanged among themselves in names: vowels and consonants of each script.
 LETTER_CLASSES = (
@@ -70,15 +91,37 @@ def _power(digits: Column) -> Column:
     return F.round(F.pow(F.lit(10.0), digits)).cast("long")
 
 
-def _with_digits(text: Column, digits: Column) -> Column:
-    """``text`` with its digits, one after another, taken from ``digits``."""
-    parts = F.split(text, "[0-9]", -1)
+#: A digit, but not the zero of "+44 (0)20", which belongs to the spelling and not to the number.
+_DIGIT = r"(?!(?<=\()0\))[0-9]"
+
+
+def _with_digits(text: Column, digits: Column, replaced: str = _DIGIT) -> Column:
+    """``text`` with its digits (or what ``replaced`` fits), one after another, taken from ``digits``."""
+    parts = F.split(text, replaced, -1)
     return F.array_join(F.transform(parts, lambda part, i: F.concat(part, F.substring(digits, i + 1, F.lit(1)))), "")
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, r"\(0\)|[^0-9]", "")
+
+
+def _prefix_length(text: Column) -> Column:
+    """How many leading digits of a number stay: its country code, or the prefix that replaces it within a country.
+
+    What follows is the same in both spellings, and so is its replacement.
+    """
+    is_ = lambda pattern: text.rlike(rf"\A(?:{pattern})\z")
+    return (
+        F.when(F.startswith(text, F.lit("+")), F.length(F.regexp_extract(text, r"^\+([0-9]{1,3}?)(?:[^0-9]|(?=[0-9]{6,}$))", 1)))
+        .when(is_(_THREE_THREE_FOUR), F.length(_digits(text)) - 10)
+        .when(is_(_LEADING_ZERO), F.lit(1))
+        .otherwise(F.lit(0))
+    )
+
+
 def _new_digits(text: Column, key: str, kept: Column) -> Column:
     """``text`` with all digits but the first ``kept`` exchanged; up to 18 digits, longer numbers keep the rest."""
-    digits = F.regexp_replace(text, "[^0-9]", "")
+    digits = _digits(text)
     head, tail = F.substring(digits, F.lit(1), kept), F.substring(digits, kept + 1, F.lit(18))
     size = F.length(tail)
     low = _power(F.floor(size / 2))
@@ -93,6 +136,30 @@ def _new_address(text: Column, key: str) -> Column:
     return F.concat_ws(".", *(F.shiftright(new, s).bitwiseAND(F.lit(255).cast("long")).cast("string") for s in (24, 16, 8, 0)))
 
 
+def _full_ipv6(text: Column) -> Column:
+    """All eight groups of four lower-case digits."""
+    sides = F.split(F.lower(text), "::", -1)
+    groups = lambda i: F.filter(F.split(F.coalesce(F.get(sides, F.lit(i)), F.lit("")), ":"), lambda g: g != "")
+    zeros = F.array_repeat(F.lit("0"), F.greatest(F.lit(0), 8 - F.size(groups(0)) - F.size(groups(1))))
+    return F.array_join(F.transform(F.concat(groups(0), zeros, groups(1)), lambda g: F.lpad(g, 4, "0")), ":")
+
+
+def _new_ipv6(text: Column, key: str) -> Column:
+    """An address in the range for documentation, in full."""
+    digest = F.sha2(F.concat(F.lit(f"{key}/ipv6/"), _full_ipv6(text)), 256)
+    new = F.concat_ws(":", F.lit("2001:db8"), *(F.substring(digest, 4 * i + 1, 4) for i in range(6)))
+    return F.when(text.rlike("[A-F]"), F.upper(new)).otherwise(new)
+
+
+def _new_iban(text: Column, key: str) -> Column:
+    """The country stays; digits become other digits and letters other letters."""
+    plain = F.regexp_replace(text, "[ \\-]", "")
+    digests = F.concat(*(F.sha2(F.concat(F.lit(f"{key}/iban{i}/"), plain), 256) for i in (0, 1)))
+    drawn = lambda i: F.conv(F.substring(digests, 3 * i + 1, F.lit(3)), 16, 10).cast("int")
+    new = lambda c, i: F.when(i < 2, c).when(c.rlike("[0-9]"), (drawn(i) % 10).cast("string")).otherwise(F.char(65 + drawn(i) % 26))
+    return _with_digits(text, F.array_join(F.transform(F.split(plain, ""), new), ""), "[A-Z0-9]")
+
+
 def _same_case(text: Column, new: Column) -> Column:
     return F.when(text == F.upper(text), F.upper(new)).otherwise(new)
 
@@ -121,12 +188,12 @@ def _alphabets(key: str) -> tuple[str, str]:
 
 
 def _new_name(text: Column, key: str) -> Column:
-    """The title stays; of each following word all letters but the last are exchanged."""
+    """Titles stay; of each following word all letters but the last are exchanged."""
     old, new = _alphabets(key)
     words = F.split(text, "(?<=[ \\-])", -1)
     body = lambda w: F.regexp_replace(w, r".[ \-]?$", "")
     return F.array_join(
-        F.transform(words, lambda w, i: F.when(i == 0, w).otherwise(F.concat(F.translate(body(w), old, new), F.regexp_extract(w, r".[ \-]?$", 0)))), ""
+        F.transform(words, lambda w: F.when(w.rlike(rf"\A{_TITLE} \z"), w).otherwise(F.concat(F.translate(body(w), old, new), F.regexp_extract(w, r".[ \-]?$", 0)))), ""
     )
 
 
@@ -137,8 +204,9 @@ def surrogate(entity: Column, key: str) -> Column:
         F.when(F.contains(entity, F.lit("@")), _new_email(entity, key))
         .when(is_("[0-9a-f]{32,128}|[0-9A-F]{32,128}"), _new_secret(entity, key))
         .when(is_(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _new_address(entity, key))
-        .when(is_(r"\+[^\p{L}]*"), _new_digits(entity, key, F.length(F.regexp_extract(entity, r"^\+([0-9]{1,3}?)(?:[^0-9]|(?=[0-9]{6,}$))", 1))))
-        .when(is_(r"[0-9(][^\p{L}]*"), _new_digits(entity, key, F.lit(0)))
+        .when(F.contains(entity, F.lit(":")), _new_ipv6(entity, key))
+        .when(is_(r"[+0-9(][^\p{L}]*"), _new_digits(entity, key, _prefix_length(entity)))
+        .when(is_("[A-Z]{2}[0-9]{2}.*"), _new_iban(entity, key))
         .otherwise(_new_name(entity, key))
     )
 
@@ -146,14 +214,20 @@ def surrogate(entity: Column, key: str) -> Column:
 def canonical(entity: Column) -> Column:
     """What makes two spellings one entity: digits without separators, addresses and keys in lower case."""
     is_number = entity.rlike(r"\A[+0-9(][0-9() .\-]*\z") & ~entity.rlike(r"\A[0-9]+(?:\.[0-9]+){3}\z")
-    return F.when(is_number, F.regexp_replace(entity, r"[^0-9]", "")).otherwise(F.lower(entity))
+    is_account = entity.rlike(r"\A[A-Z]{2}[0-9]{2}[A-Z0-9 \-]+\z")
+    return (
+        F.when(is_number, _digits(entity))
+        .when(F.contains(entity, F.lit(":")), _full_ipv6(entity))
+        .when(is_account, F.regexp_replace(entity, r"[ \-]", ""))
+        .otherwise(F.lower(entity))
+    )
 
 
 def colliding(docs: DataFrame, text_col: str, key: str) -> DataFrame:
     """(surrogate, n): replacements that two or more different entities of ``docs`` share."""
     text = F.col(text_col).cast("string")
-    hashed = rf"(?<![\p{{L}}\p{{N}}])(?:{EMAIL}|{SECRET})"
-    hashed = docs.where(F.contains(text, F.lit("@")) | text.rlike("[0-9A-Fa-f]{32}")).select(F.explode(F.regexp_extract_all(text, F.lit(hashed), 0)).alias("entity"))
+    hashed = rf"(?<![\p{{L}}\p{{N}}])(?:{EMAIL}|{SECRET}|{IPV6}|{IBAN})"
+    hashed = docs.where(F.contains(text, F.lit("@")) | text.rlike("[0-9A-Fa-f]{32}|[0-9A-Fa-f]:[0-9A-Fa-f:]|[A-Z]{2}[0-9]{2}[ \\-]?[A-Z0-9]{4}")).select(F.explode(F.regexp_extract_all(text, F.lit(hashed), 0)).alias("entity"))
     distinct = hashed.select(canonical(F.col("entity")).alias("entity")).distinct()
     return distinct.groupBy(surrogate(F.col("entity"), key).alias("surrogate")).agg(F.count("*").alias("n")).where("n > 1")
 

@@ -211,6 +211,42 @@ def test_surrogates_keep_type_identity_and_the_rest_of_the_text(spark):
     assert surrogates.replace_entities(empty(docs(spark, texts)), "k").isEmpty()
 
 
+# Made-up personal data: spellings of one number, address or account each.
+SPELLINGS = [
+    ["555-123-4567", "555.123.4567", "(555) 123-4567", "1-555-123-4567", "+1 555 123 4567", "+15551234567"],
+    ["020 7946 0958", "02079460958"],
+    ["06 12 34 56 78"],
+    ["3782 822463 10005", "3782-822463-10005", "378282246310005"],
+    ["2001:db8:0:0:0:0:0:1f", "2001:db8::1f", "2001:0DB8::001F"],
+    ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"],
+    ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+]
+
+
+def test_all_spellings_are_found_and_get_one_surrogate(spark):
+    texts = [f"a {s}, b" for own in SPELLINGS for s in own]
+    out = {r.doc_id: r for r in surrogates.replace_entities(docs(spark, texts), "k", count_col="n").collect()}
+    new = iter(out[i] for i in range(len(texts)))
+    for own in SPELLINGS:
+        rows = [next(new) for _ in own]
+        plain = [re.sub(r"\(0\)|[^0-9A-Z]", "", r.text[2:-3].upper()) for r in rows]
+        size = 9 if own[0].startswith("0") else 10
+        assert [r.n for r in rows] == [1] * len(own), own
+        assert len({p[-size:] for p in plain}) == 1, (own, plain)
+        for old, r in zip(own, rows):
+            assert r.text != f"a {old}, b" and r.text[:2] + r.text[-3:] == "a , b"
+            if ":" not in old:
+                assert re.sub("[0-9]", "0", re.sub("[A-Z]", "A", r.text[2:-3].replace("(0)", ""))) == re.sub("[0-9]", "0", re.sub("[A-Z]", "A", old.replace("(0)", "")))
+
+
+def test_titles_and_ordinary_numbers(spark):
+    plain = ["on 01.02.2020 12:30:45", "12 345 678 and 0.123456789", "std::abc::def at 10:20", "DE12 only", "+10 000"]
+    texts = ["Dr Lopez, Prof. Dr. Lopez and Prof Lopez", *plain]
+    out = {r.doc_id: r.text for r in surrogates.replace_entities(docs(spark, texts), "k").collect()}
+    assert re.fullmatch(r"Dr (\w+z), Prof\. Dr\. \1 and Prof \1", out[0]) and "Lopez" not in out[0]
+    assert [out[i + 1] for i in range(len(plain))] == plain
+
+
 def test_number_surrogates_are_one_to_one(spark):
     phones = spark.range(20000).select(F.format_string("+1 555-%05d", "id").alias("text"))
     new = phones.select("text", surrogates.surrogate(F.col("text"), "k").alias("new"))
