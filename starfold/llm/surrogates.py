@@ -105,6 +105,10 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\(0\)|[^0-9]", "")
 
 
+#: Country codes at the start of international numbers: those of one or two digits; all others have three.
+CALLING_CODE = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
+
 def _prefix_length(text: Column) -> Column:
     """How many leading digits of a number stay: its country code, or the prefix that replaces it within a country.
 
@@ -112,7 +116,7 @@ def _prefix_length(text: Column) -> Column:
     """
     is_ = lambda pattern: text.rlike(rf"\A(?:{pattern})\z")
     return (
-        F.when(F.startswith(text, F.lit("+")), F.length(F.regexp_extract(text, r"^\+([0-9]{1,3}?)(?:[^0-9]|(?=[0-9]{6,}$))", 1)))
+        F.when(F.startswith(text, F.lit("+")), F.length(F.regexp_extract(_digits(text), CALLING_CODE, 0)))
         .when(is_(_THREE_THREE_FOUR), F.length(_digits(text)) - 10)
         .when(is_(_LEADING_ZERO), F.lit(1))
         .otherwise(F.lit(0))

@@ -214,8 +214,9 @@ def test_surrogates_keep_type_identity_and_the_rest_of_the_text(spark):
 # Made-up personal data: spellings of one number, address or account each.
 SPELLINGS = [
     ["555-123-4567", "555.123.4567", "(555) 123-4567", "1-555-123-4567", "+1 555 123 4567", "+15551234567"],
-    ["020 7946 0958", "02079460958"],
-    ["06 12 34 56 78"],
+    ["020 7946 0958", "02079460958", "+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "+44-20-7946-0958"],
+    ["06 12 34 56 78", "+33 6 12 34 56 78", "+33612345678"],
+    ["+353 20 912 3456", "+353209123456"],
     ["3782 822463 10005", "3782-822463-10005", "378282246310005"],
     ["2001:db8:0:0:0:0:0:1f", "2001:db8::1f", "2001:0DB8::001F"],
     ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"],
