@@ -1,17 +1,16 @@
-"""Token ids of documents in binary shard files, compressed by a Re-Pair grammar.
+"""Token ids of documents in binary files, compressed by a Re-Pair grammar.
 
-Each shard holds the ids of consecutive documents. Its most frequent pairs of adjacent ids are
-replaced by new symbols, again and again while that shortens the shard notably; the file
-stores the rules and how many ids each symbol stands for. From these lengths the symbols of
-any one document are found without decoding the others.
+A file holds one shard after another, each with the ids of consecutive documents. A shard
+stores its grammar's rules, how many ids each symbol stands for, and where each document
+starts among its symbols, so any one document is decoded without the others.
 
-File layout (little-endian): ``RPTK``, a version, the numbers of documents, ids, rules and
-symbols and the first rule's symbol (64-bit each), then the rules' left and right parts and
-lengths (32-bit), the ids per document (64-bit), the symbols (16-bit), and the documents' own
-ids as lines of text.
+Shard layout (little-endian): ``RPTK``, a version, the numbers of documents, ids, rules and
+symbols, and the first rule's symbol (64-bit each), then the rules' left and right parts
+(16-bit) and lengths (32-bit); per document its number of ids and first symbol (64-bit) and the
+ids to skip in that symbol (32-bit); the symbols (16-bit), and the documents' own ids as a JSON list.
 
-Documents are ordered by a range partitioning and shards are cut within partitions, so files
-are written side by side. Only files that a finished task reports are read.
+Documents are ordered by a range partitioning and every task writes its own file. Only files
+that a finished task reports are read.
 """
 
 from __future__ import annotations
@@ -21,8 +20,7 @@ import re
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import repeat
 
@@ -34,22 +32,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starfold.llm.grammar import Grammar, compress
 from starfold.llm.web_archive import file_system
 from starfold.llm.word_bpe import byte_symbols
-from starfold.llm.words import slices
+from starfold.llm.words import ragged, slices
 from starfold.session import checkpoint_root, new_work_dir
 
 MAGIC = b"RPTK"
 #: Ids after which a task closes its shard; a longer document is not cut.
 SHARD_IDS = 2_000_000
-#: Pairs replaced in one round, rounds at most, and the part a round must save to go on.
-ROUND_PAIRS = 1024
-ROUNDS = 8
-LEAST_GAIN = 0.03
-#: Symbols are 16-bit numbers.
-SYMBOLS = 1 << 16
-#: Words remembered per process before starting anew, which bounds memory.
-REMEMBERED = 400_000
+#: Shards that one task reads back.
+SHARDS_READ = 8
+#: Words remembered per process before those seen only once are dropped, which bounds memory.
+REMEMBERED = 500_000
 
 
 def word_pattern(letters: str, digits: str, spaces: str) -> str:
@@ -62,36 +57,80 @@ WORDS = regex.compile(word_pattern(r"\p{L}", r"\p{N}", r"\p{White_Space}"))
 LATIN_WORDS = re.compile(word_pattern(r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"))
 _BEYOND_LATIN = re.compile(r"[^\0-\u024f]")
 
-_BUCKET_BITS = 20
 
+class WordMemory:
+    """Encodes texts word by word; a word's ids are remembered, so a tokenizer sees only new words.
 
-def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Positions of all ranges ``starts[i] .. starts[i] + sizes[i]``, one after another."""
-    ends = np.cumsum(sizes)
-    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+    ``split`` cuts a text into words that no token spans, ``encode_words`` gives the ids of each word.
+    """
+
+    def __init__(self, split: Callable[[str], list[str]], encode_words: Callable[[list[str]], list[list[int]]]) -> None:
+        self.split, self.encode_words = split, encode_words
+        self.known: dict[str, int] = {}
+        self.starts, self.sizes, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+        self.ids = np.zeros(0, np.uint16)
+
+    def _keep(self, kept: np.ndarray) -> None:
+        """Forget all words but those numbered ``kept``."""
+        words = list(self.known)
+        self.known = {words[i]: n for n, i in enumerate(kept.tolist())}
+        self.ids = self.ids[ragged(self.starts[kept], self.sizes[kept])]
+        self.sizes = self.sizes[kept]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.uses = np.zeros(len(kept), np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        ids, sizes = array("H"), array("q")
+        for new in self.encode_words(words):
+            ids.extend(new)
+            sizes.append(len(new))
+        sizes = np.frombuffer(sizes, np.int64)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(ids, np.uint16)])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, ids per text)."""
+        if len(self.known) > REMEMBERED:
+            often = np.flatnonzero(self.uses > 1)
+            self._keep(often if len(often) < REMEMBERED // 2 else often[:0])
+        words: list[str] = []
+        counts = []
+        for text in texts:
+            own = self.split(text)
+            words += own
+            counts.append(len(own))
+        codes = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        if len(new := np.flatnonzero(codes < 0)):
+            missing = [words[i] for i in new.tolist()]
+            self._learn(list(dict.fromkeys(missing)))
+            codes[new] = [self.known[w] for w in missing]
+        self.uses += np.bincount(codes, minlength=len(self.uses))
+        sizes = self.sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+        return self.ids[ragged(self.starts[codes], sizes)], np.diff(ends)
 
 
 class IdEncoder:
-    """Encodes texts with the tokenizers library, whose model sees each distinct word once.
+    """Encodes texts as the tokenizers library does with a byte-level tokenizer file.
 
     The library's whole-text calls spend most of their time on splitting and on offsets, so
-    texts are split here and only new words go to its model.
+    texts are split here and only new words go to its model. With ``special=False`` the
+    strings of special tokens are ordinary text.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, special: bool = True) -> None:
         spec = json.loads(definition)
         split = spec["pre_tokenizer"] or {}
         if spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
             raise ValueError("this tokenizer file is not a plain byte-level one")
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.added = [t["content"] for t in spec["added_tokens"]]
+        self.added = [t["content"] for t in spec["added_tokens"]] if special else []
         self.symbols = dict(enumerate(byte_symbols()))
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint16)
+        self.encode = WordMemory(self._split, lambda words: map(self._ids, words)).encode
 
     def _has_added(self, text: str) -> bool:
         return any(token in text for token in self.added)
@@ -102,41 +141,10 @@ class IdEncoder:
             return [text]
         return (WORDS if _BEYOND_LATIN.search(text) else LATIN_WORDS).findall(text)
 
-    def _new_ids(self, piece: str) -> list[int]:
-        if self._has_added(piece):
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))]
-
-    def _learn(self, pieces: list[str]) -> None:
-        ids, sizes = array("H"), array("q")
-        for piece in pieces:
-            new = self._new_ids(piece)
-            ids.extend(new)
-            sizes.append(len(new))
-        sizes = np.frombuffer(sizes, np.int64)
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
-        self.sizes = np.r_[self.sizes, sizes]
-        self.ids = np.r_[self.ids, np.frombuffer(ids, np.uint16)]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts, ids per text)."""
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        pieces: list[str] = []
-        counts = []
-        for text in texts:
-            own = self._split(text)
-            pieces += own
-            counts.append(len(own))
-        codes = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
-        if len(new := np.flatnonzero(codes < 0)):
-            missing = [pieces[i] for i in new.tolist()]
-            self._learn(list(dict.fromkeys(missing)))
-            codes[new] = [self.known[p] for p in missing]
-        sizes = self.sizes[codes]
-        ends = np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(counts)]]
-        return self.ids[ragged(self.starts[codes], sizes)], np.diff(ends)
+    def _ids(self, word: str) -> list[int]:
+        if self._has_added(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.symbols))]
 
 
 @lru_cache(maxsize=1)
@@ -145,119 +153,51 @@ def encoder(definition: str) -> IdEncoder:
     return IdEncoder(definition)
 
 
-def frequent_pairs(seq: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, pair numbers) of frequent adjacent pairs that can be replaced at once; no two overlap.
-
-    Pairs are counted in buckets first, then exactly for the fullest buckets. A symbol is only
-    ever the left part or only the right part of the chosen pairs, so pairs do not overlap.
-    """
-    left, right = seq[:-1].astype(np.uint32), seq[1:].astype(np.uint32)
-    keys = (left << np.uint32(16)) | right
-    bucket = (keys * np.uint32(2654435769)) >> np.uint32(32 - _BUCKET_BITS)
-    counts = np.bincount(bucket, minlength=1 << _BUCKET_BITS)
-    levels = np.bincount(np.minimum(counts, 1 << 16))[::-1].cumsum()[::-1]
-    full = counts >= max(4, int(np.argmax(np.r_[levels, 0] <= 2 * most)))
-    at = np.flatnonzero(full[bucket])
-    pairs, number, n = np.unique(keys[at], return_inverse=True, return_counts=True)
-    side = np.zeros(SYMBOLS, np.int8)
-    chosen = np.full(len(pairs), -1)
-    taken = 0
-    for i in np.argsort(-n, kind="stable").tolist():
-        a, b = int(pairs[i]) >> 16, int(pairs[i]) & 0xFFFF
-        if n[i] < 4 or taken == most:
-            break
-        if a != b and side[a] != 2 and side[b] != 1:
-            side[a], side[b], chosen[i] = 1, 2, taken
-            taken += 1
-    new = chosen[number]
-    return at[new >= 0], new[new >= 0]
-
-
-@dataclass
-class Grammar:
-    """``seq`` with symbols from ``base`` on standing for ``(left, right)`` pairs of earlier symbols."""
-
-    seq: np.ndarray
-    base: int
-    left: np.ndarray
-    right: np.ndarray
-
-    def lengths(self) -> np.ndarray:
-        """Ids that each rule stands for."""
-        out = np.ones(self.base + len(self.left), np.int64)
-        for i, (a, b) in enumerate(zip(self.left.tolist(), self.right.tolist()), self.base):
-            out[i] = out[a] + out[b]
-        return out[self.base :]
-
-
-def compress(ids: np.ndarray, base: int) -> Grammar:
-    """Re-Pair over 16-bit ids below ``base``, with as many new symbols as 16 bits allow."""
-    seq, left, right = ids.astype(np.uint16), [np.zeros(0, np.uint16)], [np.zeros(0, np.uint16)]
-    used = base
-    for _ in range(ROUNDS):
-        room = min(ROUND_PAIRS, SYMBOLS - used)
-        if len(seq) < 2 or room <= 0:
-            break
-        at, number = frequent_pairs(seq, room)
-        if not len(at):
-            break
-        n = int(number.max()) + 1
-        a, b = np.zeros(n, np.uint16), np.zeros(n, np.uint16)
-        a[number], b[number] = seq[at], seq[at + 1]
-        left.append(a)
-        right.append(b)
-        seq[at] = used + number
-        kept = np.ones(len(seq), bool)
-        kept[at + 1] = False
-        seq = seq[kept]
-        used += n
-        if len(at) < LEAST_GAIN * len(kept):
-            break
-    return Grammar(seq, base, np.concatenate(left), np.concatenate(right))
-
-
-def expand(seq: np.ndarray, base: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The ids that ``seq`` stands for."""
-    table = [np.array([i], np.uint16) for i in range(base)]
-    for a, b in zip(left.tolist(), right.tolist()):
-        table.append(np.concatenate([table[a], table[b]]))
-    sizes = np.fromiter(map(len, table), np.int64, len(table))
-    return np.concatenate(table)[ragged((np.cumsum(sizes) - sizes)[seq], sizes[seq])]
-
-
 def shard_bytes(doc_ids: list, counts: np.ndarray, ids: np.ndarray, base: int) -> bytes:
-    """The file of one shard."""
+    """One shard of documents with ``counts`` ids each."""
     g = compress(ids, base)
-    head = np.array([1, len(counts), len(ids), len(g.left), len(g.seq), base], "<u8")
-    names = "\n".join("" if d is None else str(d) for d in doc_ids).encode()
-    parts = [head, g.left.astype("<u4"), g.right.astype("<u4"), g.lengths().astype("<u4"), counts.astype("<u8"), g.seq.astype("<u2")]
+    sizes = g.sizes(g.seq)
+    ends, starts = np.cumsum(sizes), np.cumsum(counts) - counts
+    first = np.searchsorted(ends, starts, side="right")
+    skip = starts - np.concatenate([ends - sizes, [len(ids)]])[first]
+    head = np.array([2, len(counts), len(ids), len(g.left), len(g.seq), base], "<u8")
+    parts = [head, g.left.astype("<u2"), g.right.astype("<u2"), g.lengths.astype("<u4")]
+    parts += [counts.astype("<u8"), first.astype("<u8"), skip.astype("<u4"), g.seq.astype("<u2")]
+    names = json.dumps([None if d is None else str(d) for d in doc_ids]).encode()
     return MAGIC + b"".join(p.tobytes() for p in parts) + names
 
 
 class Shard:
-    """A shard file in memory: all documents at once, or any one of them."""
+    """A shard in memory: all documents at once, or any one of them."""
 
     def __init__(self, data: bytes) -> None:
         if data[:4] != MAGIC:
             raise ValueError("not a token file")
-        _, docs, self.n_ids, rules, symbols, self.base = np.frombuffer(data, "<u8", 6, 4).astype(np.int64).tolist()
+        _, docs, self.n_ids, rules, symbols, base = np.frombuffer(data, "<u8", 6, 4).astype(np.int64).tolist()
         at = 52
-        self.left, self.right, self.lengths = (np.frombuffer(data, "<u4", rules, at + 4 * rules * k) for k in range(3))
-        at += 12 * rules
-        self.counts = np.frombuffer(data, "<u8", docs, at).astype(np.int64)
-        self.seq = np.frombuffer(data, "<u2", symbols, at + 8 * docs)
-        self.doc_ids = [d or None for d in data[at + 8 * docs + 2 * symbols :].decode().split("\n")]
+
+        def column(kind: str, size: int) -> np.ndarray:
+            nonlocal at
+            values = np.frombuffer(data, kind, size, at)
+            at += values.nbytes
+            return values
+
+        left, right, lengths = column("<u2", rules), column("<u2", rules), column("<u4", rules)
+        self.counts, self.first, self.skip = column("<u8", docs).astype(np.int64), column("<u8", docs), column("<u4", docs)
+        self.grammar = Grammar(column("<u2", symbols), base, left, right, lengths)
+        self.doc_ids = json.loads(data[at:])
 
     def ids(self) -> np.ndarray:
-        return expand(self.seq, self.base, self.left, self.right)
+        return self.grammar.all_ids()
 
     def document(self, i: int) -> np.ndarray:
         """Ids of document ``i``; only the symbols that overlap it are expanded."""
-        start = int(self.counts[:i].sum())
-        ends = np.cumsum(np.r_[np.ones(self.base, np.int64), self.lengths][self.seq])
-        first, last = np.searchsorted(ends, [start, start + self.counts[i] - 1], side="right")
-        skip = start - (int(ends[first - 1]) if first else 0)
-        return expand(self.seq[first : last + 1], self.base, self.left, self.right)[skip : skip + self.counts[i]]
+        last = int(self.first[i + 1]) + 1 if i + 1 < len(self.first) else len(self.grammar.seq)
+        start = int(self.skip[i])
+        return self.grammar.expand(self.grammar.seq[int(self.first[i]) : last])[start : start + self.counts[i]]
+
+
+WRITTEN = "part int, file string, offset long, bytes long, start long, ids long"
 
 
 def _written(folder: str, definition, end_id: int):
@@ -265,19 +205,21 @@ def _written(folder: str, definition, end_id: int):
         store, path = file_system(folder)
         encode = encoder(definition.value)
         base = max(encode.tokenizer.get_vocab_size(), end_id + 1)
-        done: list[tuple[str, int, int]] = []
+        task, file = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.rptk"
+        shards: list[tuple] = []
         names: list = []
         counts: list[np.ndarray] = []
         ids: list[np.ndarray] = []
-        start = size = 0
+        out = None
 
         def close() -> None:
-            nonlocal names, counts, ids, start, size
-            name = f"{uuid.uuid4().hex}.rptk"
-            with store.open_output_stream(f"{path}/{name}") as out:
-                out.write(shard_bytes(names, np.concatenate(counts), np.concatenate(ids), base))
-            done.append((name, start, size))
-            start, names, counts, ids, size = start + size, [], [], [], 0
+            nonlocal names, counts, ids, out
+            out = out or store.open_output_stream(f"{path}/{file}")
+            offset, start = (shards[-1][2] + shards[-1][3], shards[-1][4] + shards[-1][5]) if shards else (0, 0)
+            data = shard_bytes(names, np.concatenate(counts), np.concatenate(ids), base)
+            out.write(data)
+            shards.append((task, file, offset, len(data), start, sum(map(len, ids))))
+            names, counts, ids = [], [], []
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -285,23 +227,26 @@ def _written(folder: str, definition, end_id: int):
                 ids.append(np.insert(got, np.cumsum(per_text), end_id))
                 counts.append(per_text + 1)
                 names += part.column("id").to_pylist()
-                size += len(ids[-1])
-                if size >= SHARD_IDS:
+                if sum(map(len, ids)) >= SHARD_IDS:
                     close()
         if names:
             close()
-        files, starts, sizes = zip(*done) if done else ((), (), ())
-        columns = [pa.array([TaskContext.get().partitionId()] * len(files), pa.int32()), pa.array(files, pa.string()), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["part", "file", "start", "ids"])
+        if out:
+            out.close()
+            kinds = [pa.int32(), pa.string(), *[pa.int64()] * 4]
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*shards), kinds)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "file", "offset", "bytes", "start", "ids"])
 
     return run
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write the ids of all texts in ascending ``id_col`` order; (file, start, ids) of every shard file.
+    """Write the ids of all texts in ascending ``id_col`` order; (file, offset, bytes, start, ids) of every shard.
 
-    ``end_id`` follows each document. Null and empty texts have no other id. Rows without an
-    id come first; rows with equal ids stand side by side. ``start`` counts the ids of all earlier files.
+    ``end_id`` follows each document. Null and empty texts have no other id. Rows without an id
+    come first; rows with equal ids stand in the order of their texts' checksums, so that an id
+    shared by many rows is spread over tasks. ``start`` counts the ids of all earlier shards.
+    An empty table writes no file.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -309,43 +254,44 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     store.create_dir(path, recursive=True)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    written = (
-        rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(_written(folder, definition, end_id), "part int, file string, start long, ids long").checkpoint()
-    )
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("checksum"), text.alias("text"))
+    ordered = rows.repartitionByRange("id", "checksum").sortWithinPartitions("id", "checksum").select("id", "text")
+    written = ordered.mapInArrow(_written(folder, definition, end_id), WRITTEN).checkpoint()
     before, starts = 0, []
     for row in written.groupBy("part").agg(F.sum("ids").alias("ids")).orderBy("part").collect():
         starts.append((row["part"], before))
         before += row["ids"]
     parts = spark.createDataFrame(starts, "part int, before long")
-    return written.join(parts, "part").select("file", (F.col("before") + F.col("start")).alias("start"), "ids")
+    return written.join(parts, "part").select("file", "offset", "bytes", (F.col("before") + F.col("start")).alias("start"), "ids")
 
 
 def _digested(folder: str, id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = file_system(folder)
         for batch in batches:
-            for name, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
-                with store.open_input_file(f"{path}/{name}") as source:
-                    shard = Shard(source.read())
+            for row in batch.to_pylist():
+                with store.open_input_file(f"{path}/{row['file']}") as source:
+                    shard = Shard(source.read_at(row["bytes"], row["offset"]))
                 data = memoryview(shard.ids().astype("<u4").tobytes())
                 ends = np.cumsum(shard.counts)
                 sums = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip((ends - shard.counts).tolist(), ends.tolist())]
-                columns = [pa.array(shard.doc_ids, pa.string()).cast(id_type), pa.array(start + ends - shard.counts), pa.array(shard.counts), pa.array(sums, pa.int64())]
+                starts = row["start"] + ends - shard.counts
+                columns = [pa.array(shard.doc_ids, pa.string()).cast(id_type), pa.array(starts), pa.array(shard.counts), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "start", "n_tokens", "ids_crc32"])
 
     return run
 
 
-def digest_token_files(files: DataFrame, folder: str, id_type: pa.DataType = pa.int64()) -> DataFrame:
-    """(id, start, n_tokens, ids_crc32) of every document in ``files``, decoded from the shard files.
+def digest_token_files(shards: DataFrame, folder: str, id_type: pa.DataType = pa.int64()) -> DataFrame:
+    """(id, start, n_tokens, ids_crc32) of every document in ``shards``, decoded from the files.
 
     ``start`` is the number of ids of all earlier documents; the checksum is over the ids as
-    little-endian 32-bit numbers. No files give an empty result.
+    little-endian 32-bit numbers. No shards give an empty result.
     """
     kind = {pa.int64(): "long", pa.int32(): "int"}.get(id_type, "string")
-    tasks = max(1, files.count())
-    return files.repartition(tasks, "file").mapInArrow(_digested(folder, id_type), f"id {kind}, start long, n_tokens long, ids_crc32 long")
+    tasks = -(-shards.count() // SHARDS_READ) or 1
+    return shards.repartition(tasks, "file", "offset").mapInArrow(_digested(folder, id_type), f"id {kind}, start long, n_tokens long, ids_crc32 long")
 
 
 def token_folder(docs: DataFrame) -> str:

@@ -374,8 +374,10 @@ def test_id_encoder_equals_the_library():
 
 def test_any_document_is_read_alone():
     ids = np.random.default_rng(1).choice([5, 6, 7, 8, 9000], 5000, p=[0.4, 0.3, 0.2, 0.05, 0.05]).astype(np.uint16)
-    shard = token_files.Shard(token_files.shard_bytes([1, None, 3], np.array([1, 2999, 2000]), ids, 9001))
-    assert len(shard.seq) < 0.6 * len(ids)
+    names = ["", None, "two\nlines"]
+    shard = token_files.Shard(token_files.shard_bytes(names, np.array([1, 2999, 2000]), ids, 9001))
+    assert shard.doc_ids == names
+    assert len(shard.grammar.seq) < 0.4 * len(ids)
     assert np.array_equal(shard.ids(), ids)
     for i, (a, b) in enumerate(((0, 1), (1, 3000), (3000, 5000))):
         assert np.array_equal(shard.document(i), ids[a:b])
