@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.llm import decontaminate, quality, sharding, simhash, surrogates, token_files, toxicity, url_rules, web_archive, word_bpe
+from starfold.llm import alignment, decontaminate, quality, ranking, repeated_lines, sharding, simhash, surrogates, token_files, toxicity, url_rules, web_archive, word_bpe
 
 SHARDS = 16
 #: Session setting that holds the secret key of the surrogates, and the key for data that need no secrecy.
@@ -108,3 +108,20 @@ def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = token_files.token_folder(docs)
     files = token_files.write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
     return token_files.digest_token_files(files, folder).withColumnRenamed("id", "doc_id")
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by their words."""
+    return ranking.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of every document, those dropped because an earlier document has them, and a digest of the rest."""
+    rest = repeated_lines.drop_repeated_lines(_table(spark, base_dir, "documents"))
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and which of their tokens overlap."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.align_tokenizers(_table(spark, base_dir, "documents"), *files)
