@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm.components import connected_components
-from starfold.llm.verdicts import matching, row_key
+from starfold.llm.verdicts import matching, row_key, unused_name
 from starfold.llm.words import slices
 from starfold.session import checkpoint_root
 
@@ -289,5 +289,6 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated = kept.where("n > 1")
     if repeated.isEmpty():
         return single
-    copies = matching(docs, repeated, "left_semi", id_col, text_col).withColumn("_text_hash", F.xxhash64(F.col(text_col).cast("string")))
-    return single.unionByName(copies.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash"))
+    checksum = unused_name(docs, "_text_hash")
+    copies = matching(docs, repeated, "left_semi", id_col, text_col).withColumn(checksum, F.xxhash64(F.col(text_col).cast("string")))
+    return single.unionByName(copies.dropDuplicates([id_col, checksum]).drop(checksum))

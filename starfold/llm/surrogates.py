@@ -6,8 +6,8 @@ entity alone, so an entity gets the same one wherever it occurs (coreference), h
 punctuated. Digits stay digits with their separators, network addresses stay valid, upper case
 stays upper case, and a name keeps its title, script, length and ending, which carry gender.
 
-Number, address and name replacements are one-to-one by construction: halves of a number are
-shifted by keyed hashes of each other, letters are exchanged by keyed alphabets. E-mail and
+Number, address and name replacements are one-to-one by construction: halves of a number, and
+the letters of a name, are shifted by keyed hashes of each other. E-mail and
 IPv6 addresses, bank accounts and access keys are replaced by hashes; a check over all entities of a corpus
 looks for two that share a replacement and moves on to the next key schedule if it finds any.
 
@@ -17,16 +17,15 @@ shuffled.
 
 from __future__ import annotations
 
-import hashlib
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfold.llm.verdicts import unused_name
 from starfold.session import checkpoint_root
 
 _LOCAL = r"[\p{L}\p{N}_%+\-]++"
-EMAIL = rf"{_LOCAL}(?:\.{_LOCAL})*+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{{2,}}"
+#: The bounds on the parts of mailboxes and hosts keep a search from taking quadratic time or all the stack.
+EMAIL = rf"{_LOCAL}(?:\.{_LOCAL}){{0,31}}+@(?:[A-Za-z0-9\-]+\.){{1,126}}[A-Za-z]{{2,}}"
 SECRET = r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<!\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])"
@@ -55,7 +54,8 @@ TITLES = "Mr Mrs Ms Miss Sir Madam Herr Frau Monsieur Madame Mademoiselle Señor
 TITLES += "Mx Dr Prof Rev Doctor Professor Reverend Lord Lady Dame Captain Doktor Professorin Docteur Professeur Maître Mme Mlle".split()
 TITLES += "Sr Sra Srta Don Doña Dra Doctora Profesor Profesora Доктор Профессор".split()
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
-NAME = rf"{_TITLE} (?:{_TITLE} )*\p{{Lu}}\p{{L}}+(?:[ \-]\p{{Lu}}\p{{L}}+){{0,2}}"
+_NAME_WORD = r"\p{Lu}\p{L}{1,50}+(?!\p{L})"
+NAME = rf"{_TITLE} (?:{_TITLE} ){{0,9}}{_NAME_WORD}(?:[ \-]{_NAME_WORD}){{0,2}}"
 
 #: Alternatives in order; the first that fits decides. Entities start only where no word or number goes on.
 ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join((EMAIL, SECRET, IPV6, ADDRESS, IBAN, PAIRED_PHONE, PHONE, CARD, LOCAL_PHONE, NAME))})"
@@ -178,27 +178,47 @@ def _new_secret(text: Column, key: str) -> Column:
     return _same_case(text, F.substring(digests, F.lit(1), F.length(text)))
 
 
-def _alphabets(key: str) -> tuple[str, str]:
-    """Letters, and the letters that replace them: each class is rotated in a keyed order, so none stays as it is."""
-    old, new = "", ""
-    for letters in LETTER_CLASSES:
-        order = list(letters)
-        random.Random(hashlib.sha256(f"{key}/{letters}".encode()).digest()).shuffle(order)
-        following = dict(zip(order, order[1:] + order[:1]))
-        for kind in (str, str.upper):
-            old += kind(letters)
-            new += kind("".join(following[x] for x in letters))
-    return old, new
+_LOWER = "".join(LETTER_CLASSES)
+_UPPER = _LOWER.upper()
+#: For every letter of ``_LOWER``: where its class starts there, and how many letters it has.
+_CLASS_STARTS = [_LOWER.index(letters) for letters in LETTER_CLASSES for _ in letters]
+_CLASS_SIZES = [len(letters) for letters in LETTER_CLASSES for _ in letters]
+
+
+def _shifted_letter(letter: Column, number: Column) -> Column:
+    """Another letter of the same class, ``number`` places on; letters of no class stay."""
+    at = F.position(letter, F.lit(_LOWER))
+    start, size = F.get(F.lit(_CLASS_STARTS), at - 1), F.get(F.lit(_CLASS_SIZES), at - 1)
+    moved = start + (at - start + number % (size - 1)) % size + 1
+    return F.when(at > 0, F.substring(F.lit(_LOWER), moved.cast("int"), F.lit(1))).otherwise(letter)
+
+
+def _new_word(word: Column, key: str) -> Column:
+    """A lower-case word with all letters but the last changed, one after another.
+
+    How far a letter moves depends on all others, so pairs of names tell nothing about further
+    names; each step can be undone, so different words stay different.
+    """
+
+    def step(w: Column, i: Column) -> Column:
+        before, after = F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.length(w))
+        return F.concat(before, _shifted_letter(F.substring(w, i, F.lit(1)), _number(key, F.concat(before, F.lit("_"), after), "name")), after)
+
+    places = F.filter(F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1))), lambda i: i < F.length(word))
+    return F.aggregate(places, word, step)
 
 
 def _new_name(text: Column, key: str) -> Column:
-    """Titles stay; of each following word all letters but the last are exchanged."""
-    old, new = _alphabets(key)
+    """Titles stay; each following word keeps its length, script, upper case and last letter."""
+
+    def renamed(w: Column) -> Column:
+        word = F.regexp_extract(w, r"\A\p{L}*", 0)
+        new = _new_word(F.translate(word, _UPPER, _LOWER), key)
+        cased = F.zip_with(F.split(word, ""), F.split(new, ""), lambda old, n: F.when(old == F.translate(old, _UPPER, _LOWER), n).otherwise(F.translate(n, _LOWER, _UPPER)))
+        return F.concat(F.array_join(cased, ""), F.regexp_extract(w, r"[ \-]*\z", 0))
+
     words = F.split(text, "(?<=[ \\-])", -1)
-    body = lambda w: F.regexp_replace(w, r".[ \-]?$", "")
-    return F.array_join(
-        F.transform(words, lambda w: F.when(w.rlike(rf"\A{_TITLE} \z"), w).otherwise(F.concat(F.translate(body(w), old, new), F.regexp_extract(w, r".[ \-]?$", 0)))), ""
-    )
+    return F.array_join(F.transform(words, lambda w: F.when(w.rlike(rf"\A{_TITLE} \z"), w).otherwise(renamed(w))), "")
 
 
 def surrogate(entity: Column, key: str) -> Column:
@@ -258,14 +278,15 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text", count_co
 
     ``key`` is a secret: without it replacements cannot be recomputed. ``count_col``, if given,
     receives the number of entities of each text. Null and empty texts stay as they are, texts
-    without entities are returned unchanged, and repeated rows are treated alike.
+    without entities are returned unchanged, repeated rows are treated alike, and an empty table stays empty.
     """
     checkpoint_root(docs.sparkSession)
     key = safe_key(docs, text_col, key)
-    text, found = F.col(text_col).cast("string"), F.col("_entities")
+    held = unused_name(docs, "_entities")
+    text, found = F.col(text_col).cast("string"), F.col(held)
     new = F.transform(found, lambda entity: surrogate(entity, key))
     joined = F.zip_with(F.split(text, ENTITY, -1), new, lambda gap, name: F.concat(gap, F.coalesce(name, F.lit(""))))
     columns = {text_col: F.when(F.size(found) > 0, F.array_join(joined, "")).otherwise(text)}
     if count_col:
         columns[count_col] = F.greatest(F.size(found), F.lit(0))
-    return docs.withColumn("_entities", entities(text)).withColumns(columns).drop("_entities")
+    return docs.withColumn(held, entities(text)).withColumns(columns).drop(held)

@@ -44,7 +44,7 @@ SHARD_IDS = 2_000_000
 #: Shards that one task reads back.
 SHARDS_READ = 8
 #: Words remembered per process before those seen only once are dropped, which bounds memory.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def word_pattern(letters: str, digits: str, spaces: str) -> str:

@@ -248,6 +248,27 @@ def test_titles_and_ordinary_numbers(spark):
     assert [out[i + 1] for i in range(len(plain))] == plain
 
 
+def test_long_runs_of_every_pattern(spark):
+    # Made-up personal data, repeated until any search that recurses would run out of stack.
+    parts = ["a.", "x@a.", "a@b.co ", "Dr ", "Dr Ab ", "Ab-", "1:", "ab:", "1.", "10.0.0.1.", "+1 ", "12 ", "(0)", "0a", "GB82 WEST ", "555-", "é", "A", " "]
+    texts = ["x@" + "a." * 30_000 + "com", *("x@" + p * 2000 + "com" for p in parts)]
+    rows = docs(spark, texts).withColumnsRenamed({"id": "_entities"})
+    out = surrogates.replace_entities(rows, "k")
+    assert out.columns == rows.columns
+    assert out.where("text is not null").count() == len(texts)
+
+
+def test_name_surrogates_are_one_to_one_and_unrelated(spark):
+    names = sorted({a + b + c for a in ("Ma", "Lo", "Be", "Ти", "Mc") for b in ("r", "l", "nn", "Do", "б") for c in ("ia", "o", "ez", "а", "e")})
+    rows = spark.createDataFrame([(f"Mrs {n}",) for n in names], "text string").withColumn("new", surrogates.surrogate(F.col("text"), "k"))
+    new = {r.text[4:]: r.new[4:] for r in rows.collect()}
+    assert len(set(new.values())) == len(names)
+    for old, name in new.items():
+        assert name != old and len(name) == len(old) and name[-1] == old[-1] and [c.isupper() for c in name] == [c.isupper() for c in old]
+    # A letter has no fixed replacement.
+    assert len({name[0] for old, name in new.items() if old[0] == "M"}) > 5
+
+
 def test_number_surrogates_are_one_to_one(spark):
     phones = spark.range(20000).select(F.format_string("+1 555-%05d", "id").alias("text"))
     new = phones.select("text", surrogates.surrogate(F.col("text"), "k").alias("new"))
