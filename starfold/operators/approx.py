@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,45 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFram
     buckets = 1 << 20
     h = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets))
     return df.filter(h < F.lit(int(round(fraction * buckets))))
+
+
+def drift(df: DataFrame, batch: str, fields: Sequence[str], k: int = 1000, points: int = 400) -> DataFrame:
+    """Per ``batch`` and number field: ``readable`` and ``unreadable`` (null) values, and the ``gap`` to the batch before.
+
+    The gap is the largest difference between the two batches' shares of values up to any number. Each
+    batch is reduced to ``points`` quantiles of a KLL sketch of size ``k``, which keeps the gap within
+    0.02 of the exact one. It is null where either batch has no readable value.
+    """
+    long = df.select(batch, *fields).unpivot([batch], list(fields), "field", "value")
+    per = long.groupBy(batch, "field").agg(
+        F.count("value").alias("readable"), F.count_if(F.col("value").isNull()).alias("unreadable"), F.kll_sketch_agg_double("value", k).alias("_sketch")
+    )
+    shares = F.array(*[F.lit((i + 0.5) / points) for i in range(points)])
+    per = per.withColumn("_own", F.when(F.col("readable") > 0, F.kll_sketch_get_quantile_double("_sketch", shares))).drop("_sketch")
+    # One row per batch and field, so the window stays small.
+    per = per.withColumn("_before", F.lag("_own").over(Window.partitionBy("field").orderBy(batch)))
+    signed = lambda values, sign: F.transform(values, lambda x: F.struct(x.alias("x"), F.lit(sign).alias("sign")))
+    steps = per.select(batch, "field", F.explode(F.concat(signed(F.col("_own"), 1), signed(F.col("_before"), -1))).alias("_step"))
+    up_to = Window.partitionBy(batch, "field").orderBy("_step.x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    apart = steps.select(batch, "field", F.abs(F.sum("_step.sign").over(up_to)).alias("_apart"))
+    gaps = apart.groupBy(batch, "field").agg((F.max("_apart") / points).alias("gap"))
+    return per.join(gaps, [batch, "field"], "left").select(batch, "field", "readable", "unreadable", "gap")
+
+
+def gained_and_lost(df: DataFrame, period: str, member: str, size: int = 15) -> DataFrame:
+    """Per ``period``: estimated distinct ``members``, those ``gained`` since the period before, and those ``lost``.
+
+    The period before is the latest earlier one with a member; in the first, all are gained. Theta
+    sketches of ``2 ** size`` entries count up to that many members exactly and err by under 2 % of both
+    periods' members beyond. Null members are left out.
+    """
+    per = df.where(F.col(member).isNotNull()).groupBy(period).agg(F.theta_sketch_agg(member, size).alias("_own"))
+    # One row per period, so the window stays small.
+    per = per.withColumn("_before", F.lag("_own").over(Window.orderBy(period)))
+    estimate = lambda sketch: F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+    return per.select(
+        period,
+        estimate(F.col("_own")).alias("members"),
+        estimate(F.when(F.col("_before").isNull(), F.col("_own")).otherwise(F.theta_difference("_own", "_before"))).alias("gained"),
+        estimate(F.theta_difference("_before", "_own")).alias("lost"),
+    )

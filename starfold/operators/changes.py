@@ -70,3 +70,12 @@ def value_periods(df: DataFrame, key: str, fields: Sequence[str], time: str, seq
         F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_values"))
     )
     return starts.select(key, "_values.*", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: ``row_count`` of ``after``, and how many of its rows are ``changed``: not in ``before`` with equal values."""
+    both = after.withColumn("_after", F.lit(1)).unionByName(before.select(*after.columns).withColumn("_after", F.lit(0)))
+    per_row = both.groupBy(*after.columns).agg(F.sum("_after").alias("n"), F.min("_after").alias("new"))
+    return per_row.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), F.coalesce(F.sum(F.when(F.col("new") == 1, F.col("n"))), F.lit(0)).alias("changed")
+    )

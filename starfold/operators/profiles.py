@@ -20,7 +20,7 @@ def count_rules(df: DataFrame, rules: Sequence[tuple[str, Column]], name: str =
 
 
 def reject_summary(tagged: DataFrame, reasons: Sequence[str], reason: str = "reject_reason") -> DataFrame:
-    """Rejects per reason, every listed reason included (0 when none), and their share of all rows.
+    """Rejects per reason, every listed reason included (0 when none), and their share of all rows (null without rows).
 
     The row total travels through the unpivot as an id column, so the whole
     summary is one aggregation pass with no join.
@@ -30,5 +30,5 @@ def reject_summary(tagged: DataFrame, reasons: Sequence[str], reason: str = "rej
     return long.select(
         reason,
         F.col("rejects").cast("bigint").alias("rejects"),
-        (F.col("rejects") / F.col("_n")).cast("double").alias("share"),
+        F.try_divide("rejects", "_n").cast("double").alias("share"),
     )

@@ -15,35 +15,24 @@ from pyspark.sql import functions as F
 from starfold.functions import exact_sum, to_cents
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the number of rows of ``df``."""
-    return df.agg(F.count("*").alias("rows"))
-
-
-def duplicate_key_count(df: DataFrame, key: str) -> DataFrame:
-    """``repeated_keys`` (key values with more than one row) and ``surplus_rows`` (rows minus keys).
+def duplicate_key_counts(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Repeated keys and surplus rows of several ``(name, df, key)`` tables in one job; an empty table has 0 of both.
 
-    A null key counts as one value. The per-key counts are aggregated partially
-    before the shuffle, so a hot key does not gather its rows in one task.
+    ``repeated_keys`` are key values with more than one row, ``surplus_rows`` are rows minus keys. A
+    null key counts as one value. The per-key counts are aggregated partially before the shuffle,
+    so a hot key does not gather its rows in one task.
     """
-    per_key = df.groupBy(key).agg(F.count("*").alias("n"))
-    return per_key.agg(
-        F.count_if(F.col("n") > 1).alias("repeated_keys"),
-        (F.coalesce(F.sum("n"), F.lit(0)) - F.count("*")).cast("bigint").alias("surplus_rows"),
-    )
-
-
-def duplicate_key_counts(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """:func:`duplicate_key_count` for several ``(name, df, key)`` tables in one job."""
     parts = [df.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("_k")) for name, df, key in tables]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     per_key = union.groupBy("table_name", "_k").agg(F.count("*").alias("n"))
-    return per_key.groupBy("table_name").agg(
+    counted = per_key.groupBy("table_name").agg(
         F.count_if(F.col("n") > 1).alias("repeated_keys"),
         (F.sum("n") - F.count("*")).cast("bigint").alias("surplus_rows"),
     )
+    names = union.sparkSession.createDataFrame([(name,) for name, _, _ in tables], "table_name string")
+    return names.join(counted, "table_name", "left").na.fill(0)
 
 
 def control_total(df: DataFrame, measure: str = "sales_amount") -> DataFrame:

@@ -425,7 +425,7 @@ def province_alias_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_sources(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows delivered by each of the four sources; stores is null when that source is absent."""
+    """Rows delivered by each of the four sources, 0 for an empty one; stores is null when that source is absent."""
     o, c, p = _raw(spark, base_dir)
     stores = read_optional(spark, base_dir, "raw_stores")
     parts = [o.select(F.lit("orders").alias("source")), c.select(F.lit("customers").alias("source")),
@@ -436,8 +436,9 @@ def extract_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     for part in parts[1:]:
         union = union.unionByName(part)
     counted = union.groupBy("source").agg(F.count("*").alias("rows"))
-    names = spark.createDataFrame([(s,) for s in ("orders", "customers", "products", "stores")], "source string")
-    return names.join(counted, "source", "left").select("source", F.col("rows").cast("bigint"))
+    sources = [("orders", 0), ("customers", 0), ("products", 0), ("stores", None if stores is None else 0)]
+    names = spark.createDataFrame(sources, "source string, none bigint")
+    return names.join(counted, "source", "left").select("source", F.coalesce("rows", "none").alias("rows"))
 
 
 # ---------------------------------------------------------------- warehouse writes
@@ -702,3 +703,94 @@ def sample_orders_for_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """A reproducible 1% sample of routed orders, the same rate for every outcome."""
     tagged = _run(spark, base_dir).tagged.select(*retail.REJECT_COLUMNS)
     return approx.hash_sample(tagged, "order_id", 0.01, seed=20250101)
+
+
+# ---------------------------------------------------------------- further loads
+
+
+def load_all_or_nothing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What readers find in each table before a load, after it stopped just before its end, and after it ran again.
+
+    ``changed`` counts rows that the starting table does not hold with equal values.
+    """
+    wh = _existing_warehouse(spark, base_dir, "all-or-nothing")
+    run = _run(spark, base_dir)
+    sales = runs.materialize(run.sales, new_work_dir(spark, "sales"))
+
+    def found(moment: str) -> DataFrame:
+        rows = None
+        for table, start in (("dim_customer", "wh_customer"), ("dim_product", "wh_product"), ("fact_sales", "wh_sales")):
+            counted = changes.changed_rows(read_table(spark, base_dir, start), wh.read(table))
+            counted = counted.select(F.lit(moment).alias("moment"), F.lit(table).alias("table_name"), "row_count", "changed")
+            rows = counted if rows is None else rows.unionByName(counted)
+        return runs.materialize(rows, new_work_dir(spark, f"found-{moment}"))
+
+    def stop() -> None:
+        raise runs.InterruptedRun("stopped after the last row was written")
+
+    before = found("before")
+    try:
+        runs.load_star_schema(wh, run.customers, run.products, sales, "run-1", before_publishing=stop)
+    except runs.InterruptedRun:
+        pass
+    stopped = found("stopped")
+    runs.load_star_schema(wh, run.customers, run.products, sales, "run-1")
+    return before.unionByName(stopped).unionByName(found("after"))
+
+
+def weekly_load_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every sale of each weekly run, and whether the fact table grew by just that."""
+    wh = _existing_warehouse(spark, base_dir, "ledger")
+    inputs = runs.batch_inputs(*_raw(spark, base_dir))
+    runs.run_batches(spark, inputs, wh, new_work_dir(spark, "ledger-out"))
+    return runs.load_ledger(runs.batch_sales(inputs.tagged), wh.read("fact_sales", with_load=True), inputs.batches)
+
+
+def _loaded_warehouse(spark: SparkSession, base_dir: str, label: str) -> tuple[Warehouse, retail.RunFrames]:
+    """The existing warehouse after one run's load."""
+    wh = _existing_warehouse(spark, base_dir, label)
+    run = _run(spark, base_dir)
+    sales = runs.materialize(run.sales, new_work_dir(spark, "sales"))
+    runs.load_star_schema(wh, run.customers, run.products, sales, "run-1")
+    return wh, run
+
+
+def load_late_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts added for orders that were first rejected and whose latest delivery is a good sale."""
+    wh, run = _loaded_warehouse(spark, base_dir, "late-sales")
+    sales = runs.late_sales(read_table(spark, base_dir, "raw_orders"), run.customers, run.products)
+    return runs.load_late_sales(sales, run.tagged, wh, "late-sales")
+
+
+def load_store_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every loaded fact with the store that took its order."""
+    wh, _ = _loaded_warehouse(spark, base_dir, "store-sales")
+    return runs.load_store_sales(wh, stores_by_province(spark, base_dir), read_table(spark, base_dir, "raw_order_stores"))
+
+
+# ---------------------------------------------------------------- prices, drift and customers over time
+
+
+def list_price_at_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sale's charged price against the product's list price on the order day."""
+    prices = retail.product_columns(retail.flatten_products(read_table(spark, base_dir, "raw_products")))
+    return reports.list_price_at_order(_run(spark, base_dir).sales, prices)
+
+
+def weekly_extract_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the numbers of each weekly order extract have shifted from the week before."""
+    o = retail.null_order_tokens(read_table(spark, base_dir, "raw_orders"))
+    fields = ["qty", "unit_price", "discount_pct"]
+    return approx.drift(o.select("batch_id", *[coerce_numeric(F.col(c)).alias(c) for c in fields]), "batch_id", fields)
+
+
+def customers_gained_and_lost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated buying customers per week, and how many came or stayed away since the week before."""
+    week = F.date_trunc("week", "order_date").cast("date").alias("week")
+    return approx.gained_and_lost(_run(spark, base_dir).sales.select(week, "customer_id"), "week", "customer_id").withColumnRenamed("members", "customers")
+
+
+def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 by how recently, how often and for how much they bought."""
+    facts, _, _ = warehouse_after_run(spark, base_dir)
+    return reports.customer_rfm_scores(facts)

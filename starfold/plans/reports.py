@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from starfold.functions import control_total, exact_sum, to_cents
 from starfold.functions.amounts import EXACT_MONEY, exact, exact_double_sum, exact_mean
+from starfold.operators.ranks import count_lower
 from starfold.operators.routing import mark_presence
+from starfold.session import new_work_dir
 
 
 def sales_by_province_month(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -128,3 +130,40 @@ def customer_retention(facts: DataFrame) -> DataFrame:
         F.sum("orders").cast("bigint").alias("orders"),
         F.sum("sales").cast("double").alias("sales"),
     )
+
+
+def list_price_at_order(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every sale with its product's ``list_price`` on the order day, when that was ``listed_at``, and the ``difference``.
+
+    ``prices`` holds every delivered product record. The latest one up to the end of the order day
+    counts, also with a null price. Prices are looked up once per product and day, so a product
+    with very many sales adds no more than its days to a window.
+    """
+    record = F.struct("ingested_at", "src_seq", "price")
+    listed = prices.select("product_id", F.to_date("ingested_at").alias("day"), record.alias("record"))
+    asked = sales.select("product_id", F.col("order_date").alias("day"), F.lit(None).cast(listed.schema["record"].dataType).alias("record"))
+    days = listed.unionByName(asked).groupBy("product_id", "day").agg(F.max("record").alias("record"))
+    until = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = days.select(F.col("product_id").alias("_id"), F.col("day").alias("_day"), F.max("record").over(until).alias("_record"))
+    joined = sales.join(known, (F.col("product_id") == F.col("_id")) & (F.col("order_date") == F.col("_day")), "left")
+    price = F.col("_record.price")
+    return joined.select(
+        "order_id", "product_id", "order_date", "unit_price", price.alias("list_price"),
+        F.col("_record.ingested_at").alias("listed_at"), (F.col("unit_price") - price).alias("difference"),
+    )
+
+
+def customer_rfm_scores(facts: DataFrame) -> DataFrame:
+    """Per customer: last order, orders and sales, each scored from 1 to 5 by the share of all customers below it."""
+    own = facts.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"), F.count("*").alias("orders"), control_total(F.col("sales_amount")).alias("sales")
+    )
+    path = new_work_dir(facts.sparkSession, "customer-scores")
+    own.write.parquet(path)
+    own = facts.sparkSession.read.parquet(path)
+    customers = own.count()
+    out = own
+    for value, score in (("last_order", "recency_score"), ("orders", "frequency_score"), ("sales", "monetary_score")):
+        points = (1 + F.expr(f"5 * lower div {max(customers, 1)}")).cast("int").alias(score)
+        out = out.join(count_lower(own, value).select(value, points), value)
+    return out.select("customer_id", "last_order", "orders", "sales", "recency_score", "frequency_score", "monetary_score")

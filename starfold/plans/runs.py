@@ -19,16 +19,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starfold.functions import control_total, exact_sum, to_cents
+from starfold.functions import control_total, exact_sum, null_na_tokens, to_cents
 from starfold.functions.amounts import EXACT_MONEY
 from starfold.operators.dedupe import keep_first, keep_latest
 from starfold.operators.reconcile import reconcile
 from starfold.operators.routing import mark_presence, semi_join_known
 from starfold.plans import retail
 from starfold.session import new_work_dir
-from starfold.sources.tables import ORDER_REJECTS, VALIDATION
+from starfold.sources.extracts import read_extracts
+from starfold.sources.tables import VALIDATION
 from starfold.warehouse import versions
-from starfold.warehouse.outputs import read_rejects_csv, read_validation_json, write_rejects_csv, write_validation_json
+from starfold.warehouse.outputs import (
+    read_batch_rejects_csv,
+    read_validation_json,
+    write_batch_rejects_csv,
+    write_rejects_csv,
+    write_validation_json,
+)
 from starfold.warehouse.store import DIMENSIONS, FACT_REQUIRED, Warehouse, new_facts
 
 
@@ -48,17 +55,27 @@ class RunResult:
     validation_path: str
 
 
-def load_star_schema(wh: Warehouse, customers: DataFrame, products: DataFrame, sales: DataFrame, load_name: str) -> None:
-    """Create missing tables, upsert both dimensions, then append the new facts.
+def load_star_schema(
+    wh: Warehouse,
+    customers: DataFrame,
+    products: DataFrame,
+    sales: DataFrame,
+    load_name: str,
+    before_publishing: Callable[[], None] | None = None,
+) -> None:
+    """Create missing tables, upsert both dimensions and append the new facts, as one change.
 
-    Dimensions are written before facts. Every step is idempotent, so rerunning
-    an interrupted load completes it; readers may see the dimensions of a load
-    whose facts are not written yet.
+    Readers see the old state of all three tables until the last row is written, then the new
+    state of all three. Running a stopped load again completes it. ``before_publishing`` is called
+    when everything is written and nothing is visible yet.
     """
     wh.ensure_tables()
-    wh.upsert_dimension("dim_customer", customers)
-    wh.upsert_dimension("dim_product", products)
-    wh.insert_facts(sales, load_name)
+    with wh.change():
+        wh.upsert_dimension("dim_customer", customers)
+        wh.upsert_dimension("dim_product", products)
+        wh.insert_facts(sales, load_name)
+        if before_publishing is not None:
+            before_publishing()
 
 
 def run_etl(
@@ -86,6 +103,21 @@ def run_etl(
     return RunResult(read_validation_json(spark, f"{out_dir}/validation"), rejects_path, validation_path)
 
 
+def run_from_files(
+    spark: SparkSession, orders: str, customers: str, products: str, stores: str, wh: Warehouse, out_dir: str, load_name: str
+) -> DataFrame:
+    """One whole run over delivered files: how many records each held, repeats included, and the validation record.
+
+    Lines with the wrong number of fields, or a file that lacks a column, stop the run before anything is loaded.
+    """
+    read = read_extracts(spark, orders, customers, products, new_work_dir(spark, "extracts"), stores)
+    if not read.malformed.isEmpty():
+        raise ValueError(f"malformed line: {read.malformed.first()}")
+    result = run_etl(spark, read.orders, read.customers, read.products, wh, out_dir, load_name, read.stores)
+    counts = {name: getattr(read, name).count() for name in ("customers", "orders", "products", "stores")}
+    return result.validation.select(*[F.lit(n).cast("bigint").alias(f"{name}_read") for name, n in counts.items()], "*")
+
+
 def fact_summary(wh: Warehouse) -> tuple[int, float]:
     """(row count, total sales rounded to cents) of the current fact table."""
     row = wh.read("fact_sales").agg(F.count("*").alias("n"), control_total(F.col("sales_amount")).alias("t")).first()
@@ -109,7 +141,7 @@ def idempotency_check(
         load_star_schema(wh, customers, products, sales, f"idempotency-{load_no}")
         n, total = fact_summary(wh)
         rows.append((load_no, n, total))
-        snapshots.append({d: versions.latest_version(spark, wh.table_dir(d)) for d in DIMENSIONS})
+        snapshots.append({d: wh.snapshot(d) for d in DIMENSIONS})
     equal = all(
         same_rows(spark.read.parquet(snapshots[0][d]), spark.read.parquet(snapshots[1][d])) for d in DIMENSIONS
     )
@@ -263,21 +295,20 @@ def _run_span(
     in_span = F.col("batch_id").isin(span)
     tagged = tagged_all.filter(in_span)
     rejects = tagged.filter(F.col("reject_reason").isNotNull()).select(*retail.REJECT_COLUMNS, "batch_id")
-    write_rejects_csv(rejects, f"{out_dir}/rejects/{name}", partition_by="batch_id")
-
-    for dim, delta, key in (
-        ("dim_customer", inputs.customers, "customer_id"),
-        ("dim_product", inputs.products, "product_id"),
-    ):
-        last = keep_latest(delta.filter(in_span), key, ["batch_id"]).drop("batch_id")
-        wh.upsert_dimension(dim, last)
-    if after_dimensions is not None:
-        after_dimensions(span)
-
-    sales = retail.with_amounts(tagged.filter(F.col("reject_reason").isNull()))
-    sales = sales.select(*retail.SALES_COLUMNS, "batch_id")
-    earliest = keep_first(sales.dropna(subset=list(FACT_REQUIRED)), "order_id", ["batch_id"])
-    wh.insert_facts(earliest, name, partition_by="batch_id")
+    write_batch_rejects_csv(rejects, f"{out_dir}/rejects/{name}", span)
+
+    sales = batch_sales(tagged)
+    with wh.change():
+        for dim, delta, key in (
+            ("dim_customer", inputs.customers, "customer_id"),
+            ("dim_product", inputs.products, "product_id"),
+        ):
+            last = keep_latest(delta.filter(in_span), key, ["batch_id"]).drop("batch_id")
+            wh.upsert_dimension(dim, last)
+        if after_dimensions is not None:
+            after_dimensions(span)
+        earliest = keep_first(sales.dropna(subset=list(FACT_REQUIRED)), "order_id", ["batch_id"])
+        wh.insert_facts(earliest, name, partition_by="batch_id")
 
     facts = wh.read("fact_sales", with_load=True)
     records = batch_records(sales, facts, span)
@@ -285,6 +316,53 @@ def _run_span(
     wh.mark_batches_done(span)
 
 
+def batch_sales(tagged: DataFrame) -> DataFrame:
+    """The sales of every batch, with their amounts and ``batch_id``."""
+    sales = retail.with_amounts(tagged.filter(F.col("reject_reason").isNull()))
+    return sales.select(*retail.SALES_COLUMNS, "batch_id")
+
+
+def load_ledger(sales: DataFrame, facts: DataFrame, batches: list[int]) -> DataFrame:
+    """What became of every sale of each batch: already loaded, left out for a missing id, or added.
+
+    ``facts`` is the fact table with ``_batch``, the batch that loaded a row. ``status`` is PASS when the
+    table grew by exactly the rows and the amount that the batch's own sales account for, and no
+    order id occurs twice. Sums are compared exactly and shown rounded to cents.
+    """
+    before = min(batches, default=0) - 1
+    at = F.coalesce(F.col("_batch").cast("bigint"), F.lit(before))
+    loaded = facts.groupBy(F.col("order_id").alias("_id")).agg(F.min(at).alias("_at"))
+    found = sales.join(loaded, F.col("order_id").eqNullSafe(F.col("_id")), "left")
+    earlier = F.coalesce(F.col("_at") < F.col("batch_id"), F.lit(False))
+    lacks_id = F.col("customer_id").isNull() | F.col("product_id").isNull()
+    added = ~earlier & ~lacks_id
+    own = found.groupBy("batch_id").agg(
+        F.count("*").alias("sales"),
+        F.count_if(earlier).alias("already_loaded"),
+        F.count_if(~earlier & lacks_id).alias("missing_id"),
+        F.count_if(added).alias("added"),
+        exact_sum(F.when(added, F.col("sales_amount"))).alias("_added"),
+    )
+    grown = facts.groupBy(at.alias("batch_id")).agg(F.count("*").alias("_rows"), exact_sum(F.col("sales_amount")).alias("_sum"))
+    spark = sales.sparkSession
+    listed = spark.createDataFrame([(b,) for b in [before, *batches]], "batch_id bigint")
+    # One row per batch, so a window over all of them stays small.
+    running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = listed.join(grown, "batch_id", "left").join(own, "batch_id", "left")
+    rows = rows.na.fill(0, ["_rows", "sales", "already_loaded", "missing_id", "added"])
+    zero = F.lit(0).cast(EXACT_MONEY)
+    rows = rows.withColumns({"_sum": F.coalesce("_sum", zero), "_added": F.coalesce("_added", zero)})
+    rows = rows.withColumns({"facts_after": F.sum("_rows").over(running), "_total": F.sum("_sum").over(running)})
+    repeats = batch_records(sales, facts, batches).select("batch_id", "duplicate_order_ids")
+    ok = (F.col("_rows") == F.col("added")) & (F.col("_sum") == F.col("_added")) & (F.col("duplicate_order_ids") == 0)
+    return rows.join(repeats, "batch_id").select(
+        "batch_id", "sales", "already_loaded", "missing_id", "added",
+        (F.col("facts_after") - F.col("_rows")).alias("facts_before"), "facts_after",
+        to_cents(F.col("_added")).alias("added_sales"), to_cents(F.col("_total")).alias("total_after"),
+        F.when(ok, "PASS").otherwise("FAIL").alias("status"),
+    )
+
+
 def batch_records(sales: DataFrame, facts: DataFrame, span: list[int]) -> DataFrame:
     """Validation record of every batch of a span, from the fact table as written.
 
@@ -341,12 +419,9 @@ def batch_records(sales: DataFrame, facts: DataFrame, span: list[int]) -> DataFr
 
 
 def read_batch_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every order rejected by a batch, with its ``batch_id``, from the reject files under ``out_dir``."""
+    """Every order rejected by a batch, with its ``batch_id``, from the newest reject file of each batch under ``out_dir``."""
     base = f"{out_dir}/rejects"
-    rows = spark.createDataFrame([], ORDER_REJECTS).select(F.lit(0).cast("bigint").alias("batch_id"), "*")
-    for name in versions.child_names(spark, base, "batches-"):
-        rows = rows.unionByName(read_rejects_csv(spark, f"{base}/{name}").withColumn("batch_id", F.col("batch_id").cast("bigint")))
-    return rows
+    return read_batch_rejects_csv(spark, [f"{base}/{name}" for name in versions.child_names(spark, base, "batches-")])
 
 
 def read_batch_validations(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -391,6 +466,42 @@ def corrected_facts(facts: DataFrame, raw_orders: DataFrame, customers: DataFram
     )
 
 
+def late_sales(raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders whose latest delivery is a good sale, with their amounts; what earlier deliveries said plays no part."""
+    latest = keep_latest(retail.null_order_tokens(raw_orders), "order_id", retail.DELIVERY_ORDER)
+    typed = retail.order_columns(latest).withColumn("valid", retail.fields_valid())
+    return retail.sales_from_tagged(retail.tag_reject_reason(typed, customers, products))
+
+
+def load_late_sales(sales: DataFrame, first_reasons: DataFrame, wh: Warehouse, load_name: str) -> DataFrame:
+    """Append those ``sales`` that are not loaded yet; returns them with the reason that first kept each order out.
+
+    ``first_reasons`` has one ``reject_reason`` per ``order_id``. Loaded facts stay as they are.
+    """
+    fresh = new_facts(wh.read("fact_sales"), sales)
+    reasons = first_reasons.select(F.col("order_id").alias("_id"), F.col("reject_reason").alias("first_reason"))
+    added = fresh.join(reasons, F.col("order_id").eqNullSafe(F.col("_id")), "left").select("first_reason", *retail.SALES_COLUMNS)
+    added = materialize(added, new_work_dir(wh.spark, "late-sales"))
+    wh.insert_facts(added, load_name)
+    return added
+
+
+def load_store_sales(wh: Warehouse, stores: DataFrame, order_stores: DataFrame) -> DataFrame:
+    """Write the store dimension, and every loaded fact with the store that took its order; returns these facts.
+
+    An order's first store row counts, also when it names no store. ``store_found`` says whether
+    ``stores`` has the id. Every call writes new versions of both tables and changes no other.
+    """
+    spark = wh.spark
+    dim = materialize(stores, versions.next_version(spark, wh.table_dir("dim_store")))
+    first = keep_first(order_stores.withColumn("order_id", null_na_tokens(F.col("order_id"))), "order_id", retail.DELIVERY_ORDER)
+    first = first.select(F.col("order_id").alias("_id"), "store_id")
+    facts = wh.read("fact_sales")
+    placed = facts.join(first, F.col("order_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    marked = mark_presence(placed, dim, "store_id", "store_found")
+    return materialize(marked.select(*facts.columns, "store_id", "store_found"), versions.next_version(spark, wh.table_dir("fact_store_sales")))
+
+
 def recycle_rejects(rejects: DataFrame, raw_customers: DataFrame, raw_products: DataFrame, wh: Warehouse, load_name: str) -> DataFrame:
     """Load rejected orders whose missing customer or product has been delivered since; returns the facts added.
 

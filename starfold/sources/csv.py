@@ -11,8 +11,12 @@ one task per file. Large extracts should therefore arrive as many files.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from pyspark.sql import types as T
 
 from starfold.functions.text import NA_TOKENS, null_na_tokens
 from starfold.session import new_work_dir
+from starfold.warehouse.versions import first_line
 
 MALFORMED = "_malformed"
 
@@ -40,12 +45,21 @@ class CsvExtract:
     malformed: DataFrame
 
 
-def header_fields(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> list[T.StructField]:
-    """The fields of ``schema`` in the order of the files' header; other columns of the files are text.
+def files_by_first_line(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, list[str]]:
+    """The files of ``paths`` (files or folders) by their first line that is not blank; files without one are left out."""
+    files = [unquote(f) for f in spark.read.text([paths] if isinstance(paths, str) else list(paths)).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        lines = list(pool.map(lambda f: first_line(spark, f), files))
+    groups: dict[str, list[str]] = {}
+    for file, line in zip(files, lines):
+        if line:
+            groups.setdefault(line, []).append(file)
+    return groups
 
-    The order is taken from one file; reading stops at any file whose header differs from it.
-    """
-    names = spark.read.options(**CSV_DIALECT).csv(list(paths) if not isinstance(paths, str) else paths).columns
+
+def header_fields(header: str, schema: T.StructType) -> list[T.StructField]:
+    """The fields of ``schema`` in the order of a header line; other columns are text. A missing column is an error."""
+    names = next(csv.reader([header]))
     missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise ValueError(f"the header lacks {', '.join(missing)}; it has {', '.join(names)}")
@@ -63,7 +77,7 @@ def read_csv_extract(
 ) -> CsvExtract:
     """Read CSV files with ``schema`` (no inference); NA tokens in string columns become null.
 
-    Columns are matched by the names in the header, which all files must share.
+    Columns are matched by the names in each file's header, so their order may differ between files.
 
     The parsed extract is written once as Parquet to ``work_dir`` (a fresh
     folder under the checkpoint folder by default) and both results read from
@@ -74,27 +88,32 @@ def read_csv_extract(
     are read whole, so it follows the lines of each file), for extracts that do
     not carry their own delivery order.
     """
-    read_schema = T.StructType([*header_fields(spark, paths, schema), T.StructField(MALFORMED, T.StringType(), True)])
-    df = (
-        spark.read.schema(read_schema)
+    groups = [(header_fields(header, schema), files) for header, files in files_by_first_line(spark, paths).items()]
+    parts = [
+        spark.read.schema(T.StructType([*fields, T.StructField(MALFORMED, T.StringType(), True)]))
         .options(**CSV_DIALECT)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "false")
         .option("columnNameOfCorruptRecord", MALFORMED)
-        .csv(list(paths) if not isinstance(paths, str) else paths)
-    )
+        .csv(files)
+        .select(*schema.names, MALFORMED, "_metadata.file_path", "_metadata.file_modification_time")
+        for fields, files in groups
+    ]
+    if not parts:
+        raise ValueError(f"no file with a header in {paths}")
+    df = reduce(DataFrame.unionByName, parts)
     tokens = list(na_tokens)
     strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
     cleaned = df.select(
         *[null_na_tokens(F.col(f.name), tokens).alias(f.name) if f.name in strings else F.col(f.name) for f in schema.fields],
         MALFORMED,
-        F.col("_metadata.file_path").alias("_file"),
+        F.col("file_path").alias("_file"),
         *(
             [
                 F.lit(0).cast("bigint").alias("batch_id"),
                 F.monotonically_increasing_id().alias("src_seq"),
-                F.col("_metadata.file_modification_time").alias("ingested_at"),
+                F.col("file_modification_time").alias("ingested_at"),
             ]
             if add_delivery
             else []

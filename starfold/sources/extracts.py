@@ -1,7 +1,7 @@
 """The raw extracts of one run, read from files with declared schemas.
 
-Orders and customers arrive as headered CSV, products as JSON (one array per
-file, or JSON Lines); Parquet extracts that carry the delivery columns are read
+Orders, customers and stores arrive as headered CSV, products as JSON (one array per
+file, or JSON Lines, also mixed); Parquet extracts that carry the delivery columns are read
 as they are. Text extracts without delivery columns get them from the files:
 ``ingested_at`` is the file's modification time and ``src_seq`` the position in
 the read. CSV and JSON-array files are read whole (one task per file), so
@@ -13,15 +13,17 @@ JSON arrays, or with their own delivery columns, when "first" must hold.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starfold.sources.csv import read_csv_extract
+from starfold.sources.csv import files_by_first_line, read_csv_extract
 from starfold.sources.json import read_json_records
-from starfold.sources.tables import CUSTOMER_TEXT_COLUMNS, ORDER_TEXT_COLUMNS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
+from starfold.sources.tables import CUSTOMER_TEXT_COLUMNS, ORDER_TEXT_COLUMNS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS, RAW_STORES
 
 DELIVERY = ("batch_id", "src_seq", "ingested_at")
 
@@ -32,6 +34,7 @@ class Extracts:
     customers: DataFrame
     products: DataFrame
     malformed: DataFrame
+    stores: DataFrame | None = None
 
 
 def _is(path: str, *exts: str) -> bool:
@@ -39,8 +42,8 @@ def _is(path: str, *exts: str) -> bool:
 
 
 def _text_csv(spark: SparkSession, path: str, columns: tuple[str, ...], full: T.StructType, work_dir: str | None):
-    header = spark.read.option("header", "true").option("multiLine", "true").csv(path).columns
-    if all(c in header for c in DELIVERY):
+    headers = [next(csv.reader([line])) for line in files_by_first_line(spark, path)]
+    if all(c in header for header in headers for c in DELIVERY):
         extract = read_csv_extract(spark, path, full, work_dir=work_dir)
     else:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
@@ -66,25 +69,36 @@ def read_products(spark: SparkSession, path: str) -> DataFrame:
     """Raw product records from nested JSON (an array per file, or JSON Lines) or Parquet."""
     if not _is(path, "json", "jsonl"):
         return spark.read.schema(RAW_PRODUCTS).parquet(path)
-    nested = T.StructType([f for f in RAW_PRODUCTS.fields if f.name not in DELIVERY])
-    first = spark.read.text(path).first()
-    one_array = first is not None and first.value.lstrip().startswith("[")
-    records = read_json_records(spark, path, nested, one_array_per_file=one_array)
-    return records.select(
-        *[f.name for f in nested.fields],
-        F.lit(0).cast("bigint").alias("batch_id"),
-        F.monotonically_increasing_id().alias("src_seq"),
-        F.col("_metadata.file_modification_time").alias("ingested_at"),
-    )
-
-
-def read_extracts(spark: SparkSession, orders: str, customers: str, products: str, work_dir: str | None = None) -> Extracts:
-    """Read the three extracts of one run; malformed CSV lines of both text extracts are reported together."""
+    groups: dict[bool, list[str]] = {False: [], True: []}
+    for line, files in files_by_first_line(spark, path).items():
+        groups[line.lstrip().startswith("[")] += files
+    parts = [
+        read_json_records(spark, files, RAW_PRODUCTS, one_array_per_file=arrays).select(*RAW_PRODUCTS.names, "_metadata.file_modification_time")
+        for arrays, files in groups.items()
+        if files
+    ]
+    if not parts:
+        return spark.createDataFrame([], RAW_PRODUCTS)
+    delivery = {"batch_id": F.lit(0), "src_seq": F.monotonically_increasing_id(), "ingested_at": F.col("file_modification_time")}
+    records = reduce(DataFrame.unionByName, parts)
+    return records.select(*[F.coalesce(n, delivery[n]).alias(n) if n in delivery else n for n in RAW_PRODUCTS.names])
+
+
+def read_stores(spark: SparkSession, path: str, work_dir: str | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Store rows from CSV, with the malformed-line report, or Parquet."""
+    if _is(path, "csv"):
+        extract = read_csv_extract(spark, path, RAW_STORES, work_dir=work_dir)
+        return extract.rows, extract.malformed
+    return spark.read.schema(RAW_STORES).parquet(path), None
+
+
+def read_extracts(
+    spark: SparkSession, orders: str, customers: str, products: str, work_dir: str | None = None, stores: str | None = None
+) -> Extracts:
+    """Read the extracts of one run; malformed CSV lines of all text extracts are reported together."""
     o, bad_o = read_orders(spark, orders, work_dir and f"{work_dir}/orders")
     c, bad_c = read_customers(spark, customers, work_dir and f"{work_dir}/customers")
-    p = read_products(spark, products)
-    reports = [r for r in (bad_o, bad_c) if r is not None]
-    malformed = reports[0] if reports else spark.createDataFrame([], "file string, line string")
-    for r in reports[1:]:
-        malformed = malformed.unionByName(r)
-    return Extracts(o, c, p, malformed)
+    s, bad_s = read_stores(spark, stores, work_dir and f"{work_dir}/stores") if stores else (None, None)
+    reports = [r for r in (bad_o, bad_c, bad_s) if r is not None]
+    malformed = reduce(DataFrame.unionByName, reports, spark.createDataFrame([], "file string, line string"))
+    return Extracts(o, c, read_products(spark, products), malformed, s)

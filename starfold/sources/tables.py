@@ -30,6 +30,7 @@ RAW_PRODUCTS = _schema(
     *DELIVERY_COLUMNS,
 )
 RAW_STORES = _schema(("store_id", L), ("store_code", S), ("store_name", S), ("province", S), ("opened_on", DT))
+RAW_ORDER_STORES = _schema(("order_id", S), ("store_id", L), *DELIVERY_COLUMNS)
 
 DIM_CUSTOMER = _schema(("customer_id", S), ("name", S), ("province", S), ("email", S))
 DIM_PRODUCT = _schema(("product_id", S), ("product_name", S), ("category", S), ("price", D))
@@ -51,6 +52,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "raw_customers": RAW_CUSTOMERS,
     "raw_products": RAW_PRODUCTS,
     "raw_stores": RAW_STORES,
+    "raw_order_stores": RAW_ORDER_STORES,
     "wh_customer": DIM_CUSTOMER,
     "wh_product": DIM_PRODUCT,
     "wh_sales": FACT_SALES,

@@ -7,6 +7,8 @@ failed write leaves the earlier one in place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,19 +52,55 @@ def write_rejects_csv(rejects: DataFrame, path: str, partition_by: str | None =
     return target
 
 
+def write_batch_rejects_csv(rejects: DataFrame, path: str, batches: Sequence[int]) -> str:
+    """Publish the rejects of several batches under ``path``, one folder per batch; returns their folder.
+
+    ``rejects`` has a ``batch_id``. A batch without rejects gets a file that holds only the header.
+    """
+    target = write_rejects_csv(rejects, path, partition_by="batch_id")
+    spark = rejects.sparkSession
+    written = set(versions.child_names(spark, target, "batch_id="))
+    for name in sorted({f"batch_id={b}" for b in batches} - written):
+        versions.touch(spark, f"{target}/{name}/part-header.csv", ",".join(ORDER_REJECTS.names) + "\n")
+    return target
+
+
 def read_rejects_csv(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed reject file under ``path``, typed as the reject table."""
     latest = versions.latest_version(spark, path)
-    if latest is None:
-        return spark.createDataFrame([], ORDER_REJECTS)
+    return read_reject_files(spark, [latest] if latest else [])
+
+
+def read_batch_rejects_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Rejects with their ``batch_id`` from what ``write_batch_rejects_csv`` published under ``paths``.
+
+    A batch written under several paths counts with its newest file only.
+    """
+    newest: dict[str, tuple[int, str]] = {}
+    for path in paths:
+        latest = versions.latest_version(spark, path)
+        for name in versions.child_names(spark, latest, "batch_id=") if latest else []:
+            folder = f"{latest}/{name}"
+            newest[name] = max(newest.get(name, (0, "")), (versions.modified(spark, folder), folder))
+    rows = read_reject_files(spark, [folder for _, folder in newest.values()], batch=True)
+    return rows.select("batch_id", *ORDER_REJECTS.names)
+
+
+def read_reject_files(spark: SparkSession, folders: list[str], batch: bool = False) -> DataFrame:
+    """Typed rows of the reject files in ``folders``; with ``batch`` also the batch in each file's path."""
+    if not folders:
+        empty = spark.createDataFrame([], ORDER_REJECTS)
+        return empty.withColumn("batch_id", F.lit(0).cast("bigint")) if batch else empty
     df = (
         spark.read.schema(ORDER_REJECTS)
         .options(**CSV_OPTIONS)
         .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
-        .csv(latest)
+        .csv(folders)
     )
+    if batch:
+        df = df.withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), "/batch_id=([0-9-]+)/", 1).cast("bigint"))
     strings = [f.name for f in ORDER_REJECTS.fields if f.dataType.simpleString() == "string"]
     return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in strings})
 

@@ -6,6 +6,7 @@ Layout under the warehouse root::
     dim_product/v=00000001/ ...
     fact_sales/load=<name>/ ...    one folder per append; the table is every committed load
     fact_sales/v=00000001/load=... a rewritten table and its later appends; newest committed wins
+    _changes/<change>              marker written when all folders of a change are complete
     _ledger/batches-<ids>.done     marker written after a span of batches fully loaded
 
 Existing tables can be attached in place as the warehouse's base (``base``):
@@ -22,6 +23,9 @@ Write rules:
 * Facts are insert-if-absent: incoming rows are appended when their key is
   not yet loaded and their required columns are not null; loads never change
   or delete facts. Keys compare null-safely, so reruns add nothing.
+* Writes inside ``change()`` go to folders named after the change, ``...~<change>``. Readers
+  pass over them until the change's one marker exists, so they see all its tables
+  switch together; a change that stopped is never seen, and running it again starts a new one.
 * Corrections rewrite the fact table as a new version beside the old one,
   which stays the current one until the new version is complete.
 """
@@ -29,7 +33,8 @@ Write rules:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +67,33 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = dict(base or {})
+        self._change: str | None = None
+
+    # ------------------------------------------------------------ changes
+
+    @contextmanager
+    def change(self) -> Iterator[None]:
+        """All writes of the block become visible to readers at once, when it ends; after an error none does.
+
+        Only this object sees them before, while the block runs.
+        """
+        self._change = uuid.uuid4().hex[:12]
+        try:
+            yield
+            versions.touch(self.spark, f"{self.root}/_changes/{self._change}")
+        finally:
+            self._change = None
+
+    def _staged(self, path: str) -> str:
+        return f"{path}{versions.CHANGE}{self._change}" if self._change else path
+
+    def _visible(self, base: str, prefix: str) -> list[str]:
+        """Names of the complete folders under ``base`` that readers may see, in order."""
+        names = versions.child_names(self.spark, base, prefix)
+        if any(versions.CHANGE in n for n in names):
+            done = {self._change, *versions.file_names(self.spark, f"{self.root}/_changes")}
+            names = [n for n in names if versions.CHANGE not in n or n.rsplit(versions.CHANGE, 1)[1] in done]
+        return [n for n in names if versions.is_committed(self.spark, f"{base}/{n}")]
 
     # ------------------------------------------------------------ layout
 
@@ -76,8 +108,13 @@ class Warehouse:
 
     def _fact_loads(self) -> list[str]:
         base = self._facts_dir()
-        folders = [f"{base}/{n}" for n in versions.child_names(self.spark, base, "load=")]
-        return [f for f in folders if versions.is_committed(self.spark, f)]
+        return [f"{base}/{n}" for n in self._visible(base, "load=")]
+
+    def snapshot(self, name: str) -> str | None:
+        """The folder of a dimension's current snapshot, if one was written."""
+        base = self.table_dir(name)
+        names = self._visible(base, "v=")
+        return f"{base}/{names[-1]}" if names else None
 
     def exists(self, name: str) -> bool:
         """Whether the table has rows or a declared empty state (attached, created or loaded)."""
@@ -85,7 +122,7 @@ class Warehouse:
             return True
         if name == "fact_sales":
             return bool(self._fact_loads())
-        return versions.latest_version(self.spark, self.table_dir(name)) is not None
+        return self.snapshot(name) is not None
 
     def read(self, name: str, with_load: bool = False) -> DataFrame:
         """The current contents of a table (empty with its schema when absent).
@@ -100,7 +137,7 @@ class Warehouse:
             rewritten = self._facts_dir() != self.table_dir(name)
             paths = ([] if rewritten else attached) + self._fact_loads()
         else:
-            latest = versions.latest_version(self.spark, self.table_dir(name))
+            latest = self.snapshot(name)
             paths = [latest] if latest else attached
         if not paths:
             df = self.spark.createDataFrame([], schema)
@@ -112,7 +149,7 @@ class Warehouse:
             path = F.col("_metadata.file_path")
             df = df.withColumns(
                 {
-                    "_load": F.regexp_replace(F.regexp_extract(path, r"/load=([^/]+)/", 1), r"\.retry[0-9]+$", ""),
+                    "_load": F.regexp_replace(F.regexp_extract(path, r"/load=([^/]+)/", 1), r"(\.retry[0-9]+)?(~[0-9a-f]+)?$", ""),
                     "_batch": F.nullif(F.regexp_extract(path, r"/batch_id=([^/]+)/", 1), F.lit("")),
                 }
             )
@@ -124,9 +161,9 @@ class Warehouse:
         extra = [partition_by] if partition_by else []
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields], *extra)
         if name == "fact_sales":
-            path = f"{self._facts_dir()}/load={load_name}"
+            path = self._staged(f"{self._facts_dir()}/load={load_name}")
         else:
-            path = versions.next_version(self.spark, self.table_dir(name))
+            path = self._staged(versions.next_version(self.spark, self.table_dir(name)))
         if partition_by:
             df = layout.for_partitioned_write(df, partition_by)
         writer = df.write.mode("errorifexists")

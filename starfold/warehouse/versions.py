@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SUCCESS = "_SUCCESS"
+#: Comes before the name of the change that a folder belongs to, at the end of the folder's name.
+CHANGE = "~"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -80,6 +82,27 @@ def file_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile() and st.getPath().getName().startswith(prefix))
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When ``path`` was last changed, in milliseconds."""
+    fs, p = _fs(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file that is not blank, as UTF-8 without a byte order mark; empty if there is none."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+        while line is not None and not line.strip("\ufeff \t"):
+            line = reader.readLine()
+        return (line or "").removeprefix("\ufeff")
+    finally:
+        stream.close()
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether Spark's commit marker exists in ``folder``."""
     return path_exists(spark, f"{folder}/{SUCCESS}")
@@ -113,8 +136,8 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 def next_version(spark: SparkSession, path: str) -> str:
     """Folder for a new snapshot, numbered above every existing one (committed or not)."""
-    existing = _versions(spark, path)
-    return version_path(path, (existing[-1] + 1) if existing else 1)
+    existing = [int(n[2:].split(CHANGE)[0]) for n in child_names(spark, path, "v=") if n[2:].split(CHANGE)[0].isdigit()]
+    return version_path(path, max(existing, default=0) + 1)
 
 
 def attempt_folder(spark: SparkSession, base: str, name: str) -> tuple[str, bool]:
@@ -133,7 +156,8 @@ def attempt_folder(spark: SparkSession, base: str, name: str) -> tuple[str, bool
 
 def fresh_folder(spark: SparkSession, base: str, name: str) -> str:
     """A folder for ``name`` under ``base`` that no earlier write has used, committed or not."""
-    used = [n for n in child_names(spark, base, name) if n == name or n.startswith(f"{name}.retry")]
+    names = [n.split(CHANGE)[0] for n in child_names(spark, base, name)]
+    used = [n for n in names if n == name or n.startswith(f"{name}.retry")]
     return f"{base}/{name if not used else f'{name}.retry{len(used)}'}"
 
 
