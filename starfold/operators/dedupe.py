@@ -5,10 +5,13 @@
 not depend on file splits or partitioning.
 
 The choice is made by a grouped ``min``/``max`` over a struct whose leading
-fields are the ordering columns. That is an ordinary aggregate, so Spark runs
-it partially before the shuffle: a key that holds a large share of the rows is
-reduced to one candidate per input partition on the map side, and no task ever
-holds all rows of a hot key. A null key is one key, as in SQL grouping.
+fields are the ordering columns. Rows hold texts, so Spark aggregates them by
+sorting. They are therefore brought together by key first and sorted once, in
+partitions whose size follows ``spark.sql.shuffle.partitions``; sorting whole
+input splits before the shuffle as well would spill most of the table and
+hardly shrink it, since few rows share a key. The rows of a key delivered very
+often meet in one task, which sorts them on disk if need be. A null key is one
+key, as in SQL grouping.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> Dat
     keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
     row = F.struct(*[F.col(c) for c in order + rest]).alias("_row")
-    picked = df.groupBy(*keys).agg(pick(row).alias("_row"))
+    picked = df.repartition(*keys).groupBy(*keys).agg(pick(row).alias("_row"))
     return picked.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in order + rest]).select(
         *df.columns
     )

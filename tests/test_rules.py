@@ -173,3 +173,9 @@ def test_totals_do_not_depend_on_partitions(spark):
     assert t1 == t16
     empty = spark.createDataFrame([], "x double").agg(control_total(F.col("x"))).first()[0]
     assert empty == 0.0
+
+
+def test_keep_first_sorts_rows_once(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y")], "k string, seq int, v string")
+    plan = keep_first(df, "k", ["seq"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
