@@ -125,8 +125,9 @@ def fact_summary(wh: Warehouse) -> tuple[int, float]:
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold the same multiset of rows."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when two tables hold the same multiset of rows; both are read and shuffled once."""
+    both = a.withColumn("_surplus", F.lit(1)).union(b.withColumn("_surplus", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("_surplus").alias("_surplus")).filter(F.col("_surplus") != 0).isEmpty()
 
 
 def idempotency_check(
@@ -155,7 +156,7 @@ def idempotency_check(
 
 @dataclass(frozen=True)
 class BatchInputs:
-    """Everything the batch-by-batch replay needs, computed in one parallel pass.
+    """Everything the batch-by-batch replay needs, computed in one parallel pass and kept as tables in a work folder.
 
     ``tagged`` holds each batch's distinct orders with their reject reason;
     ``customers`` and ``products`` hold, per batch, the cleaned extract rows of
@@ -194,6 +195,9 @@ def batch_inputs(raw_orders: DataFrame, raw_customers: DataFrame, raw_products:
     a batch ``<= b``, which turns the per-run lookups into one join on the id
     plus a comparison of batch numbers. Customer ids are compared after missing
     tokens are read as null, as in a single run.
+
+    The results are written once: every span of a replay, a resumed replay and the checks after
+    it read them again.
     """
     customers = retail.null_customer_tokens(raw_customers)
     products = retail.flatten_products(raw_products)
@@ -223,7 +227,9 @@ def batch_inputs(raw_orders: DataFrame, raw_customers: DataFrame, raw_products:
         .distinct()
     )
     batches = sorted(int(r.batch_id) for r in ids.collect())
-    return BatchInputs(tagged, cust, prod, batches)
+    work = new_work_dir(raw_orders.sparkSession, "batch-inputs")
+    tables = {"tagged": tagged, "customers": cust, "products": prod}
+    return BatchInputs(**{name: materialize(df, f"{work}/{name}") for name, df in tables.items()}, batches=batches)
 
 
 class InterruptedRun(RuntimeError):
@@ -271,21 +277,17 @@ def run_batches(
 
     Returns the validation records of all batches, read back from their files.
     """
-    work = new_work_dir(spark, "batches")
     wh.ensure_tables()
     done = set(wh.done_batches())
     todo = [b for b in inputs.batches if b not in done]
-    if todo:
-        tagged = materialize(inputs.tagged.filter(F.col("batch_id").isin(todo)), f"{work}/tagged")
-        for span in _spans(todo, batches_per_span):
-            _run_span(spark, span, tagged, inputs, wh, out_dir, after_dimensions)
+    for span in _spans(todo, batches_per_span):
+        _run_span(spark, span, inputs, wh, out_dir, after_dimensions)
     return read_batch_validations(spark, out_dir)
 
 
 def _run_span(
     spark: SparkSession,
     span: list[int],
-    tagged_all: DataFrame,
     inputs: BatchInputs,
     wh: Warehouse,
     out_dir: str,
@@ -293,7 +295,7 @@ def _run_span(
 ) -> None:
     name = f"batches-{span[0]}-{span[-1]}"
     in_span = F.col("batch_id").isin(span)
-    tagged = tagged_all.filter(in_span)
+    tagged = inputs.tagged.filter(in_span)
     rejects = tagged.filter(F.col("reject_reason").isNotNull()).select(*retail.REJECT_COLUMNS, "batch_id")
     write_batch_rejects_csv(rejects, f"{out_dir}/rejects/{name}", span)
 

@@ -134,3 +134,16 @@ def test_resume_after_crash_between_records_and_ledger(spark, sf_small, replay,
     assert rows == records
     a, b = wh.read("fact_sales"), wh_full.read("fact_sales")
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_routed_orders_are_computed_once(replay):
+    _, inputs, _ = replay
+    for table in (inputs.tagged, inputs.customers, inputs.products):
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_same_rows_counts_repeats_and_nulls(spark):
+    rows = lambda *values: spark.createDataFrame([(v, 1) for v in values], "a string, b int")
+    assert runs.same_rows(rows("x", None, None), rows(None, "x", None))
+    assert not runs.same_rows(rows("x", None, None), rows("x", "x", None))
+    assert not runs.same_rows(rows("x"), rows("x", "x"))
