@@ -374,12 +374,13 @@ def batch_records(sales: DataFrame, facts: DataFrame, span: list[int]) -> DataFr
     the same records as an uninterrupted one; rows of other loads count for
     every batch. Duplicates as of batch ``b`` are keys whose running row count
     reaches two by ``b``. Every grouping is by (key, batch) first, so the
-    window per key holds at most one row per batch.
+    window per key holds at most one row per batch; one shuffle by key serves both.
     """
     spark = sales.sparkSession
     first = min(span)
     at = F.coalesce(F.col("_batch").cast("bigint"), F.lit(first - 1))
-    per_key = facts.groupBy("order_id", at.alias("b")).agg(
+    by_key = facts.select("order_id", at.alias("b"), "sales_amount").repartition("order_id")
+    per_key = by_key.groupBy("order_id", "b").agg(
         F.count("*").alias("n"), exact_sum(F.col("sales_amount")).alias("t")
     )
     w = Window.partitionBy("order_id").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
