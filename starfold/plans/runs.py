@@ -95,7 +95,7 @@ def run_etl(
     if raw_stores is not None:
         retail.clean_stores(raw_stores).write.mode("errorifexists").parquet(versions.next_version(spark, f"{out_dir}/stores"))
     run = retail.transform(raw_orders, raw_customers, raw_products)
-    tagged = materialize(run.tagged, new_work_dir(spark, "tagged"))
+    tagged = materialize(run.tagged.select(*retail.REJECT_COLUMNS), new_work_dir(spark, "tagged"))
     sales, rejects = retail.sales_from_tagged(tagged), retail.rejects_from_tagged(tagged)
     rejects_path = write_rejects_csv(rejects, f"{out_dir}/rejects")
     load_star_schema(wh, run.customers, run.products, sales, load_name)
