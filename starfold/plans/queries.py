@@ -10,6 +10,8 @@ the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -747,11 +749,11 @@ def weekly_load_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _loaded_warehouse(spark: SparkSession, base_dir: str, label: str) -> tuple[Warehouse, retail.RunFrames]:
-    """The existing warehouse after one run's load."""
+    """The existing warehouse after one run's load, and the run with its tagged orders kept as a table."""
     wh = _existing_warehouse(spark, base_dir, label)
     run = _run(spark, base_dir)
-    sales = runs.materialize(run.sales, new_work_dir(spark, "sales"))
-    runs.load_star_schema(wh, run.customers, run.products, sales, "run-1")
+    run = replace(run, tagged=runs.materialize(run.tagged.select(*retail.REJECT_COLUMNS), new_work_dir(spark, "tagged")))
+    runs.load_star_schema(wh, run.customers, run.products, run.sales, "run-1")
     return wh, run
 
 

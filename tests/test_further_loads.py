@@ -156,3 +156,8 @@ def test_ledger_accounts_for_every_sale(spark, sf_small):
                 added.append(s.sales_amount)
         assert tuple(r)[1:] == (counts.total(), counts["already"], counts["missing"], counts["added"], before, len(loaded),
                                 brute.cents(added), brute.cents(loaded.values()), "PASS")
+
+
+def test_a_load_keeps_its_routed_orders(spark, sf_small):
+    _, run = q._loaded_warehouse(spark, sf_small, "t-loaded")
+    assert "Exchange" not in run.tagged._jdf.queryExecution().executedPlan().toString()
