@@ -10,6 +10,7 @@ from starfold.plans import retail
 from starfold.session import new_work_dir
 from starfold.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
 from starfold.streaming import orders
+from starfold.warehouse import layout
 
 T0 = datetime.datetime(2025, 1, 1)
 
@@ -52,3 +53,20 @@ def test_first_arrival_wins(spark, tmp_path):
     rejects = {r.order_id: r.reject_reason for r in orders.read_routed(spark, out, "reject").collect()}
     assert sales == {"O1": 1.0, "O3": 1.0}
     assert rejects == {"O2": "status_not_paid_or_completed"}
+
+
+def test_daily_sales_are_not_summed_in_one_task(spark, monkeypatch):
+    plans = []
+    write = layout.write_one_file
+
+    def keep_plan(df, path):
+        write(df, path)
+        plans.append(df.repartition(1)._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(layout, "write_one_file", keep_plan)
+    out = new_work_dir(spark, "t-daily")
+    sales = spark.createDataFrame([(T0.date(), 1.5), (T0.date(), 2.0)], "order_date date, sales_amount double")
+    for epoch in ("epoch-1", "epoch-2"):
+        orders.update_daily_sales(spark, out, epoch, sales)
+    assert [tuple(r) for r in orders.read_daily_sales(spark, out).collect()] == [(T0.date(), 4, 7.0)]
+    assert len(plans) == 2 and all("Repartition 1, true" in p and "Repartition 1, false" not in p for p in plans)
