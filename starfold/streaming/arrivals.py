@@ -16,7 +16,7 @@ from starfold.functions import parse_mixed_dates
 from starfold.functions.text import null_na_tokens
 from starfold.plans import retail
 from starfold.streaming.orders import consume, epoch_name
-from starfold.warehouse import versions
+from starfold.warehouse import layout, versions
 
 LATE_AFTER_DAYS = 7
 
@@ -49,7 +49,7 @@ class SnapshotWriter:
         if done:
             consume(batch)
         else:
-            batch.coalesce(1).write.mode("errorifexists").parquet(target)
+            layout.write_one_file(batch, target)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -6,10 +6,12 @@ import datetime
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from starfold.plans import retail
 from starfold.session import new_work_dir
 from starfold.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
-from starfold.streaming import orders
+from starfold.streaming import arrivals, orders
 from starfold.warehouse import layout
 
 T0 = datetime.datetime(2025, 1, 1)
@@ -55,6 +57,14 @@ def test_first_arrival_wins(spark, tmp_path):
     assert rejects == {"O2": "status_not_paid_or_completed"}
 
 
+def test_arrival_snapshot_is_one_file_from_many_tasks(spark):
+    out = new_work_dir(spark, "t-arrivals")
+    arrivals.SnapshotWriter(out)(spark.range(0, 80, 1, 8).withColumn("task", F.spark_partition_id()), 0)
+    rows = arrivals.read_snapshot(spark, out, "id bigint, task int")
+    assert rows.count() == 80 and len(rows.inputFiles()) == 1
+    assert rows.select("task").distinct().count() == 8
+
+
 def test_daily_sales_are_not_summed_in_one_task(spark, monkeypatch):
     plans = []
     write = layout.write_one_file
