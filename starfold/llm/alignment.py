@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfold.llm.token_files import IdEncoder, WordMemory
+from starfold.llm.token_files import IdEncoder, WordMemory, each_split
 from starfold.llm.web_archive import file_system
 from starfold.llm.word_bpe import byte_symbols
 from starfold.llm.words import ragged, slices, text_bytes
@@ -73,7 +73,7 @@ class PieceTokens:
             [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         )
         self.by_word = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.encode = WordMemory(self._split, self._word_ids).encode
+        self.encode = WordMemory(each_split(self._split), self._word_ids).encode
 
     def _split(self, text: str) -> list[str]:
         """Parts that give the text when joined by the space that the model puts before each."""

@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 from starfold.llm.grammar import Grammar, compress
 from starfold.llm.web_archive import file_system
 from starfold.llm.word_bpe import byte_symbols
-from starfold.llm.words import ragged, slices
+from starfold.llm.words import BLANKS, ragged, slices, text_bytes
 from starfold.session import checkpoint_root, new_work_dir
 
 MAGIC = b"RPTK"
@@ -56,15 +56,51 @@ WORDS = regex.compile(word_pattern(r"\p{L}", r"\p{N}", r"\p{White_Space}"))
 #: The same for texts without characters from U+0250 on, which the standard library splits faster.
 LATIN_WORDS = re.compile(word_pattern(r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"))
 _BEYOND_LATIN = re.compile(r"[^\0-\u024f]")
+#: A single word of letters, as most are.
+_LATIN_LETTERS = re.compile(r" ?[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
+
+
+#: Kinds of bytes: part of a character beyond ASCII, white space, letter, digit, other ASCII character, apostrophe.
+_BEYOND, _BLANK, _LETTER, _DIGIT, _MARK, _APOSTROPHE = range(6)
+_KINDS = np.array([_BEYOND if b > 127 else _BLANK if BLANKS[b] else _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _MARK for b in range(256)], np.uint8)
+_KINDS[ord("'")] = _APOSTROPHE
+#: Pairs of adjacent kinds, as ``8 * first + second``, between which a word always ends. A word may begin with
+#: white space, and an apostrophe with the letters after it.
+_APART = np.zeros(64, bool)
+for _a, _b in ((a, b) for a in range(1, 6) for b in range(1, 6)):
+    _APART[8 * _a + _b] = _a != _BLANK and _a != _b and (_a, _b) not in ((_MARK, _APOSTROPHE), (_APOSTROPHE, _MARK), (_APOSTROPHE, _LETTER))
+_APART[8 * _BEYOND + _BLANK] = True
+#: White space beyond ASCII by its last two or three bytes; more white space after it belongs to the same word.
+_WIDE_BLANKS = [int.from_bytes(c.encode(), "big") for c in "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"]
+
+
+def word_starts(data: np.ndarray, edges: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """First bytes of parts of texts that no word spans; text ``i`` is ``data[edges[i]:edges[i+1]]``.
+
+    Most parts are single words. Texts numbered in ``whole`` are one part each.
+    """
+    kinds = np.take(_KINDS, data)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = np.take(_APART, (kinds[:-1] << 3) | kinds[1:])
+    after = np.flatnonzero(starts[:-1] & (kinds == _BLANK))
+    after = after[kinds[after - 1] == _BEYOND]
+    last = data[after - 2].astype(np.int64) << 8 | data[after - 1]
+    blank = np.isin(last, _WIDE_BLANKS) | np.isin(data[after - 3].astype(np.int64) << 16 | last, _WIDE_BLANKS)
+    starts[after[blank]] = False
+    for i in whole.tolist():
+        starts[edges[i] : edges[i + 1]] = False
+    starts[edges] = True
+    return np.flatnonzero(starts[:-1])
 
 
 class WordMemory:
     """Encodes texts word by word; a word's ids are remembered, so a tokenizer sees only new words.
 
-    ``split`` cuts a text into words that no token spans, ``encode_words`` gives the ids of each word.
+    ``split`` cuts texts into words that no token spans: it gives a list of words, the place in that list of every
+    word of the texts, and the number of words per text. ``encode_words`` gives the ids of each word.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode_words: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, split: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]], encode_words: Callable[[list[str]], list[list[int]]]) -> None:
         self.split, self.encode_words = split, encode_words
         self.known: dict[str, int] = {}
         self.starts, self.sizes, self.uses = (np.zeros(0, np.int64) for _ in range(3))
@@ -96,28 +132,35 @@ class WordMemory:
         if len(self.known) > REMEMBERED:
             often = np.flatnonzero(self.uses > 1)
             self._keep(often if len(often) < REMEMBERED // 2 else often[:0])
-        words: list[str] = []
-        counts = []
-        for text in texts:
-            own = self.split(text)
-            words += own
-            counts.append(len(own))
+        words, places, counts = self.split(texts)
         codes = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         if len(new := np.flatnonzero(codes < 0)):
             missing = [words[i] for i in new.tolist()]
             self._learn(list(dict.fromkeys(missing)))
             codes[new] = [self.known[w] for w in missing]
+        codes = codes[places]
         self.uses += np.bincount(codes, minlength=len(self.uses))
         sizes = self.sizes[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
         return self.ids[ragged(self.starts[codes], sizes)], np.diff(ends)
 
 
+def each_split(split: Callable[[str], list[str]]) -> Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]]:
+    """The ``split`` of a ``WordMemory`` from a function that splits one text."""
+
+    def run(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        parts = [split(text) for text in texts]
+        words = [word for part in parts for word in part]
+        return words, np.arange(len(words)), np.array([len(part) for part in parts], np.int64)
+
+    return run
+
+
 class IdEncoder:
     """Encodes texts as the tokenizers library does with a byte-level tokenizer file.
 
     The library's whole-text calls spend most of their time on splitting and on offsets, so
-    texts are split here and only new words go to its model. With ``special=False`` the
+    texts are split here, all at once by their bytes, and only new words go to its model. With ``special=False`` the
     strings of special tokens are ordinary text.
     """
 
@@ -130,21 +173,35 @@ class IdEncoder:
         self.model = self.tokenizer.model
         self.added = [t["content"] for t in spec["added_tokens"]] if special else []
         self.symbols = dict(enumerate(byte_symbols()))
-        self.encode = WordMemory(self._split, lambda words: map(self._ids, words)).encode
+        self.encode = WordMemory(self._split, self._all_ids).encode
 
     def _has_added(self, text: str) -> bool:
         return any(token in text for token in self.added)
 
-    def _split(self, text: str) -> list[str]:
-        """The words of a text; a text that holds an added token stays whole."""
-        if self._has_added(text):
-            return [text]
-        return (WORDS if _BEYOND_LATIN.search(text) else LATIN_WORDS).findall(text)
-
-    def _ids(self, word: str) -> list[int]:
-        if self._has_added(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        return [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.symbols))]
+    def _split(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The different parts of the texts, and which stand where; a text that holds an added token stays whole."""
+        data, edges = text_bytes(pa.array(texts, pa.large_string()))
+        if not len(data):
+            return [], np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+        starts = word_starts(data, edges, np.flatnonzero([self._has_added(text) for text in texts]))
+        ends = np.append(starts, len(data))
+        parts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data)).dictionary_encode()
+        return parts.dictionary.to_numpy(zero_copy_only=False).tolist(), parts.indices.to_numpy(), np.diff(np.searchsorted(starts, edges))
+
+    def _all_ids(self, parts: list[str]) -> Iterator[list[int]]:
+        """The ids of every part, whose bytes are spelled as the model wants them all at once."""
+        added = self._has_added("".join(parts))
+        # The byte 0xFF, which no text holds, separates them.
+        spelled = "\udcff".join(parts).encode(errors="surrogateescape").decode("latin-1").translate(self.symbols)
+        is_word, tokenize = _LATIN_LETTERS.fullmatch, self.model.tokenize
+        for part, symbols in zip(parts, spelled.split(self.symbols[0xFF])):
+            yield [token.id for token in tokenize(symbols)] if not added and is_word(part) else self._ids(part)
+
+    def _ids(self, part: str) -> list[int]:
+        if self._has_added(part):
+            return self.tokenizer.encode(part, add_special_tokens=False).ids
+        words = (WORDS if _BEYOND_LATIN.search(part) else LATIN_WORDS).findall(part)
+        return [token.id for word in words for token in self.model.tokenize(word.encode().decode("latin-1").translate(self.symbols))]
 
 
 @lru_cache(maxsize=1)

@@ -393,6 +393,14 @@ def test_id_encoder_equals_the_library():
         assert ids.tolist() == [i for row in expected for i in row]
 
 
+def test_id_encoder_looks_up_a_repeated_word_once():
+    with open(tokenizer("byte_bpe_50k.json")[0], encoding="utf-8") as f:
+        encoder = token_files.IdEncoder(f.read())
+    words, places, counts = encoder._split(["the cat, the dog", "", "it's  the\xa0 \u00e9t\u00e9 the"])
+    assert [words[i] for i in places] == ["the", " cat", ",", " the", " dog", "it", "'s", "  the\xa0 \u00e9t\u00e9", " the"]
+    assert len(words) == len(set(words)) and counts.tolist() == [5, 0, 4]
+
+
 def test_any_document_is_read_alone():
     ids = np.random.default_rng(1).choice([5, 6, 7, 8, 9000], 5000, p=[0.4, 0.3, 0.2, 0.05, 0.05]).astype(np.uint16)
     names = ["", None, "two\nlines"]
