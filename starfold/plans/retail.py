@@ -158,6 +158,14 @@ def order_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def typed_orders(raw_orders: DataFrame) -> DataFrame:
+    """Every delivered order row with typed columns.
+
+    Typed before they are brought together by id, rows take less room in the shuffle than their texts.
+    """
+    return order_columns(null_order_tokens(raw_orders))
+
+
 def fields_valid() -> Column:
     """True exactly when qty, unit_price, discount_pct and order_date are all usable."""
     q, p, d = F.col("qty"), F.col("unit_price"), F.col("discount_pct")
@@ -171,13 +179,17 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
     Keeps ``batch_id``, ``src_seq`` and ``ingested_at`` of the kept row for reporting.
     Deduplication comes before validation: an invalid first row beats a valid resend.
     """
-    first = keep_first(null_order_tokens(raw_orders), "order_id", DELIVERY_ORDER)
-    return order_columns(first).withColumn("valid", fields_valid())
+    return keep_first(typed_orders(raw_orders), "order_id", DELIVERY_ORDER).withColumn("valid", fields_valid())
 
 
 # ---------------------------------------------------------------- routing
 
 
+def own_rules_hold() -> Column:
+    """True when an order passes the rules that need no customer or product."""
+    return fields_valid() & allowed_values(F.col("status"), ALLOWED_STATUSES)
+
+
 def reject_reason() -> Column:
     """The first rule an order fails, from ``valid``, ``status``, ``customer_found``, ``product_found``."""
     return first_failed_rule(
@@ -203,8 +215,12 @@ def with_amounts(df: DataFrame) -> DataFrame:
 
 
 def sales_from_tagged(tagged: DataFrame) -> DataFrame:
-    """Orders passing every rule, with their amounts (the order's own unit price)."""
-    return with_amounts(tagged.filter(F.col("reject_reason").isNull())).select(*SALES_COLUMNS)
+    """Orders passing every rule, with their amounts (the order's own unit price).
+
+    The rules on an order's own fields are named again, so that Spark drops the orders that break them before
+    it looks up customers and products.
+    """
+    return with_amounts(tagged.filter(F.col("reject_reason").isNull() & own_rules_hold())).select(*SALES_COLUMNS)
 
 
 def rejects_from_tagged(tagged: DataFrame) -> DataFrame:

@@ -201,12 +201,15 @@ def batch_inputs(raw_orders: DataFrame, raw_customers: DataFrame, raw_products:
     """
     customers = retail.null_customer_tokens(raw_customers)
     products = retail.flatten_products(raw_products)
-    orders = keep_first(retail.null_order_tokens(raw_orders), ["batch_id", "order_id"], retail.DELIVERY_ORDER)
-    orders = retail.order_columns(orders).withColumn("valid", retail.fields_valid())
+    orders = keep_first(retail.typed_orders(raw_orders), ["batch_id", "order_id"], retail.DELIVERY_ORDER)
+    orders = orders.withColumn("valid", retail.fields_valid())
 
     first_customer = customers.groupBy("customer_id").agg(F.min("batch_id").alias("first_batch"))
     first_product = products.groupBy("product_id").agg(F.min("batch_id").alias("first_batch"))
-    marked = mark_presence(orders, first_customer, "customer_id", "_c", carry=[("first_batch", "_cb")])
+    # Only orders that pass the rules on their own fields are looked up.
+    passing = orders.filter(retail.own_rules_hold())
+    failing = orders.filter(~retail.own_rules_hold()).withColumns({"customer_found": F.lit(False), "product_found": F.lit(False)})
+    marked = mark_presence(passing, first_customer, "customer_id", "_c", carry=[("first_batch", "_cb")])
     marked = mark_presence(marked, first_product, "product_id", "_p", carry=[("first_batch", "_pb")])
     marked = marked.withColumns(
         {
@@ -214,7 +217,9 @@ def batch_inputs(raw_orders: DataFrame, raw_customers: DataFrame, raw_products:
             "product_found": F.coalesce(F.col("_pb") <= F.col("batch_id"), F.lit(False)),
         }
     )
-    tagged = marked.withColumn("reject_reason", retail.reject_reason()).select(*retail.REJECT_COLUMNS, "batch_id")
+    columns = [*retail.ORDER_COLUMNS, "valid", "customer_found", "product_found", "batch_id"]
+    tagged = marked.select(*columns).unionByName(failing.select(*columns))
+    tagged = tagged.withColumn("reject_reason", retail.reject_reason()).select(*retail.REJECT_COLUMNS, "batch_id")
 
     cust = retail.customer_columns(latest_as_of_batch(customers, "customer_id"))
     cust = cust.select("batch_id", *retail.CUSTOMER_TEXT_COLUMNS)
@@ -455,8 +460,8 @@ def corrected_facts(facts: DataFrame, raw_orders: DataFrame, customers: DataFram
     whose known status is no longer a sale removes it. Any other failing row is a faulty
     delivery and changes nothing, and no order is added.
     """
-    latest = keep_latest(retail.null_order_tokens(raw_orders), "order_id", retail.DELIVERY_ORDER)
-    typed = retail.order_columns(latest).withColumn("valid", retail.fields_valid())
+    latest = keep_latest(retail.typed_orders(raw_orders), "order_id", retail.DELIVERY_ORDER)
+    typed = latest.withColumn("valid", retail.fields_valid())
     tagged = retail.with_amounts(retail.tag_reject_reason(typed, customers, products))
     sale = F.col("reject_reason").isNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
     withdrawn = F.col("reject_reason").eqNullSafe("status_not_paid_or_completed") & F.col("status").isNotNull()
@@ -471,8 +476,8 @@ def corrected_facts(facts: DataFrame, raw_orders: DataFrame, customers: DataFram
 
 def late_sales(raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders whose latest delivery is a good sale, with their amounts; what earlier deliveries said plays no part."""
-    latest = keep_latest(retail.null_order_tokens(raw_orders), "order_id", retail.DELIVERY_ORDER)
-    typed = retail.order_columns(latest).withColumn("valid", retail.fields_valid())
+    latest = keep_latest(retail.typed_orders(raw_orders), "order_id", retail.DELIVERY_ORDER)
+    typed = latest.withColumn("valid", retail.fields_valid())
     return retail.sales_from_tagged(retail.tag_reject_reason(typed, customers, products))
 
 

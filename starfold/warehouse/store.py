@@ -266,10 +266,13 @@ def new_facts(
 
     The existing table is first reduced to the keys that are incoming, a join in which Spark
     can broadcast the incoming keys when they are small; a left anti join alone would always
-    shuffle the whole fact table's keys.
+    shuffle the whole fact table's keys. Null keys equal each other; they are looked for apart, so that
+    rows already brought together by key are joined where they are.
     """
     candidates = incoming.dropna(subset=list(required))
     keys = candidates.select(F.col(key).alias("_k"))
     loaded = existing.select(F.col(key).alias("_k"))
     loaded = loaded.join(keys, loaded["_k"].eqNullSafe(keys["_k"]), "left_semi")
-    return candidates.join(loaded, candidates[key].eqNullSafe(loaded["_k"]), "left_anti")
+    fresh = candidates.join(loaded, candidates[key] == loaded["_k"], "left_anti")
+    null_is_loaded = not existing.filter(F.col(key).isNull()).isEmpty()
+    return fresh.filter(F.col(key).isNotNull()) if null_is_loaded else fresh

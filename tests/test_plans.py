@@ -36,3 +36,11 @@ def test_lookup_scans_only_the_key(spark, sf_small):
     text = plan_text(q.sales_fact(spark, sf_small))
     assert "ReadSchema: struct<customer_id:string>" in text
     assert "ReadSchema: struct<product_id:string,pricing:struct<price:string>>" in text or "ReadSchema: struct<product_id:string>" in text
+
+
+def test_orders_are_typed_before_the_shuffle_and_filtered_before_lookups(spark, sf_small):
+    text = q.sales_fact(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    orders = text.rsplit("Join LeftOuter", 1)[1]
+    before_lookup, before_shuffle = orders.split("RepartitionByExpression", 1)
+    assert "IN (paid,completed)" in before_lookup
+    assert "RLIKE(trim(order_date" in before_shuffle.splitlines()[1]

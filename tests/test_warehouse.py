@@ -14,7 +14,7 @@ from starfold.plans import retail
 from starfold.session import new_work_dir
 from starfold.sources.tables import DIM_CUSTOMER, FACT_SALES, read_table
 from starfold.warehouse import outputs, versions
-from starfold.warehouse.store import Warehouse
+from starfold.warehouse.store import Warehouse, new_facts
 from tests.conftest import rows_of
 
 D = datetime.date(2025, 1, 2)
@@ -172,3 +172,11 @@ def test_attached_tables_are_read_but_never_written(spark, tmp_path):
     assert sorted((r.order_id, r.sales_amount) for r in wh.read("fact_sales").collect()) == [("O1", 90.0), ("O2", 90.0)]
     assert {p: sorted(os.listdir(p)) for p in (base_c, base_f)} == before
     assert spark.read.parquet(base_c).count() == 2 and spark.read.parquet(base_f).count() == 1
+
+
+def test_null_order_ids_are_new_only_once(spark):
+    columns = "order_id string, customer_id string, product_id string"
+    loaded = spark.createDataFrame([("O1", "C1", "P1"), (None, "C1", "P1")], columns)
+    incoming = spark.createDataFrame([("O1", "C2", "P2"), ("O2", "C2", "P2"), (None, "C2", "P2"), ("O3", None, "P2")], columns)
+    assert {r.order_id for r in new_facts(loaded, incoming).collect()} == {"O2"}
+    assert {r.order_id for r in new_facts(loaded.dropna(), incoming).collect()} == {"O2", None}
