@@ -72,10 +72,21 @@ def value_periods(df: DataFrame, key: str, fields: Sequence[str], time: str, seq
     return starts.select(key, "_values.*", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that together stand for the values of a row; a null differs from every value."""
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit(1), *reversed(values)).alias("_h2")]
+
+
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: ``row_count`` of ``after``, and how many of its rows are ``changed``: not in ``before`` with equal values."""
-    both = after.withColumn("_after", F.lit(1)).unionByName(before.select(*after.columns).withColumn("_after", F.lit(0)))
-    per_row = both.groupBy(*after.columns).agg(F.sum("_after").alias("n"), F.min("_after").alias("new"))
+    """One row: ``row_count`` of ``after``, and how many of its rows are ``changed``: not in ``before`` with equal values.
+
+    Every row of both tables is compared, by a digest of 128 bits: whole rows would take several times the room
+    in the shuffle.
+    """
+    digest = row_digest(after.columns)
+    both = after.select(*digest, F.lit(1).alias("_after")).union(before.select(*digest, F.lit(0).alias("_after")))
+    per_row = both.groupBy("_h1", "_h2").agg(F.sum("_after").alias("n"), F.min("_after").alias("new"))
     return per_row.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), F.coalesce(F.sum(F.when(F.col("new") == 1, F.col("n"))), F.lit(0)).alias("changed")
     )

@@ -28,7 +28,7 @@ from starfold.plans import retail
 from starfold.session import new_work_dir
 from starfold.sources.extracts import read_extracts
 from starfold.sources.tables import VALIDATION
-from starfold.warehouse import versions
+from starfold.warehouse import layout, versions
 from starfold.warehouse.outputs import (
     read_batch_rejects_csv,
     read_validation_json,
@@ -41,7 +41,7 @@ from starfold.warehouse.store import DIMENSIONS, FACT_REQUIRED, Warehouse, new_f
 
 def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet at a fresh ``path`` and return the table read back."""
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**layout.PARQUET_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

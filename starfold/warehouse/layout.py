@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Whole tables are written with Zstandard: the files are smaller than with Snappy, Spark's default.
+PARQUET_OPTIONS: dict[str, str] = {"compression": "zstd"}
+
 
 def for_partitioned_write(df: DataFrame, column: str) -> DataFrame:
     """``df`` rebalanced on ``column``, ready for ``partitionBy(column)``."""

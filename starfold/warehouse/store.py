@@ -166,7 +166,7 @@ class Warehouse:
             path = self._staged(versions.next_version(self.spark, self.table_dir(name)))
         if partition_by:
             df = layout.for_partitioned_write(df, partition_by)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**layout.PARQUET_OPTIONS)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from starfold.operators import approx
+from starfold.operators import approx, changes
 from starfold.plans import queries as q
 from starfold.plans import runs
 from starfold.session import new_work_dir
@@ -161,3 +161,18 @@ def test_ledger_accounts_for_every_sale(spark, sf_small):
 def test_a_load_keeps_its_routed_orders(spark, sf_small):
     _, run = q._loaded_warehouse(spark, sf_small, "t-loaded")
     assert "Exchange" not in run.tagged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changed_rows_are_counted_without_shuffling_whole_rows(spark):
+    schema = "id string, name string, price double"
+    before = spark.createDataFrame([("1", "a", 0.0), ("2", None, 2.0), ("3", "c", None), (None, "d", 4.0), ("5", "e", 5.0)], schema)
+    after = spark.createDataFrame(
+        [("1", "a", -0.0), ("2", None, 2.0), ("2", None, 2.0), ("3", "c", None), ("d", None, 4.0), ("5", "e", 5.5), ("6", "f", 6.0), ("6", "f", 6.0)], schema
+    )
+    counted = changes.changed_rows(before, after)
+    assert tuple(counted.first()) == (8, 4)
+    assert tuple(changes.changed_rows(after, after).first()) == (8, 0)
+    assert tuple(changes.changed_rows(before, after.limit(0)).first()) == (0, 0)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("name#" in line or "price#" in line for line in shuffled)
