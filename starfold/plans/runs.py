@@ -210,13 +210,9 @@ def batch_inputs(raw_orders: DataFrame, raw_customers: DataFrame, raw_products:
     passing = orders.filter(retail.own_rules_hold())
     failing = orders.filter(~retail.own_rules_hold()).withColumns({"customer_found": F.lit(False), "product_found": F.lit(False)})
     marked = mark_presence(passing, first_customer, "customer_id", "_c", carry=[("first_batch", "_cb")])
+    marked = marked.withColumn("customer_found", F.coalesce(F.col("_cb") <= F.col("batch_id"), F.lit(False))).drop("_c", "_cb")
     marked = mark_presence(marked, first_product, "product_id", "_p", carry=[("first_batch", "_pb")])
-    marked = marked.withColumns(
-        {
-            "customer_found": F.coalesce(F.col("_cb") <= F.col("batch_id"), F.lit(False)),
-            "product_found": F.coalesce(F.col("_pb") <= F.col("batch_id"), F.lit(False)),
-        }
-    )
+    marked = marked.withColumn("product_found", F.coalesce(F.col("_pb") <= F.col("batch_id"), F.lit(False)))
     columns = [*retail.ORDER_COLUMNS, "valid", "customer_found", "product_found", "batch_id"]
     tagged = marked.select(*columns).unionByName(failing.select(*columns))
     tagged = tagged.withColumn("reject_reason", retail.reject_reason()).select(*retail.REJECT_COLUMNS, "batch_id")
@@ -314,8 +310,10 @@ def _run_span(
             wh.upsert_dimension(dim, last)
         if after_dimensions is not None:
             after_dimensions(span)
-        earliest = keep_first(sales.dropna(subset=list(FACT_REQUIRED)), "order_id", ["batch_id"])
-        wh.insert_facts(earliest, name, partition_by="batch_id")
+        # The amounts follow from the other columns, so they are left out of the shuffle by order id.
+        passed = tagged.filter(F.col("reject_reason").isNull()).select(*retail.ORDER_COLUMNS, "batch_id")
+        earliest = keep_first(passed.dropna(subset=list(FACT_REQUIRED)), "order_id", ["batch_id"])
+        wh.insert_facts(retail.with_amounts(earliest), name, partition_by="batch_id")
 
     facts = wh.read("fact_sales", with_load=True)
     records = batch_records(sales, facts, span)
@@ -490,7 +488,7 @@ def load_late_sales(sales: DataFrame, first_reasons: DataFrame, wh: Warehouse, l
     reasons = first_reasons.select(F.col("order_id").alias("_id"), F.col("reject_reason").alias("first_reason"))
     added = fresh.join(reasons, F.col("order_id").eqNullSafe(F.col("_id")), "left").select("first_reason", *retail.SALES_COLUMNS)
     added = materialize(added, new_work_dir(wh.spark, "late-sales"))
-    wh.insert_facts(added, load_name)
+    wh.append_facts(added, load_name)
     return added
 
 
@@ -523,5 +521,5 @@ def recycle_rejects(rejects: DataFrame, raw_customers: DataFrame, raw_products:
     first = retail.with_amounts(keep_first(found, "order_id", ["batch_id"]))
     fresh = new_facts(wh.read("fact_sales"), first).select("batch_id", "reject_reason", *retail.SALES_COLUMNS)
     added = materialize(fresh, new_work_dir(wh.spark, "recycled"))
-    wh.insert_facts(added, load_name)
+    wh.append_facts(added, load_name)
     return added

@@ -41,10 +41,10 @@ def write_rejects_csv(rejects: DataFrame, path: str, partition_by: str | None =
     ``partition_by`` writes one sub-folder per value of that column (a batch id).
     """
     numbers = [f.name for f in rejects.schema.fields if f.dataType.simpleString() == "double"]
-    out = rejects.withColumns({"order_date": format_date(F.col("order_date"))} | {c: decimal_text(F.col(c)) for c in numbers})
+    # Typed values take less room in the shuffle than their texts.
+    out = layout.for_partitioned_write(rejects, partition_by) if partition_by else rejects
+    out = out.withColumns({"order_date": format_date(F.col("order_date"))} | {c: decimal_text(F.col(c)) for c in numbers})
     target = versions.next_version(rejects.sparkSession, path)
-    if partition_by:
-        out = layout.for_partitioned_write(out, partition_by)
     writer = out.write.mode("errorifexists").options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)

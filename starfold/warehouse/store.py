@@ -212,7 +212,10 @@ class Warehouse:
         reused name loses nothing. ``partition_by`` names a column of ``incoming`` that
         splits the load into sub-folders (a batch id).
         """
-        fresh = new_facts(self.read("fact_sales"), incoming)
+        return self.append_facts(new_facts(self.read("fact_sales"), incoming), load_name, partition_by)
+
+    def append_facts(self, fresh: DataFrame, load_name: str, partition_by: str | None = None) -> str:
+        """Append facts that ``new_facts`` has already compared with the table; returns the folder written."""
         folder = versions.fresh_folder(self.spark, self._facts_dir(), f"load={load_name}")
         return self._write_new("fact_sales", fresh, load_name=folder.rsplit("/load=", 1)[1], partition_by=partition_by)
 

@@ -12,7 +12,8 @@ from starfold.plans import queries as q
 from starfold.plans import reports, retail, runs
 from starfold.session import new_work_dir
 from starfold.sources.tables import FACT_SALES, ORDER_REJECTS, RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
-from starfold.warehouse.store import Warehouse
+from starfold.warehouse import store
+from starfold.warehouse.store import Warehouse, new_facts
 
 
 def _frame(spark, schema, rows):
@@ -89,6 +90,18 @@ def test_an_unfinished_rewrite_leaves_the_old_facts(spark):
     assert [r["order_id"] for r in wh.read("fact_sales").collect()] == ["1"]
 
 
+def test_recycled_facts_are_compared_with_the_table_once(spark, monkeypatch):
+    customers, products = _master(spark)
+    schema = spark.createDataFrame([], ORDER_REJECTS).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+    reject = {k: v for k, v in _fact("late").items() if k in schema.names} | dict(reject_reason="unknown_customer", batch_id=1)
+    wh = Warehouse(spark, new_work_dir(spark, "compared-once"))
+    compared = []
+    for module in (runs, store):
+        monkeypatch.setattr(module, "new_facts", lambda *tables: compared.append(1) or new_facts(*tables))
+    assert runs.recycle_rejects(_frame(spark, schema, [reject]), customers, products, wh, "again").count() == 1
+    assert len(compared) == 1 and wh.read("fact_sales").count() == 1
+
+
 def test_rejects_are_loaded_once_their_references_exist(spark):
     customers, products = _master(spark)
     schema = spark.createDataFrame([], ORDER_REJECTS).withColumn("batch_id", F.lit(0).cast("bigint")).schema
