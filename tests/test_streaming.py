@@ -9,7 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from starfold.plans import retail
-from starfold.session import new_work_dir
+from starfold.session import STATE_SETTINGS, new_work_dir
 from starfold.sources.tables import RAW_CUSTOMERS, RAW_ORDERS, RAW_PRODUCTS
 from starfold.streaming import arrivals, orders
 from starfold.warehouse import layout
@@ -57,6 +57,18 @@ def test_first_arrival_wins(spark, tmp_path):
     assert rejects == {"O2": "status_not_paid_or_completed"}
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    _deliver(spark, str(tmp_path / "orders"), [[_order("O1", 1)]])
+    customers = retail.clean_customers(spark.createDataFrame([], RAW_CUSTOMERS))
+    products = retail.clean_products(spark.createDataFrame([], RAW_PRODUCTS))
+    stream = spark.readStream.schema(RAW_ORDERS).parquet(str(tmp_path / "orders"))
+    router = orders.OrderRouter(customers, products, str(tmp_path / "out"))
+    orders.start_order_router(stream, router, str(tmp_path / "checkpoint")).awaitTermination()
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert {k: spark.conf.get(k, None) for k in STATE_SETTINGS} == before
+
+
 def test_arrival_snapshot_is_one_file_from_many_tasks(spark):
     out = new_work_dir(spark, "t-arrivals")
     arrivals.SnapshotWriter(out)(spark.range(0, 80, 1, 8).withColumn("task", F.spark_partition_id()), 0)

@@ -13,7 +13,7 @@ from starfold.plans import queries as q
 from starfold.plans import retail
 from starfold.session import new_work_dir
 from starfold.sources.tables import DIM_CUSTOMER, FACT_SALES, read_table
-from starfold.warehouse import outputs, versions
+from starfold.warehouse import outputs, store, versions
 from starfold.warehouse.store import Warehouse, new_facts
 from tests.conftest import rows_of
 
@@ -68,6 +68,22 @@ def test_insert_without_broadcast_gives_the_same_rows(spark):
     assert sorted(r.order_id for r in wh.read("fact_sales").collect()) == ["O1", "O2"]
 
 
+def test_a_series_is_not_compared_with_its_earlier_loads(spark, monkeypatch):
+    compared = []
+
+    def keep_keys(existing, incoming):
+        compared.append({r.order_id for r in existing.collect()})
+        return new_facts(existing, incoming)
+
+    monkeypatch.setattr(store, "new_facts", keep_keys)
+    wh = Warehouse(spark, new_work_dir(spark, "t-series"))
+    wh.seed("fact_sales", spark.createDataFrame([fact("O1")], FACT_SALES))
+    for name, order in (("s-1", "O2"), ("s-2", "O3"), ("s-2", "O3"), ("s-3", "O1")):
+        wh.insert_facts(spark.createDataFrame([fact(order)], FACT_SALES), name, series="s-")
+    assert compared == [{"O1"}, {"O1"}, {"O1", "O3"}, {"O1"}]
+    assert sorted(r.order_id for r in wh.read("fact_sales").collect()) == ["O1", "O2", "O3"]
+
+
 def test_ensure_tables_creates_missing_only(spark):
     wh = Warehouse(spark, new_work_dir(spark, "t-ensure"))
     wh.seed("fact_sales", spark.createDataFrame([fact("O1")], FACT_SALES))
